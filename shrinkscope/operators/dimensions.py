@@ -110,3 +110,26 @@ def summary_by(enriched: DataFrame, by: str | Sequence[str]) -> DataFrame:
     """Headline KPIs per group (records, accuracy, net and absolute value, outliers)."""
     keys = _keys(by)
     return enriched.where(non_null(keys)).groupBy(*keys).agg(*summary_measures())
+
+
+def filter_options(enriched: DataFrame) -> DataFrame:
+    """Sorted distinct categories, shops and count dates available for filtering.
+
+    Text values are kept exactly as written; dates are written yyyy-MM-dd.
+    One scan emits a (field, value) pair per column and a single distinct
+    aggregate (combined map-side) reduces them.
+    """
+    pairs = F.array(
+        F.struct(F.lit("category").alias("field"), F.col("category").alias("value")),
+        F.struct(F.lit("location").alias("field"), F.col("location").alias("value")),
+        F.struct(
+            F.lit("count_date").alias("field"),
+            F.date_format("count_date", "yyyy-MM-dd").alias("value"),
+        ),
+    )
+    return (
+        enriched.select(F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .orderBy("field", "value")
+    )

@@ -378,3 +378,35 @@ WHERE COALESCE(c.counted_qty / NULLIF(t.typical_qty, 0) * 100, 0) <= 20
 
 EXPORT_LAYOUT_SQL = ENRICHED_CTE + r"""SELECT sku, product_name, category, location, count_date, expected_qty, counted_qty, qty_variance, pct_variance, unit_cost, value_variance, is_anomaly FROM enriched
 """
+
+FILTER_OPTIONS_SQL = ENRICHED_CTE + r"""
+SELECT * FROM (
+  SELECT DISTINCT 'category' AS field, category AS value FROM enriched WHERE category IS NOT NULL
+  UNION ALL SELECT DISTINCT 'location', location FROM enriched WHERE location IS NOT NULL
+  UNION ALL SELECT DISTINCT 'count_date', strftime(count_date, '%Y-%m-%d') FROM enriched WHERE count_date IS NOT NULL
+) ORDER BY field, value
+"""
+
+LOCATION_SCORECARD_SQL = ENRICHED_CTE.rstrip() + r""",
+repeat AS (
+  SELECT location, count(*) AS recurring_products FROM (
+    SELECT product_name, location FROM enriched
+    WHERE qty_variance < 0 AND product_name IS NOT NULL AND location IS NOT NULL
+    GROUP BY product_name, location HAVING count(DISTINCT count_date) >= 2
+  ) GROUP BY location
+), figures AS (
+  SELECT location, count(*)::BIGINT AS records,
+    (count(*) FILTER (WHERE qty_variance = 0))::DOUBLE / count(*) * 100 AS accuracy,
+    COALESCE(sum(value_variance), 0) AS net_value,
+    (count(*) FILTER (WHERE is_anomaly))::BIGINT AS anomalies,
+    COALESCE(sum(value_variance) FILTER (WHERE qty_variance < 0), 0) AS shrinkage_value,
+    COALESCE(sum(expected_qty * unit_cost), 0) AS stock_value
+  FROM enriched WHERE location IS NOT NULL GROUP BY location
+), graded AS (
+  SELECT *, COALESCE(abs(shrinkage_value) / NULLIF(stock_value, 0) * 100, 0) AS shrinkage_pct FROM figures
+)
+SELECT g.location, records, accuracy, net_value, anomalies, shrinkage_value, stock_value, shrinkage_pct,
+  CASE WHEN shrinkage_pct >= 5 THEN 'red' WHEN shrinkage_pct >= 3 THEN 'amber' ELSE 'green' END AS status,
+  COALESCE(r.recurring_products, 0)::BIGINT AS recurring_products
+FROM graded g LEFT JOIN repeat r USING (location)
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shrinkscope.operators import dimensions, enrich, kpis, listings, stock, trends
+from shrinkscope.operators import dimensions, enrich, kpis, listings, scorecard, stock, trends
 from shrinkscope.sources.tables import check_required_columns, read_table
 
 
@@ -174,3 +174,11 @@ def stockout_risk_item_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.processed_records(enriched_lines(spark, base_dir))
+
+
+def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.filter_options(enriched_lines(spark, base_dir))
+
+
+def location_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scorecard.location_scorecard(enriched_lines(spark, base_dir))

@@ -47,6 +47,8 @@ CASES = {
     "stockout_risk": report_sql.STOCKOUT_RISK_SQL,
     "stockout_risk_item_latest": report_sql.STOCKOUT_RISK_ITEM_LATEST_SQL,
     "export_layout": report_sql.EXPORT_LAYOUT_SQL,
+    "filter_options": report_sql.FILTER_OPTIONS_SQL,
+    "location_scorecard": report_sql.LOCATION_SCORECARD_SQL,
 }
 
 ORDERED = {"top_discrepancies", "top_recurring", "outcome_breakdown", "trend_counts"}
