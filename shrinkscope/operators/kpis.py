@@ -46,6 +46,17 @@ def count_where(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
+def exact_units(cond: Column) -> Column:
+    """Sum of unit variances of matching lines, truncated toward zero.
+
+    Each line's variance is rounded to nine decimals and summed as a
+    decimal, so the total is exact and a sum that should be a whole number
+    is never truncated from just below it.
+    """
+    units = F.sum(F.when(cond, qty().cast("decimal(38,9)")))
+    return F.coalesce(units, F.lit(0).cast("decimal(38,9)")).cast("long")
+
+
 def stock_value() -> Column:
     """Expected stock value: expected quantity times unit cost, where both are known."""
     return sum0(F.col("expected_qty") * F.col("unit_cost"))
@@ -67,8 +78,8 @@ def shrinkage_measures() -> list[Column]:
     return [
         shrinkage.alias("shrinkage_value"),
         sum0(F.when(is_over(), value())).alias("overage_value"),
-        sum0(F.when(is_short(), qty())).cast("long").alias("shrinkage_units"),
-        sum0(F.when(is_over(), qty())).cast("long").alias("overage_units"),
+        exact_units(is_short()).alias("shrinkage_units"),
+        exact_units(is_over()).alias("overage_units"),
         pct(count_where(is_short()), F.count(F.lit(1))).alias("shortage_rate"),
         pct(F.abs(shrinkage), stock_value()).alias("shrinkage_pct_of_stock"),
     ]

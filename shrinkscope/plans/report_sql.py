@@ -56,8 +56,8 @@ FROM enriched
 SHRINKAGE_METRICS_SQL = ENRICHED_CTE + r"""SELECT
   COALESCE(sum(value_variance) FILTER (WHERE qty_variance < 0), 0) AS shrinkage_value,
   COALESCE(sum(value_variance) FILTER (WHERE qty_variance > 0), 0) AS overage_value,
-  trunc(COALESCE(sum(qty_variance) FILTER (WHERE qty_variance < 0), 0))::BIGINT AS shrinkage_units,
-  trunc(COALESCE(sum(qty_variance) FILTER (WHERE qty_variance > 0), 0))::BIGINT AS overage_units,
+  trunc(COALESCE(sum(qty_variance::DECIMAL(38,9)) FILTER (WHERE qty_variance < 0), 0))::BIGINT AS shrinkage_units,
+  trunc(COALESCE(sum(qty_variance::DECIMAL(38,9)) FILTER (WHERE qty_variance > 0), 0))::BIGINT AS overage_units,
   COALESCE(count(*) FILTER (WHERE qty_variance < 0)::DOUBLE / NULLIF(count(*), 0) * 100, 0) AS shortage_rate,
   COALESCE(abs(COALESCE(sum(value_variance) FILTER (WHERE qty_variance < 0), 0))
     / NULLIF(COALESCE(sum(expected_qty * unit_cost), 0), 0) * 100, 0) AS shrinkage_pct_of_stock
