@@ -34,11 +34,13 @@ from pyspark.sql import functions as F
 from shrinkscope.functions.measures import sum0
 from shrinkscope.operators.kpis import count_where, is_exact, is_over, is_short, qty, value
 
-# Dimensions a selection filters on, in grouping order.
-DIMS = ("category", "location", "day", "is_anomaly", "complete")
+# Dimensions a selection filters on, in grouping order.  They are copies of
+# line columns under their own names, so rolled-up (nulled) dimensions never
+# shadow a line's values.
+DIMS = ("dim_category", "dim_location", "dim_day", "dim_is_anomaly", "dim_complete")
 
 # Dimension -> selection list column.
-LIST_COLUMNS = {"category": "categories", "location": "locations", "day": "days"}
+LIST_COLUMNS = {"dim_category": "categories", "dim_location": "locations", "dim_day": "days"}
 
 # Additive measures kept per cell; every report is derived from these sums.
 CELL_MEASURES = (
@@ -63,15 +65,28 @@ SELECTION_SCHEMA = (
 
 
 def with_dims(enriched: DataFrame) -> DataFrame:
-    """Add the selection dimensions ``day`` (yyyy-MM-dd text) and ``complete``."""
-    return enriched.withColumn("day", F.date_format("count_date", "yyyy-MM-dd")).withColumn(
-        "complete",
-        F.col("category").isNotNull()
-        & F.col("location").isNotNull()
-        & F.col("count_date").isNotNull(),
+    """Add the selection dimensions (the day is yyyy-MM-dd text)."""
+    return enriched.withColumns(
+        {
+            "dim_category": F.col("category"),
+            "dim_location": F.col("location"),
+            "dim_day": F.date_format("count_date", "yyyy-MM-dd"),
+            "dim_is_anomaly": F.col("is_anomaly"),
+            "dim_complete": F.col("category").isNotNull()
+            & F.col("location").isNotNull()
+            & F.col("count_date").isNotNull(),
+        }
     )
 
 
+def _dim(name: str) -> str:
+    return name if name.startswith("dim_") else f"dim_{name}"
+
+
+def _plain(name: str) -> str:
+    return name.removeprefix("dim_")
+
+
 def _cell_measures() -> list[Column]:
     v, q = value(), qty()
     return [
@@ -121,10 +136,10 @@ def _combos(selections: DataFrame, keep: Sequence[str], extra: Sequence[str]) ->
         df = df.withColumn(f"_open_{dim}", F.col(list_col).isNull()).withColumn(
             dim, F.explode(values)
         )
-    df = df.withColumn("_open_is_anomaly", ~F.coalesce(F.col("only_flagged"), F.lit(False)))
-    df = df.withColumn("is_anomaly", F.when(~F.col("_open_is_anomaly"), F.lit(True)))
-    df = df.withColumn("_open_complete", ~F.coalesce(F.col("complete_only"), F.lit(False)))
-    df = df.withColumn("complete", F.when(~F.col("_open_complete"), F.lit(True)))
+    df = df.withColumn("_open_dim_is_anomaly", ~F.coalesce(F.col("only_flagged"), F.lit(False)))
+    df = df.withColumn("dim_is_anomaly", F.when(~F.col("_open_dim_is_anomaly"), F.lit(True)))
+    df = df.withColumn("_open_dim_complete", ~F.coalesce(F.col("complete_only"), F.lit(False)))
+    df = df.withColumn("dim_complete", F.when(~F.col("_open_dim_complete"), F.lit(True)))
     gid = F.lit(0).cast("long")
     for dim in rollable:
         bit = 1 << (width - 1 - order.index(dim))
@@ -154,7 +169,7 @@ def _match(rolled: DataFrame, combos: DataFrame, keep: Sequence[str], extra: Seq
         parts.append(
             c.join(r, cond).select(
                 F.col("c.sel_id").alias("sel_id"),
-                *[F.col(f"r.{d}").alias(d) for d in keep],
+                *[F.col(f"r.{d}").alias(_plain(d)) for d in keep],
                 *[F.col(f"r.{k}").alias(k) for k in extra],
                 *[F.col(f"r.{m}").alias(m) for m in columns],
             )
@@ -176,10 +191,10 @@ def selection_totals(
     Selections that cover no line are absent; callers that need a row per
     selection left-join their selections.
     """
-    keep, extra = list(keep), list(extra)
+    keep, extra = [_dim(k) for k in keep], list(extra)
     rolled = _rollup(cell_table, keep, extra)
     matched = _match(rolled, _combos(selections, keep, extra), keep, extra, CELL_MEASURES)
-    return matched.groupBy("sel_id", *keep, *extra).agg(
+    return matched.groupBy("sel_id", *[_plain(k) for k in keep], *extra).agg(
         *[F.sum(m).alias(m) for m in CELL_MEASURES]
     )
 

@@ -186,7 +186,7 @@ def view_lines(enriched: DataFrame, views: DataFrame) -> DataFrame:
     listed dimensions and the outlier flag, so no line is paired with a
     view it cannot be in.
     """
-    lines = with_dims(enriched).where(F.col("complete")).select(
+    lines = with_dims(enriched).where(F.col("dim_complete")).select(
         "file_id", "line_no", "value_variance", "is_anomaly", *LIST_COLUMNS
     )
     flags = F.when(

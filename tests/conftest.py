@@ -100,7 +100,9 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
     return a == b
 
 
-def assert_same_rows(actual: list, expected: list, ordered: bool = False) -> None:
+def assert_same_rows(
+    actual: list, expected: list, ordered: bool = False, abs_tol: float = 1e-6
+) -> None:
     """Rows equal as multisets (or in order), doubles within a small tolerance."""
     actual = [tuple(r) for r in actual]
     expected = [tuple(r) for r in expected]
@@ -111,4 +113,4 @@ def assert_same_rows(actual: list, expected: list, ordered: bool = False) -> Non
     for i, (a, e) in enumerate(zip(actual, expected)):
         assert len(a) == len(e), f"row {i}: {len(a)} columns, expected {len(e)}"
         for j, (x, y) in enumerate(zip(a, e)):
-            assert _close(x, y), f"row {i} column {j}: {x!r} != {y!r}\n{a}\n{e}"
+            assert _close(x, y, abs_tol=abs_tol), f"row {i} column {j}: {x!r} != {y!r}\n{a}\n{e}"
