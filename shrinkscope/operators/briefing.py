@@ -22,8 +22,15 @@ from pyspark.sql import functions as F
 
 from shrinkscope.functions.measures import round_half_even
 from shrinkscope.operators.listings import LINE_TIES
-from shrinkscope.operators.selections import cells, selection_top_lines, selection_totals
-from shrinkscope.operators.views import kpi_columns, trend_columns, view_selections
+from shrinkscope.operators.selections import (
+    LISTED,
+    OPEN,
+    cells,
+    selection_top_lines,
+    selection_totals,
+)
+from shrinkscope.session import materialize
+from shrinkscope.operators.views import VIEW_STATES, kpi_columns, trend_columns, view_selections
 
 OVERVIEW_TYPE = (
     "struct<records:bigint,count_accuracy_pct:double,net_value_variance:double,"
@@ -83,14 +90,22 @@ def stats_payloads(
     top_n: int = 10,
     recurring_n: int = 10,
     min_periods: int = 2,
+    states: dict[str, str] | None = None,
 ) -> DataFrame:
-    """One statistics record per selection: ``sel_id`` and the seven payload fields."""
-    cell_table = cells(enriched)
+    """One statistics record per selection: ``sel_id`` and the seven payload fields.
+
+    ``states`` describes how the selections use each dimension (see
+    :func:`shrinkscope.operators.selections.selection_totals`).
+    """
+    cell_table = materialize(cells(enriched))
     ids = selections.select("sel_id")
 
-    heads = _headline(ids.join(selection_totals(cell_table, selections), "sel_id", "left"))
+    def totals(keep=(), extra=()):
+        return selection_totals(cell_table, selections, keep, extra, states)
 
-    by_cat = selection_totals(cell_table, selections, keep=["category"]).where(
+    heads = _headline(ids.join(totals(), "sel_id", "left"))
+
+    by_cat = totals(keep=["category"]).where(
         F.col("category").isNotNull()
     )
     net = F.coalesce(F.col("net"), F.lit(0.0))
@@ -99,7 +114,7 @@ def stats_payloads(
         F.struct(F.col("category"), net.alias("value_variance")), "value_variance_by_category",
     )
 
-    by_loc = selection_totals(cell_table, selections, keep=["location"]).where(
+    by_loc = totals(keep=["location"]).where(
         F.col("location").isNotNull() & (F.col("short_n") > 0)
     )
     loss = F.coalesce(F.col("shrink"), F.lit(0.0))
@@ -108,16 +123,14 @@ def stats_payloads(
         F.struct(F.col("location"), loss.alias("shrinkage_value")), "shrinkage_by_location",
     )
 
-    by_day = selection_totals(cell_table, selections, keep=["day"]).where(F.col("day").isNotNull())
+    by_day = totals(keep=["day"]).where(F.col("day").isNotNull())
     day_entry = F.struct(F.to_date("day").alias("count_date"), *trend_columns())
     trend_list = _sorted_list(by_day, F.col("day"), day_entry, "accuracy_trend").withColumn(
         "accuracy_trend",
         F.when(F.size("accuracy_trend") >= F.lit(min_periods), F.col("accuracy_trend")),
     )
 
-    short = selection_totals(
-        cell_table, selections, keep=["day", "location"], extra=["product_name"]
-    ).where(F.col("product_name").isNotNull() & (F.col("short_n") > 0))
+    short = totals(keep=["day", "location"], extra=["product_name"]).where(F.col("product_name").isNotNull() & (F.col("short_n") > 0))
     offenders = (
         short.groupBy("sel_id", "product_name")
         .agg(
@@ -143,7 +156,7 @@ def stats_payloads(
     ]
     top = selection_top_lines(
         enriched, selections, top_n, order,
-        ["value_variance", *LINE_TIES],
+        ["value_variance", *LINE_TIES], states,
     )
     top_list = _sorted_list(
         top, F.col("_rank"),
@@ -162,6 +175,11 @@ def stats_payloads(
     )
 
 
+# How each family of selections uses the dimensions.
+WHOLE_TABLE_STATES = {d: OPEN for d in ("category", "location", "day", "is_anomaly", "complete")}
+LOCATION_STATES = {**WHOLE_TABLE_STATES, "location": LISTED}
+
+
 def whole_table_selection(enriched: DataFrame) -> DataFrame:
     """A single selection holding every line, known keys or not."""
     spark = enriched.sparkSession

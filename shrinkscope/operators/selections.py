@@ -116,9 +116,34 @@ def _subsets(items: Sequence[str]):
         yield from combinations(items, r)
 
 
-def _rollup(cell_table: DataFrame, keep: Sequence[str], extra: Sequence[str]) -> DataFrame:
+# How a family of selections uses a dimension: always "open" (any value),
+# always "listed" (explicit values), or "either".  Knowing it keeps the
+# rollup to the grouping sets the selections can actually ask for.
+OPEN, LISTED, EITHER = "open", "listed", "either"
+
+
+def _state(states: dict[str, str] | None, dim: str) -> str:
+    return (states or {}).get(_plain(dim), EITHER)
+
+
+def _kept_subsets(rollable: Sequence[str], states: dict[str, str] | None):
+    """Subsets of ``rollable`` dimensions kept (not rolled up) that selections can need."""
+    for subset in _subsets(rollable):
+        ok = True
+        for d in rollable:
+            st = _state(states, d)
+            if (st == OPEN and d in subset) or (st == LISTED and d not in subset):
+                ok = False
+                break
+        if ok:
+            yield subset
+
+
+def _rollup(
+    cell_table: DataFrame, keep: Sequence[str], extra: Sequence[str], states: dict[str, str] | None
+) -> DataFrame:
     rollable = [d for d in DIMS if d not in keep]
-    sets = [[*keep, *extra, *s] for s in _subsets(rollable)]
+    sets = [[*keep, *extra, *s] for s in _kept_subsets(rollable, states)]
     return cell_table.groupingSets(sets, *keep, *extra, *rollable).agg(
         F.grouping_id().alias("gid"), *[F.sum(m).alias(m) for m in CELL_MEASURES]
     )
@@ -185,14 +210,17 @@ def selection_totals(
     selections: DataFrame,
     keep: Sequence[str] = (),
     extra: Sequence[str] = (),
+    states: dict[str, str] | None = None,
 ) -> DataFrame:
     """Cell measures summed per selection (and per ``keep`` dimension and ``extra`` key).
 
-    Selections that cover no line are absent; callers that need a row per
-    selection left-join their selections.
+    ``states`` may say, per dimension (``category``, ``location``, ``day``,
+    ``is_anomaly``, ``complete``), that the selections always leave it open
+    or always list it, which prunes the rollup.  Selections that cover no
+    line are absent; callers that need a row per selection left-join them.
     """
     keep, extra = [_dim(k) for k in keep], list(extra)
-    rolled = _rollup(cell_table, keep, extra)
+    rolled = _rollup(cell_table, keep, extra, states)
     matched = _match(rolled, _combos(selections, keep, extra), keep, extra, CELL_MEASURES)
     return matched.groupBy("sel_id", *[_plain(k) for k in keep], *extra).agg(
         *[F.sum(m).alias(m) for m in CELL_MEASURES]
@@ -225,6 +253,7 @@ def selection_top_lines(
     k: int,
     order: Sequence[Column],
     columns: Sequence[str],
+    states: dict[str, str] | None = None,
 ) -> DataFrame:
     """Per selection, its first ``k`` lines in ``order`` with ``columns`` and ``_rank``.
 
@@ -235,8 +264,11 @@ def selection_top_lines(
     lines = with_dims(enriched)
     cell_top = top_k(lines, DIMS, order, k).select(*DIMS, *columns)
     width = len(DIMS)
+    gids = []
+    for kept in _kept_subsets(DIMS, states):
+        gids.append(sum(1 << (width - 1 - i) for i, d in enumerate(DIMS) if d not in kept))
     expanded = cell_top.withColumn(
-        "gid", F.explode(F.array(*[F.lit(g).cast("long") for g in range(1 << width)]))
+        "gid", F.explode(F.array(*[F.lit(g).cast("long") for g in sorted(gids)]))
     )
     for i, d in enumerate(DIMS):
         bit = 1 << (width - 1 - i)

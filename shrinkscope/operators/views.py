@@ -23,14 +23,20 @@ from shrinkscope.functions.measures import (
     trend_class,
 )
 from shrinkscope.operators.dimensions import grade
+from shrinkscope.session import materialize
 from shrinkscope.operators.selections import (
     LIST_COLUMNS,
+    LISTED,
     cells,
     selection_totals,
     with_dims,
 )
 
 
+# Saved views always keep only lines whose keys are all known.
+VIEW_STATES = {"complete": LISTED}
+
+
 def view_selections(views: DataFrame) -> DataFrame:
     """Saved views as selections: lists as saved, known keys only."""
     return views.select(
@@ -79,7 +85,7 @@ def _per_view(views: DataFrame, totals: DataFrame) -> DataFrame:
 
 def view_kpis(enriched: DataFrame, views: DataFrame) -> DataFrame:
     """Headline KPIs for every view; a view selecting nothing gives zeros."""
-    totals = selection_totals(cells(enriched), view_selections(views))
+    totals = selection_totals(cells(enriched), view_selections(views), states=VIEW_STATES)
     cols = kpi_columns()
     names = (
         "records", "accuracy", "net_value", "abs_value", "anomalies", "shrinkage_value",
@@ -91,7 +97,7 @@ def view_kpis(enriched: DataFrame, views: DataFrame) -> DataFrame:
 
 def view_coverage(enriched: DataFrame, views: DataFrame) -> DataFrame:
     """For every view: lines it shows and lines in total."""
-    totals = selection_totals(cells(enriched), view_selections(views))
+    totals = selection_totals(cells(enriched), view_selections(views), states=VIEW_STATES)
     total = enriched.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     return _per_view(views, totals).select(
         "view_id",
@@ -104,7 +110,9 @@ def view_benchmark_by_location(
     enriched: DataFrame, views: DataFrame, amber: float = DEFAULT_AMBER, red: float = DEFAULT_RED
 ) -> DataFrame:
     """Per view and shop among its lines: loss over stock value, graded."""
-    totals = selection_totals(cells(enriched), view_selections(views), keep=["location"])
+    totals = selection_totals(
+        cells(enriched), view_selections(views), keep=["location"], states=VIEW_STATES
+    )
     base = totals.select(
         F.col("sel_id").alias("view_id"),
         "location",
@@ -126,25 +134,36 @@ def trend_columns() -> list[Column]:
 
 def view_accuracy_trend(enriched: DataFrame, views: DataFrame) -> DataFrame:
     """Per view and count date among its lines: accuracy and value at risk."""
-    totals = selection_totals(cells(enriched), view_selections(views), keep=["day"])
+    totals = selection_totals(
+        cells(enriched), view_selections(views), keep=["day"], states=VIEW_STATES
+    )
     return totals.select(
         F.col("sel_id").alias("view_id"), F.to_date("day").alias("count_date"), *trend_columns()
     ).orderBy("view_id", "count_date")
 
 
-def selection_trends(cell_table: DataFrame, selections: DataFrame, min_periods: int = 2) -> DataFrame:
+def selection_trends(
+    cell_table: DataFrame,
+    selections: DataFrame,
+    min_periods: int = 2,
+    states: dict[str, str] | None = None,
+) -> DataFrame:
     """Per selection and product: loss trend over the selection's own count dates.
 
     The periods of a selection are the distinct days among its lines;
     only the first and last matter for the trend, and a product is kept
     when some period's loss is negative.
     """
-    days = selection_totals(cell_table, selections, keep=["day"]).where(F.col("records") > 0)
+    days = selection_totals(cell_table, selections, keep=["day"], states=states).where(
+        F.col("records") > 0
+    )
     span = days.groupBy("sel_id").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
         F.count(F.lit(1)).alias("periods"),
     )
-    losses = selection_totals(cell_table, selections, keep=["day"], extra=["product_name"]).where(
+    losses = selection_totals(
+        cell_table, selections, keep=["day"], extra=["product_name"], states=states
+    ).where(
         F.col("product_name").isNotNull() & (F.col("short_n") > 0)
     )
     loss = F.coalesce(F.col("shrink"), F.lit(0.0))
@@ -168,7 +187,9 @@ def selection_trends(cell_table: DataFrame, selections: DataFrame, min_periods:
 
 def view_trend_counts(enriched: DataFrame, views: DataFrame, min_periods: int = 2) -> DataFrame:
     """Per view, how many products' losses are worsening, stable and improving within it."""
-    trends = selection_trends(cells(enriched), view_selections(views), min_periods)
+    trends = selection_trends(
+        materialize(cells(enriched)), view_selections(views), min_periods, VIEW_STATES
+    )
     counts = trends.groupBy(F.col("sel_id").alias("view_id"), "trend").agg(
         F.count(F.lit(1)).alias("products")
     )

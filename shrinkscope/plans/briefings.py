@@ -17,7 +17,9 @@ def _fields(df: DataFrame):
 
 def stats_payload(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = enriched_lines(spark, base_dir)
-    payloads = briefing.stats_payloads(lines, briefing.whole_table_selection(lines))
+    payloads = briefing.stats_payloads(
+        lines, briefing.whole_table_selection(lines), states=briefing.WHOLE_TABLE_STATES
+    )
     return payloads.select(*_fields(payloads))
 
 
@@ -28,14 +30,16 @@ def payload_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def location_stats_payload(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = enriched_lines(spark, base_dir)
-    payloads = briefing.stats_payloads(lines, briefing.location_selections(lines))
+    payloads = briefing.stats_payloads(
+        lines, briefing.location_selections(lines), states=briefing.LOCATION_STATES
+    )
     return payloads.select(F.col("sel_id").alias("location"), *_fields(payloads))
 
 
 def view_stats_payload(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = enriched_lines(spark, base_dir)
     views = read_table(spark, base_dir, "view_requests", spread=False)
-    payloads = briefing.stats_payloads(lines, view_selections(views))
+    payloads = briefing.stats_payloads(lines, view_selections(views), states=briefing.VIEW_STATES)
     return payloads.select(F.col("sel_id").alias("view_id"), *_fields(payloads))
 
 

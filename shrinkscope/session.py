@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -54,3 +54,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for small intermediate tables that several branches of a job read
+    (so they are computed once, not per branch) and whose recomputation
+    after a lost executor would mean rescanning the input.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
