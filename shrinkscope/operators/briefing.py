@@ -26,8 +26,10 @@ from shrinkscope.operators.selections import (
     LISTED,
     OPEN,
     cells,
+    selection_product_shortages,
     selection_top_lines,
     selection_totals,
+    short_product_cells,
 )
 from shrinkscope.session import materialize
 from shrinkscope.operators.views import VIEW_STATES, kpi_columns, trend_columns, view_selections
@@ -130,17 +132,17 @@ def stats_payloads(
         F.when(F.size("accuracy_trend") >= F.lit(min_periods), F.col("accuracy_trend")),
     )
 
-    short = totals(keep=["day", "location"], extra=["product_name"]).where(F.col("product_name").isNotNull() & (F.col("short_n") > 0))
-    offenders = (
-        short.groupBy("sel_id", "product_name")
-        .agg(
-            F.count_distinct("day").cast("long").alias("periods_short"),
-            F.coalesce(F.sum("shrink"), F.lit(0.0)).alias("total_shrinkage_value"),
-            F.coalesce(F.sum("short_units"), F.lit(0)).cast("double").alias("total_units_lost"),
-            F.array_join(F.array_sort(F.collect_set("location")), ", ").alias("locations"),
-        )
-        .where(F.col("periods_short") >= F.lit(min_periods))
+    shortages = selection_product_shortages(
+        materialize(short_product_cells(enriched)), selections, states
     )
+    offenders = shortages.select(
+        "sel_id",
+        "product_name",
+        F.size("days").cast("long").alias("periods_short"),
+        F.coalesce(F.col("shrink"), F.lit(0.0)).alias("total_shrinkage_value"),
+        F.coalesce(F.col("short_units"), F.lit(0)).cast("double").alias("total_units_lost"),
+        F.array_join("shops", ", ").alias("locations"),
+    ).where(F.col("periods_short") >= F.lit(min_periods))
     offender_entry = F.struct(
         "product_name", "periods_short", "total_shrinkage_value", "total_units_lost", "locations"
     )

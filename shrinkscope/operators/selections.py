@@ -106,11 +106,32 @@ def _cell_measures() -> list[Column]:
     ]
 
 
-def cells(enriched: DataFrame, extra: Sequence[str] = ("product_name",)) -> DataFrame:
+def cells(enriched: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Lines reduced to one row per distinct dimension values (and ``extra`` keys)."""
     return with_dims(enriched).groupBy(*DIMS, *extra).agg(*_cell_measures())
 
 
+SHORT_MEASURES = ("shrink", "short_units", "short_n")
+
+
+def short_product_cells(enriched: DataFrame) -> DataFrame:
+    """Short lines of known products reduced to one row per dimension values and product.
+
+    ``_days`` and ``_shops`` keep the line's day and shop outside the
+    grouping columns, so rolled-up rows can still say which days and shops
+    their lines came from.
+    """
+    v, q = value(), qty()
+    lines = with_dims(enriched).where(is_short() & F.col("product_name").isNotNull())
+    return lines.groupBy(*DIMS, "product_name").agg(
+        F.sum(v).alias("shrink"),
+        F.sum(q.cast("decimal(38,9)")).alias("short_units"),
+        F.count(F.lit(1)).alias("short_n"),
+        F.first("dim_day").alias("_day"),
+        F.first("dim_location").alias("_shop"),
+    )
+
+
 def _subsets(items: Sequence[str]):
     for r in range(len(items) + 1):
         yield from combinations(items, r)
@@ -139,13 +160,42 @@ def _kept_subsets(rollable: Sequence[str], states: dict[str, str] | None):
             yield subset
 
 
+def _needed_subsets(
+    selections: DataFrame, keep: Sequence[str], extra: Sequence[str], states: dict[str, str] | None
+) -> list[tuple[str, ...]]:
+    """Kept-dimension subsets the selections ask for.
+
+    With ``states`` the answer follows from them; otherwise the distinct
+    grouping ids of the selections' combinations are read (at most 32
+    small numbers), so the rollup builds only the grouping sets in use.
+    """
+    rollable = [d for d in DIMS if d not in keep]
+    if states is not None:
+        return list(_kept_subsets(rollable, states))
+    order = [*keep, *extra, *rollable]
+    width = len(order)
+    gids = {r["gid"] for r in _combos(selections, keep, extra).select("gid").distinct().collect()}
+    subsets = []
+    for subset in _subsets(rollable):
+        gid = sum(1 << (width - 1 - order.index(d)) for d in rollable if d not in subset)
+        if gid in gids:
+            subsets.append(subset)
+    return subsets or [tuple()]
+
+
 def _rollup(
-    cell_table: DataFrame, keep: Sequence[str], extra: Sequence[str], states: dict[str, str] | None
+    cell_table: DataFrame,
+    keep: Sequence[str],
+    extra: Sequence[str],
+    subsets: Sequence[Sequence[str]],
+    measures: Sequence[Column] | None = None,
 ) -> DataFrame:
     rollable = [d for d in DIMS if d not in keep]
-    sets = [[*keep, *extra, *s] for s in _kept_subsets(rollable, states)]
+    sets = [[*keep, *extra, *s] for s in subsets]
+    if measures is None:
+        measures = [F.sum(m).alias(m) for m in CELL_MEASURES]
     return cell_table.groupingSets(sets, *keep, *extra, *rollable).agg(
-        F.grouping_id().alias("gid"), *[F.sum(m).alias(m) for m in CELL_MEASURES]
+        F.grouping_id().alias("gid"), *measures
     )
 
 
@@ -211,6 +261,7 @@ def selection_totals(
     keep: Sequence[str] = (),
     extra: Sequence[str] = (),
     states: dict[str, str] | None = None,
+    measures: Sequence[str] = CELL_MEASURES,
 ) -> DataFrame:
     """Cell measures summed per selection (and per ``keep`` dimension and ``extra`` key).
 
@@ -220,10 +271,42 @@ def selection_totals(
     line are absent; callers that need a row per selection left-join them.
     """
     keep, extra = [_dim(k) for k in keep], list(extra)
-    rolled = _rollup(cell_table, keep, extra, states)
-    matched = _match(rolled, _combos(selections, keep, extra), keep, extra, CELL_MEASURES)
+    subsets = _needed_subsets(selections, keep, extra, states)
+    rolled = _rollup(cell_table, keep, extra, subsets, [F.sum(m).alias(m) for m in measures])
+    matched = _match(rolled, _combos(selections, keep, extra), keep, extra, measures)
     return matched.groupBy("sel_id", *[_plain(k) for k in keep], *extra).agg(
-        *[F.sum(m).alias(m) for m in CELL_MEASURES]
+        *[F.sum(m).alias(m) for m in measures]
+    )
+
+
+def selection_product_shortages(
+    short_table: DataFrame, selections: DataFrame, states: dict[str, str] | None = None
+) -> DataFrame:
+    """Per selection and product: loss, units, and the sets of short days and shops.
+
+    Rolled-up rows carry the distinct days and shops of their lines as
+    arrays (bounded by the calendar and the shop list), so a selection
+    matches one row per product and combination, whatever it leaves open.
+    """
+    subsets = _needed_subsets(selections, [], ["product_name"], states)
+    measures = [
+        F.sum("shrink").alias("shrink"),
+        F.sum("short_units").alias("short_units"),
+        F.sum("short_n").alias("short_n"),
+        F.collect_set("_day").alias("_days"),
+        F.collect_set("_shop").alias("_shops"),
+    ]
+    rolled = _rollup(short_table, [], ["product_name"], subsets, measures)
+    matched = _match(
+        rolled, _combos(selections, [], ["product_name"]), [], ["product_name"],
+        ["shrink", "short_units", "short_n", "_days", "_shops"],
+    )
+    return matched.groupBy("sel_id", "product_name").agg(
+        F.sum("shrink").alias("shrink"),
+        F.sum("short_units").alias("short_units"),
+        F.sum("short_n").alias("short_n"),
+        F.array_distinct(F.flatten(F.collect_list("_days"))).alias("days"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_shops")))).alias("shops"),
     )
 
 
@@ -265,7 +348,7 @@ def selection_top_lines(
     cell_top = top_k(lines, DIMS, order, k).select(*DIMS, *columns)
     width = len(DIMS)
     gids = []
-    for kept in _kept_subsets(DIMS, states):
+    for kept in _needed_subsets(selections, [], [], states):
         gids.append(sum(1 << (width - 1 - i) for i, d in enumerate(DIMS) if d not in kept))
     expanded = cell_top.withColumn(
         "gid", F.explode(F.array(*[F.lit(g).cast("long") for g in sorted(gids)]))

@@ -27,8 +27,10 @@ from shrinkscope.session import materialize
 from shrinkscope.operators.selections import (
     LIST_COLUMNS,
     LISTED,
+    SHORT_MEASURES,
     cells,
     selection_totals,
+    short_product_cells,
     with_dims,
 )
 
@@ -144,6 +146,7 @@ def view_accuracy_trend(enriched: DataFrame, views: DataFrame) -> DataFrame:
 
 def selection_trends(
     cell_table: DataFrame,
+    short_table: DataFrame,
     selections: DataFrame,
     min_periods: int = 2,
     states: dict[str, str] | None = None,
@@ -162,7 +165,8 @@ def selection_trends(
         F.count(F.lit(1)).alias("periods"),
     )
     losses = selection_totals(
-        cell_table, selections, keep=["day"], extra=["product_name"], states=states
+        short_table, selections, keep=["day"], extra=["product_name"], states=states,
+        measures=SHORT_MEASURES,
     ).where(
         F.col("product_name").isNotNull() & (F.col("short_n") > 0)
     )
@@ -188,7 +192,11 @@ def selection_trends(
 def view_trend_counts(enriched: DataFrame, views: DataFrame, min_periods: int = 2) -> DataFrame:
     """Per view, how many products' losses are worsening, stable and improving within it."""
     trends = selection_trends(
-        materialize(cells(enriched)), view_selections(views), min_periods, VIEW_STATES
+        cells(enriched),
+        materialize(short_product_cells(enriched)),
+        view_selections(views),
+        min_periods,
+        VIEW_STATES,
     )
     counts = trends.groupBy(F.col("sel_id").alias("view_id"), "trend").agg(
         F.count(F.lit(1)).alias("products")
