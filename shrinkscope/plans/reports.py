@@ -9,9 +9,14 @@ for a low-stock alert.
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkscope.operators import dimensions, enrich, kpis, listings, scorecard, stock, trends
+from shrinkscope.session import checkpoint_dir
+from shrinkscope.sources import export
 from shrinkscope.sources.tables import check_required_columns, read_table
 
 
@@ -176,6 +181,26 @@ def export_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.processed_records(enriched_lines(spark, base_dir))
 
 
+def export_processed_records(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the processed records as CSV and return them.
+
+    Without ``out_dir`` the export goes to a new folder under the session's
+    checkpoint folder.
+    """
+    records = export_layout(spark, base_dir)
+    if out_dir is None:
+        out_dir = tempfile.mkdtemp(prefix="processed-records-", dir=_local_root(checkpoint_dir(spark)))
+    export.write_csv(records, out_dir)
+    return records
+
+
+def _local_root(folder: str) -> str | None:
+    path = folder.removeprefix("file:")
+    return path if os.path.isdir(path) else None
+
+
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
     return dimensions.filter_options(enriched_lines(spark, base_dir))
 
