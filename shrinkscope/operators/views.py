@@ -247,3 +247,27 @@ def view_lines(enriched: DataFrame, views: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def filter_view(
+    enriched: DataFrame,
+    categories: list[str] | None = None,
+    locations: list[str] | None = None,
+    count_dates: list[str] | None = None,
+    only_flagged: bool = False,
+) -> DataFrame:
+    """Lines of one dashboard view, for interactive use.
+
+    ``None`` keeps every known value of that column (lines with an unknown
+    category, shop or date leave the view); an empty list keeps nothing.
+    Dates are yyyy-MM-dd text.  Outlier flags must already be on the lines,
+    computed over the whole table, so filtering never moves the fences.
+    """
+    cond = F.lit(True)
+    day = F.date_format("count_date", "yyyy-MM-dd")
+    for column, chosen in (("category", categories), ("location", locations), (day, count_dates)):
+        col = F.col(column) if isinstance(column, str) else column
+        cond = cond & (col.isNotNull() if chosen is None else col.isin(list(chosen)))
+    if only_flagged:
+        cond = cond & F.col("is_anomaly")
+    return enriched.where(cond)

@@ -9,8 +9,7 @@ for a low-stock alert.
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -187,20 +186,16 @@ def export_processed_records(
     """Write the processed records as CSV and return them.
 
     Without ``out_dir`` the export goes to a new folder under the session's
-    checkpoint folder.
+    shared checkpoint folder.
     """
     records = export_layout(spark, base_dir)
     if out_dir is None:
-        out_dir = tempfile.mkdtemp(prefix="processed-records-", dir=_local_root(checkpoint_dir(spark)))
+        root = checkpoint_dir(spark).rstrip("/")
+        out_dir = f"{root}/exports/processed-records-{uuid.uuid4().hex}"
     export.write_csv(records, out_dir)
     return records
 
 
-def _local_root(folder: str) -> str | None:
-    path = folder.removeprefix("file:")
-    return path if os.path.isdir(path) else None
-
-
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
     return dimensions.filter_options(enriched_lines(spark, base_dir))
 

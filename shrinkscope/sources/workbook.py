@@ -145,7 +145,11 @@ def _parse_batches(batches):
         for path, content in zip(batch["path"], batch["content"]):
             out = []
             file_name = posixpath.basename(path)
-            rows = first_sheet_rows(bytes(content))
+            try:
+                rows = first_sheet_rows(bytes(content))
+            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
+                yield _frame([{"file_name": file_name, "missing": "unreadable workbook"}])
+                continue
             header = rows[0] if rows else []
             missing = [n for n in REQUIRED_COLUMNS if n not in header]
             if missing:
