@@ -9,9 +9,11 @@ from shrinkscope.functions.measures import (
     sum0,
     trend_class,
 )
-from shrinkscope.functions.parsing import parse_count_date, parse_number
+from shrinkscope.functions.parsing import decimal_value, finite, parse_count_date, parse_number
 
 __all__ = [
+    "decimal_value",
+    "finite",
     "loss_path",
     "parse_count_date",
     "parse_number",

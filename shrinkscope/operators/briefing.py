@@ -25,11 +25,12 @@ from shrinkscope.operators.listings import LINE_TIES
 from shrinkscope.operators.selections import (
     LISTED,
     OPEN,
-    cells,
+    cells_from_products,
+    product_cells,
     selection_product_shortages,
     selection_top_lines,
     selection_totals,
-    short_product_cells,
+    short_cells_from_products,
 )
 from shrinkscope.session import materialize
 from shrinkscope.operators.views import VIEW_STATES, kpi_columns, trend_columns, view_selections
@@ -99,7 +100,8 @@ def stats_payloads(
     ``states`` describes how the selections use each dimension (see
     :func:`shrinkscope.operators.selections.selection_totals`).
     """
-    cell_table = materialize(cells(enriched))
+    products = materialize(product_cells(enriched))
+    cell_table = materialize(cells_from_products(products))
     ids = selections.select("sel_id")
 
     def totals(keep=(), extra=()):
@@ -132,9 +134,7 @@ def stats_payloads(
         F.when(F.size("accuracy_trend") >= F.lit(min_periods), F.col("accuracy_trend")),
     )
 
-    shortages = selection_product_shortages(
-        materialize(short_product_cells(enriched)), selections, states
-    )
+    shortages = selection_product_shortages(short_cells_from_products(products), selections, states)
     offenders = shortages.select(
         "sel_id",
         "product_name",

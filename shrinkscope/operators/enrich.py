@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shrinkscope.functions.parsing import parse_count_date, parse_number
+from shrinkscope.functions.parsing import decimal_value, finite, parse_count_date
 from shrinkscope.functions.measures import pct
 from shrinkscope.operators.quantiles import approx_quantiles, exact_quantiles
 from shrinkscope.sources.tables import check_required_columns
@@ -53,22 +53,24 @@ def read_values(lines: DataFrame) -> DataFrame:
     """
     check_required_columns(lines)
     types = dict(lines.dtypes)
-    cols = {}
+    raw = {}
     for name in NUMBER_COLUMNS:
         if types[name] in ("double", "float", "int", "bigint", "smallint", "tinyint") or types[
             name
         ].startswith("decimal"):
             value = F.col(name).cast("double")
-            cols[name] = F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+            raw[name] = F.when(~F.isnan(value), value)
         else:
-            cols[name] = parse_number(F.col(name).cast("string"))
+            raw[name] = decimal_value(F.col(name).cast("string"))
     if types["count_date"] == "date":
-        cols["count_date"] = F.col("count_date")
+        raw["count_date"] = F.col("count_date")
     elif types["count_date"].startswith("timestamp"):
-        cols["count_date"] = F.to_date("count_date")
+        raw["count_date"] = F.to_date("count_date")
     else:
-        cols["count_date"] = parse_count_date(F.col("count_date").cast("string"))
-    return lines.withColumns(cols)
+        raw["count_date"] = parse_count_date(F.col("count_date").cast("string"))
+    # Two projections, so each value's pattern check and cast run once.
+    parsed = lines.withColumns(raw)
+    return parsed.withColumns({name: finite(F.col(name)) for name in NUMBER_COLUMNS})
 
 
 def add_variances(typed: DataFrame) -> DataFrame:

@@ -114,21 +114,28 @@ def cells(enriched: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 SHORT_MEASURES = ("shrink", "short_units", "short_n")
 
 
-def short_product_cells(enriched: DataFrame) -> DataFrame:
-    """Short lines of known products reduced to one row per dimension values and product.
+def product_cells(enriched: DataFrame) -> DataFrame:
+    """Cells per dimension values and product: the one pass over the lines the reports need."""
+    return cells(enriched, extra=("product_name",))
 
-    ``_days`` and ``_shops`` keep the line's day and shop outside the
-    grouping columns, so rolled-up rows can still say which days and shops
-    their lines came from.
+
+def cells_from_products(product_table: DataFrame) -> DataFrame:
+    """Cells without the product key, summed from product-level cells."""
+    return product_table.groupBy(*DIMS).agg(*[F.sum(m).alias(m) for m in CELL_MEASURES])
+
+
+def short_cells_from_products(product_table: DataFrame) -> DataFrame:
+    """Short-line cells of known products, from product-level cells.
+
+    ``_days`` and ``_shops`` copy the day and shop outside the grouping
+    columns, so rolled-up rows still know which days and shops they cover.
     """
-    v, q = value(), qty()
-    lines = with_dims(enriched).where(is_short() & F.col("product_name").isNotNull())
-    return lines.groupBy(*DIMS, "product_name").agg(
-        F.sum(v).alias("shrink"),
-        F.sum(q.cast("decimal(38,9)")).alias("short_units"),
-        F.count(F.lit(1)).alias("short_n"),
-        F.first("dim_day").alias("_day"),
-        F.first("dim_location").alias("_shop"),
+    return product_table.where(F.col("product_name").isNotNull() & (F.col("short_n") > 0)).select(
+        *DIMS,
+        "product_name",
+        *SHORT_MEASURES,
+        F.col("dim_day").alias("_day"),
+        F.col("dim_location").alias("_shop"),
     )
 
 

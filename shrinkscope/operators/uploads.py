@@ -190,3 +190,29 @@ def rebuild_current_counts(
     """Write the current-counts table at ``path`` and return it as read back."""
     write_table(current_counts(lines, files), path)
     return spark.read.parquet(path)
+
+
+def late_upload_impact(enriched_with_landing: DataFrame, allowed_lateness_days: int = 14) -> DataFrame:
+    """Per shop: lines landing late, their share, and the loss value they carried.
+
+    A line is late when it lands more than ``allowed_lateness_days`` after
+    00:00 UTC of its count date.  Late counts hide loss from the reports of
+    their period until they land, so shops that upload late are chased.
+    Needs enriched lines that still carry ``loaded_at``.
+    """
+    due = F.to_timestamp("count_date") + F.make_interval(days=F.lit(allowed_lateness_days))
+    late = F.coalesce(F.col("loaded_at") > due, F.lit(False))
+    shops = enriched_with_landing.where(F.col("location").isNotNull())
+    out = shops.groupBy("location").agg(
+        F.count(F.lit(1)).alias("lines"),
+        count_where(late).alias("late_lines"),
+        sum0(F.when(late & (F.col("qty_variance") < F.lit(0.0)), F.col("value_variance"))).alias(
+            "late_loss_value"
+        ),
+        F.max(F.when(late, F.datediff(F.to_date("loaded_at"), F.col("count_date")))).alias(
+            "max_days_late"
+        ),
+    )
+    return out.withColumn(
+        "late_share", F.col("late_lines") / F.col("lines") * F.lit(100.0)
+    ).orderBy(F.col("late_loss_value"), "location")

@@ -29,8 +29,10 @@ from shrinkscope.operators.selections import (
     LISTED,
     SHORT_MEASURES,
     cells,
+    cells_from_products,
+    product_cells,
     selection_totals,
-    short_product_cells,
+    short_cells_from_products,
     with_dims,
 )
 
@@ -191,9 +193,10 @@ def selection_trends(
 
 def view_trend_counts(enriched: DataFrame, views: DataFrame, min_periods: int = 2) -> DataFrame:
     """Per view, how many products' losses are worsening, stable and improving within it."""
+    products = materialize(product_cells(enriched))
     trends = selection_trends(
-        cells(enriched),
-        materialize(short_product_cells(enriched)),
+        cells_from_products(products),
+        short_cells_from_products(products),
         view_selections(views),
         min_periods,
         VIEW_STATES,

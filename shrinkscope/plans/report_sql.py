@@ -410,3 +410,47 @@ SELECT g.location, records, accuracy, net_value, anomalies, shrinkage_value, sto
   COALESCE(r.recurring_products, 0)::BIGINT AS recurring_products
 FROM graded g LEFT JOIN repeat r USING (location)
 """
+
+SHRINKAGE_TRAJECTORY_BY_CATEGORY_SQL = ENRICHED_CTE.rstrip() + r""", periods AS (SELECT DISTINCT count_date FROM enriched WHERE count_date IS NOT NULL),
+g_members AS (
+  SELECT DISTINCT category FROM enriched WHERE category IS NOT NULL AND count_date IS NOT NULL AND qty_variance < 0
+),
+g_cells AS (
+  SELECT category, count_date, sum(value_variance) FILTER (WHERE qty_variance < 0) AS loss
+  FROM enriched WHERE category IS NOT NULL AND count_date IS NOT NULL GROUP BY category, count_date
+),
+g_grid AS (
+  SELECT m.*, p.count_date, COALESCE(c.loss, 0) AS loss
+  FROM g_members m CROSS JOIN periods p
+  LEFT JOIN g_cells c ON c.category = m.category AND c.count_date = p.count_date
+),
+series AS (
+  SELECT category, list(loss ORDER BY count_date) AS series FROM g_grid GROUP BY category
+),
+classed AS (
+  SELECT category, series[1] AS first_value, series[-1] AS latest_value, series[-1] - series[1] AS change, series
+  FROM series WHERE len(series) >= 2 AND list_bool_or(list_transform(series, lambda x: x < 0))
+)
+SELECT category, CASE WHEN abs(change) < 0.01 * greatest(1, abs(first_value)) OR abs(change) < 5 THEN 'stable'
+  WHEN change < 0 THEN 'worsening' ELSE 'improving' END AS trend,
+  first_value, latest_value, change, series
+FROM classed
+"""
+
+LATE_UPLOAD_IMPACT_SQL = ENRICHED_CTE.replace(
+    "SELECT file_id, line_no, sku, product_name, category, location,\n    TRY_CAST",
+    "SELECT file_id, line_no, sku, product_name, category, location, loaded_at,\n    TRY_CAST",
+).replace(
+    "  SELECT file_id, line_no, sku, product_name, category, location, count_date,\n    CASE",
+    "  SELECT file_id, line_no, sku, product_name, category, location, count_date, loaded_at,\n    CASE",
+) + r"""
+, flagged AS (
+  SELECT *, COALESCE(loaded_at > CAST(count_date AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 14 DAY, false) AS late
+  FROM enriched WHERE location IS NOT NULL
+)
+SELECT location, count(*)::BIGINT AS lines, (count(*) FILTER (WHERE late))::BIGINT AS late_lines,
+  COALESCE(sum(value_variance) FILTER (WHERE late AND qty_variance < 0), 0) AS late_loss_value,
+  max(datediff('day', count_date, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE))) FILTER (WHERE late) AS max_days_late,
+  (count(*) FILTER (WHERE late))::DOUBLE / count(*) * 100 AS late_share
+FROM flagged GROUP BY location
+"""

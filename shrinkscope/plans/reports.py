@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkscope.operators import dimensions, enrich, kpis, listings, scorecard, stock, trends
+from shrinkscope.operators import uploads as uploads_ops
 from shrinkscope.session import checkpoint_dir
 from shrinkscope.sources import export
 from shrinkscope.sources.tables import check_required_columns, read_table
@@ -202,3 +203,15 @@ def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def location_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return scorecard.location_scorecard(enriched_lines(spark, base_dir))
+
+
+def shrinkage_trajectory_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loss trajectory per category over all count dates, as category buyers read it."""
+    return trends.shrinkage_trajectory(enriched_lines(spark, base_dir), by="category")
+
+
+def late_upload_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per shop, lines landing more than 14 days after their count date and their loss."""
+    lines = check_required_columns(read_table(spark, base_dir, "count_lines"))
+    enriched = enrich.enrich(lines)
+    return uploads_ops.late_upload_impact(enriched)

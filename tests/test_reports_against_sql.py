@@ -49,6 +49,8 @@ CASES = {
     "export_layout": report_sql.EXPORT_LAYOUT_SQL,
     "filter_options": report_sql.FILTER_OPTIONS_SQL,
     "location_scorecard": report_sql.LOCATION_SCORECARD_SQL,
+    "shrinkage_trajectory_by_category": report_sql.SHRINKAGE_TRAJECTORY_BY_CATEGORY_SQL,
+    "late_upload_impact": report_sql.LATE_UPLOAD_IMPACT_SQL,
 }
 
 ORDERED = {"top_discrepancies", "top_recurring", "outcome_breakdown", "trend_counts"}
