@@ -1,4 +1,4 @@
-"""Reference SQL of the briefing jobs, for DuckDB over the same landed tables.
+"""Independent SQL statements of the briefing jobs, for DuckDB over the same landed tables.
 
 ``payload_sql`` states the statistics record for every selection given as
 a table of ids and a table of (sel_id, line) pairs, written directly from

@@ -1,4 +1,4 @@
-"""Reference SQL of the report jobs, for DuckDB over the same landed tables.
+"""Independent SQL statements of the report jobs, for DuckDB over the same landed tables.
 
 Each constant states what one job of :mod:`shrinkscope.plans.reports` returns,
 written independently as plain SQL over a view named ``count_lines``.  The

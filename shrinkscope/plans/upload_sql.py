@@ -1,4 +1,4 @@
-"""Reference SQL of the upload-side jobs, for DuckDB over the same landed tables.
+"""Independent SQL statements of the upload-side jobs, for DuckDB over the same landed tables.
 
 Each constant states what one job of :mod:`shrinkscope.plans.uploads`
 returns, written independently over views named after the tables.

@@ -1,4 +1,4 @@
-"""Reference SQL of the saved-view jobs, for DuckDB over the same landed tables.
+"""Independent SQL statements of the saved-view jobs, for DuckDB over the same landed tables.
 
 Written directly from the definition of a view (a line is in a view when
 each list contains its value and, if asked, it is an outlier), pairing

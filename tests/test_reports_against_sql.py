@@ -11,7 +11,7 @@ import pytest
 from shrinkscope.plans import report_sql, reports
 from tests.conftest import assert_same_rows, duck
 
-# job name -> reference SQL constant; column names match the contract layout.
+# job name -> independent SQL of the same result; column names match the job's layout.
 CASES = {
     "enrich_lines": report_sql.ENRICHED_LINES_SQL,
     "iqr_fences": report_sql.IQR_FENCES_SQL,
