@@ -107,6 +107,14 @@ def iqr_fences(enriched: DataFrame, k: float = DEFAULT_IQR_K) -> DataFrame:
     return _fences_from_quartiles(quartiles, k)
 
 
+def iqr_fences_from_counts(
+    counts: DataFrame, value: str = "value_variance", weight: str = "n", k: float = DEFAULT_IQR_K
+) -> DataFrame:
+    """Fences from a histogram: one row per distinct value with its number of lines."""
+    quartiles = exact_quantiles(counts, value, (0.25, 0.75), ("q1", "q3"), weight=weight)
+    return _fences_from_quartiles(quartiles, k)
+
+
 def approx_iqr_fences(
     enriched: DataFrame, k: float = DEFAULT_IQR_K, rank_error: float = 0.001
 ) -> DataFrame:

@@ -43,16 +43,24 @@ def _interpolate(lo: Column, hi: Column, pos: Column) -> Column:
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, probs: Sequence[float], names: Sequence[str]
+    df: DataFrame,
+    column: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    weight: str | None = None,
 ) -> DataFrame:
     """One row: ``n_values`` and the exact quantile of ``column`` at each prob.
 
     Quantiles interpolate linearly between the sorted non-null values at
     positions ``floor`` and ``ceil`` of ``p * (n - 1)``.  With no non-null
-    value, ``n_values`` is 0 and every quantile is null.
+    value, ``n_values`` is 0 and every quantile is null.  With ``weight``,
+    each row stands for that many values (a histogram as input).
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt")).withColumn(
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    values = df.select(F.col(column).cast("double").alias("v"), w.alias("w")).where(
+        F.col("v").isNotNull()
+    )
+    hist = values.groupBy("v").agg(F.sum("w").alias("cnt")).withColumn(
         "b", _log_bucket(F.col("v"))
     )
     buckets = hist.groupBy("b").agg(F.sum("cnt").alias("bcnt"))
@@ -100,16 +108,24 @@ def exact_quantiles(
 
 
 def exact_group_quantile(
-    df: DataFrame, keys: Sequence[str], column: str, prob: float, name: str, count_name: str | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    prob: float,
+    name: str,
+    count_name: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group of non-null ``keys``: the exact quantile of ``column``.
 
     Every group with non-null keys is present; its quantile is null when it
-    has no non-null value.  Repeated values each count.
+    has no non-null value.  Repeated values each count; with ``weight``,
+    each row stands for that many values.
     """
     keys = list(keys)
     rows = df.where(_all_not_null(keys))
-    hist = rows.groupBy(*keys, F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    hist = rows.groupBy(*keys, F.col(column).alias("v")).agg(F.sum(w).alias("cnt"))
     counted = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
     ordered = Window.partitionBy(*keys).orderBy(F.col("v").asc_nulls_last())
     ranked = hist.select(

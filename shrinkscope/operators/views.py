@@ -210,16 +210,25 @@ def view_trend_counts(enriched: DataFrame, views: DataFrame, min_periods: int =
     )
 
 
-def view_lines(enriched: DataFrame, views: DataFrame) -> DataFrame:
+# Hash buckets a line falls in when joined with views; views are replicated
+# over them, so a view that lists nothing (and so joins on the flag alone)
+# is still spread over many tasks.
+VIEW_JOIN_SALT = 32
+
+
+def view_lines(enriched: DataFrame, views: DataFrame, salt: int = VIEW_JOIN_SALT) -> DataFrame:
     """One row per view and line it shows, repeated rows kept.
 
     Views are grouped by which of their lists are null; each group is an
     equi-join of the lines with the views' exploded list values on the
-    listed dimensions and the outlier flag, so no line is paired with a
-    view it cannot be in.
+    listed dimensions, the outlier flag and a hash bucket of the line, so no
+    line is paired with a view it cannot be in and no join key is hot.
     """
-    lines = with_dims(enriched).where(F.col("dim_complete")).select(
-        "file_id", "line_no", "value_variance", "is_anomaly", *LIST_COLUMNS
+    lines = (
+        with_dims(enriched)
+        .where(F.col("dim_complete"))
+        .select("file_id", "line_no", "value_variance", "is_anomaly", *LIST_COLUMNS)
+        .withColumn("_bucket", F.pmod(F.xxhash64("file_id", "line_no"), F.lit(salt)))
     )
     flags = F.when(
         F.coalesce(F.col("only_flagged"), F.lit(False)), F.array(F.lit(True))
@@ -227,11 +236,12 @@ def view_lines(enriched: DataFrame, views: DataFrame) -> DataFrame:
     base = views.select(
         "view_id", "categories", "locations", F.col("count_dates").alias("days"),
         F.explode(flags).alias("is_anomaly"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))).alias("_bucket"),
     )
     parts = []
     for open_pattern in product((True, False), repeat=len(LIST_COLUMNS)):
         sel = base
-        keys = ["is_anomaly"]
+        keys = ["is_anomaly", "_bucket"]
         for (dim, list_col), is_open in zip(LIST_COLUMNS.items(), open_pattern):
             if is_open:
                 sel = sel.where(F.col(list_col).isNull())

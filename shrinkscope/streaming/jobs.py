@@ -9,10 +9,11 @@ counts, so per-date, per-shop and per-product state is kept for the life of
 the job (bounded by the calendar, the shop list and the product list, not
 by the lines).
 
-Jobs whose result depends on every line seen so far (outlier fences,
-low-stock alerts, the current upload of each file name) append each
-batch's lines to a folder keyed by batch id, so a replayed batch replaces
-its own output, and then recompute their result from everything landed.
+Jobs whose result depends on every line seen so far keep what they need as
+versioned count tables (a value histogram for the outlier fences, expected
+levels per item for low-stock alerts), one version per batch built from the
+previous one, so a replayed batch replaces its own version instead of
+adding twice; lines are appended under their batch id for the same reason.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from shrinkscope.operators import enrich
 from shrinkscope.operators.dimensions import grade
 from shrinkscope.operators.kpis import count_where, is_exact, is_short, value
 from shrinkscope.functions.parsing import parse_count_date
-from shrinkscope.operators.stock import DEFAULT_CRITICAL_PCT, stockout_risk
+from shrinkscope.operators.quantiles import exact_group_quantile
+from shrinkscope.operators.stock import DEFAULT_CRITICAL_PCT, ITEM_KEYS, low_stock_alerts
 from shrinkscope.operators.trends import DEFAULT_MIN_PERIODS
 from shrinkscope.operators.uploads import current_counts
 
@@ -258,71 +260,157 @@ def read_on_time_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 # Jobs over everything landed so far ------------------------------------------
 
 
+def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids with a completely written folder (``_SUCCESS`` present) under ``root``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    versions = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("batch_id=") and fs.exists(done):
+            versions.append(int(name.split("=", 1)[1]))
+    return sorted(versions)
+
+
+def _next_version(
+    spark: SparkSession, root: str, batch_id: int, delta: DataFrame, keys: list[str]
+) -> DataFrame:
+    """Write version ``batch_id`` of a count table: the last earlier version plus ``delta``.
+
+    A replayed batch rebuilds its version from the same earlier version, so
+    it never adds its counts twice.  Returns the new version as written.
+    """
+    earlier = [v for v in _committed_versions(spark, root) if v < batch_id]
+    merged = delta
+    if earlier:
+        previous = spark.read.parquet(_batch_dir(root, earlier[-1]))
+        merged = delta.unionByName(previous).groupBy(*keys).agg(F.sum("n").alias("n"))
+    merged.write.mode("overwrite").parquet(_batch_dir(root, batch_id))
+    return spark.read.parquet(_batch_dir(root, batch_id))
+
+
 class _FenceRefresh:
-    """Append the batch's value variances, then recompute the fences over all of them."""
+    """Append the batch's value variances; update the value histogram and the fences."""
 
-    def __init__(self, lines_root: str, fences_dir: str):
+    def __init__(self, lines_root: str, counts_root: str, fences_dir: str):
         self.lines_root = lines_root
+        self.counts_root = counts_root
         self.fences_dir = fences_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         values = _values(batch).select(*LINE_KEY, "value_variance")
         _append_batch(values, self.lines_root, batch_id)
-        seen = _read_batches(batch.sparkSession, self.lines_root)
-        enrich.iqr_fences(seen).write.mode("overwrite").parquet(self.fences_dir)
+        delta = (
+            values.where(F.col("value_variance").isNotNull())
+            .groupBy("value_variance")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        counts = _next_version(spark, self.counts_root, batch_id, delta, ["value_variance"])
+        enrich.iqr_fences_from_counts(counts).write.mode("overwrite").parquet(self.fences_dir)
 
 
 def maintain_anomaly_flags(
-    stream: DataFrame, lines_root: str, fences_dir: str, checkpoint: str
+    stream: DataFrame, state_root: str, fences_dir: str, checkpoint: str
 ) -> StreamingQuery:
     """Flag outliers among arriving lines, re-judging earlier lines as the fences move.
 
     Each batch appends its lines' value variances (keyed by batch id) and
-    rewrites the one-row fence table from the exact quartiles of every line
-    seen so far.  Flags are read against the current fences, so every
-    earlier line whose side of a fence changed is re-judged at once.
+    folds its distinct values into a histogram of every value seen so far
+    (one version per batch); the one-row fence table is rewritten from the
+    exact quartiles of that histogram.  The work per batch grows with the
+    distinct values, not with all lines seen.  Flags are read against the
+    current fences, so every earlier line whose side of a fence changed is
+    re-judged at once.
     """
-    writer = stream.writeStream.foreachBatch(_FenceRefresh(lines_root, fences_dir))
-    return _start(writer, checkpoint, "anomaly_flags")
+    refresh = _FenceRefresh(
+        os.path.join(state_root, "lines"), os.path.join(state_root, "counts"), fences_dir
+    )
+    return _start(stream.writeStream.foreachBatch(refresh), checkpoint, "anomaly_flags")
 
 
-def read_anomaly_flags(spark: SparkSession, lines_root: str, fences_dir: str) -> DataFrame:
-    seen = _read_batches(spark, lines_root)
+def read_anomaly_flags(spark: SparkSession, state_root: str, fences_dir: str) -> DataFrame:
+    seen = _read_batches(spark, os.path.join(state_root, "lines"))
     return enrich.flag_anomalies(seen, spark.read.parquet(fences_dir)).select(
         *LINE_KEY, "value_variance", "is_anomaly"
     )
 
 
+ALERT_LINE_COLUMNS = (
+    "product_name", "category", "location", "counted_qty", "unit_cost", "count_date",
+)
+
+
 class _AlertRefresh:
-    """Append the batch's lines, then recompute the low-stock alerts over all lines."""
+    """Land the batch by count date; update item-level counts and the latest date; rebuild alerts."""
 
-    def __init__(self, lines_root: str, alerts_dir: str, critical_pct: float):
-        self.lines_root = lines_root
+    def __init__(self, state_root: str, alerts_dir: str, critical_pct: float):
+        self.lines_root = os.path.join(state_root, "lines")
+        self.counts_root = os.path.join(state_root, "levels")
+        self.latest_root = os.path.join(state_root, "latest")
         self.alerts_dir = alerts_dir
         self.critical_pct = critical_pct
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _append_batch(_values(batch), self.lines_root, batch_id)
-        seen = _read_batches(batch.sparkSession, self.lines_root)
-        alerts = stockout_risk(seen, self.critical_pct)
-        alerts.write.mode("overwrite").parquet(self.alerts_dir)
+        spark = batch.sparkSession
+        typed = _values(batch)
+        typed.select(*ALERT_LINE_COLUMNS).write.mode("overwrite").partitionBy("count_date").parquet(
+            _batch_dir(self.lines_root, batch_id)
+        )
+        keys = [*ITEM_KEYS, "expected_qty"]
+        delta = (
+            typed.where(F.col("product_name").isNotNull() & F.col("location").isNotNull())
+            .groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        levels = _next_version(spark, self.counts_root, batch_id, delta, keys)
+        latest_delta = typed.agg(F.max("count_date").alias("latest")).select(
+            "latest", F.lit(1).alias("n")
+        )
+        latest = _next_version(spark, self.latest_root, batch_id, latest_delta, ["latest"])
+        day = latest.agg(F.max("latest")).first()[0]
+        if day is None:
+            spark.createDataFrame([], _ALERT_SCHEMA).write.mode("overwrite").parquet(self.alerts_dir)
+            return
+        on_latest = (
+            spark.read.option("basePath", self.lines_root).parquet(self.lines_root)
+            .where(F.col("count_date") == F.lit(day))
+            .drop("batch_id")
+        )
+        typical = exact_group_quantile(levels, ITEM_KEYS, "expected_qty", 0.5, "typical_qty", weight="n")
+        low_stock_alerts(on_latest, typical, self.critical_pct).write.mode("overwrite").parquet(
+            self.alerts_dir
+        )
+
+
+_ALERT_SCHEMA = (
+    "product_name string, category string, location string, counted_qty double, "
+    "typical_qty double, pct_of_typical double, unit_cost double, latest_date date"
+)
 
 
 def maintain_low_stock_alerts(
     stream: DataFrame,
-    lines_root: str,
+    state_root: str,
     alerts_dir: str,
     checkpoint: str,
     critical_pct: float = DEFAULT_CRITICAL_PCT,
 ) -> StreamingQuery:
     """Keep the low-stock alert list current, withdrawing alerts that stop qualifying.
 
-    A newer count date replaces the alert set and new lines move the
-    typical levels, so the list is recomputed after every batch from all
-    lines landed so far and replaces the previous list.
+    Each batch lands its lines partitioned by count date, folds its items'
+    expected quantities into per-item counts (one version per batch, so the
+    exact medians cost the distinct levels, not all lines) and tracks the
+    latest date.  The alert list is rebuilt from the latest date's lines
+    only (partition pruning) and replaces the previous list, so a newer date
+    or a moved median withdraws alerts.
     """
-    writer = stream.writeStream.foreachBatch(_AlertRefresh(lines_root, alerts_dir, critical_pct))
-    return _start(writer, checkpoint, "low_stock_alerts")
+    refresh = _AlertRefresh(state_root, alerts_dir, critical_pct)
+    return _start(stream.writeStream.foreachBatch(refresh), checkpoint, "low_stock_alerts")
 
 
 def read_low_stock_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
