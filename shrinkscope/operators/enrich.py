@@ -133,15 +133,21 @@ def flag_anomalies(enriched: DataFrame, fences: DataFrame) -> DataFrame:
     return enriched.withColumn("is_anomaly", F.coalesce((v < lower) | (v > upper), F.lit(False)))
 
 
-def enrich(lines: DataFrame, k: float = DEFAULT_IQR_K) -> DataFrame:
+def enrich(lines: DataFrame, k: float = DEFAULT_IQR_K, fences: DataFrame | None = None) -> DataFrame:
     """Read values, add variances and flag outliers over the whole input.
 
     All input columns are kept (extra columns such as ``notes`` survive).
+    ``fences`` may be given when they were already computed over the same
+    input (for instance once for a job that reads the lines twice).
     """
     with_variances = add_variances(read_values(lines))
-    return flag_anomalies(with_variances, iqr_fences(with_variances, k))
+    if fences is None:
+        fences = iqr_fences(with_variances, k)
+    return flag_anomalies(with_variances, fences)
 
 
-def enrich_lines(lines: DataFrame, k: float = DEFAULT_IQR_K) -> DataFrame:
+def enrich_lines(
+    lines: DataFrame, k: float = DEFAULT_IQR_K, fences: DataFrame | None = None
+) -> DataFrame:
     """The enriched lines in report layout (see ``ENRICHED_COLUMNS``)."""
-    return enrich(lines, k).select(*ENRICHED_COLUMNS)
+    return enrich(lines, k, fences).select(*ENRICHED_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shrinkscope.operators import briefing
 from shrinkscope.operators.views import view_selections
-from shrinkscope.plans.reports import enriched_lines
+from shrinkscope.plans.reports import enriched_lines_shared as enriched_lines
 from shrinkscope.sources.tables import read_table
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shrinkscope.operators import dimensions, enrich, kpis, listings, scorecard, stock, trends
 from shrinkscope.operators import uploads as uploads_ops
-from shrinkscope.session import checkpoint_dir
+from shrinkscope.session import checkpoint_dir, materialize
 from shrinkscope.sources import export
 from shrinkscope.sources.tables import check_required_columns, read_table
 
@@ -26,6 +26,17 @@ def enriched_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.enrich_lines(lines)
 
 
+def enriched_lines_shared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched lines for jobs that read them in several passes.
+
+    The one-row fence table is computed once and checkpointed, so each
+    pass parses the lines once instead of also recomputing the fences.
+    """
+    lines = check_required_columns(read_table(spark, base_dir, "count_lines"))
+    fences = materialize(enrich.iqr_fences(enrich.add_variances(enrich.read_values(lines))))
+    return enrich.enrich_lines(lines, fences=fences)
+
+
 def enrich_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return enriched_lines(spark, base_dir)
 
