@@ -417,32 +417,67 @@ def read_low_stock_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     return spark.read.parquet(alerts_dir).orderBy("pct_of_typical", "product_name", "location")
 
 
+# Hash buckets of file names: a batch rebuilds only the buckets it touched.
+FILE_NAME_BUCKETS = 64
+
+
+def _name_bucket(buckets: int):
+    return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int").alias("name_bucket")
+
+
 class _CurrentRefresh:
-    """Append the batch's new lines, then rebuild the current stock-take."""
+    """Land the batch's lines by file-name bucket; rebuild the current lines of touched buckets."""
 
-    def __init__(self, files: DataFrame, lines_root: str, current_dir: str):
-        self.files = files
-        self.lines_root = lines_root
+    def __init__(self, files: DataFrame, state_root: str, current_dir: str, buckets: int):
+        self.files = files.select("file_id", "file_name", "uploaded_at")
+        self.lines_root = os.path.join(state_root, "lines")
         self.current_dir = current_dir
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _append_batch(batch.dropDuplicates(LINE_KEY), self.lines_root, batch_id)
-        seen = _read_batches(batch.sparkSession, self.lines_root)
-        current_counts(seen, self.files).write.mode("overwrite").parquet(self.current_dir)
+        spark = batch.sparkSession
+        named = batch.dropDuplicates(LINE_KEY).join(
+            self.files.select("file_id", _name_bucket(self.buckets)), "file_id", "left"
+        )
+        named.write.mode("overwrite").partitionBy("name_bucket").parquet(
+            _batch_dir(self.lines_root, batch_id)
+        )
+        touched = [r[0] for r in named.select("name_bucket").distinct().collect()]
+        landed = spark.read.option("basePath", self.lines_root).parquet(self.lines_root).drop("batch_id")
+        affected = landed.where(F.col("name_bucket").isin(touched)) if touched else landed.limit(0)
+        current = current_counts(affected.drop("name_bucket"), self.files).join(
+            self.files.select("file_id", _name_bucket(self.buckets)), "file_id"
+        )
+        (
+            current.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("name_bucket")
+            .parquet(self.current_dir)
+        )
 
 
 def maintain_current_counts(
-    stream: DataFrame, files: DataFrame, lines_root: str, current_dir: str, checkpoint: str
+    stream: DataFrame,
+    files: DataFrame,
+    state_root: str,
+    current_dir: str,
+    checkpoint: str,
+    buckets: int = FILE_NAME_BUCKETS,
 ) -> StreamingQuery:
     """Apply arriving uploads to the current stock-take, by file name.
 
     A corrected upload replaces every line of its predecessor; lines of an
     older version that arrive after a newer one never become current;
-    repeated lines count once.
+    repeated lines count once.  Landed lines and the current table are
+    partitioned by a hash bucket of the file name, and each batch rebuilds
+    only the buckets of the file names it brought (dynamic partition
+    overwrite), so the work per batch follows the batch, not the whole
+    stock-take.  The distinct touched buckets (at most ``buckets`` small
+    numbers) are read back to pick the partitions.
     """
-    writer = stream.writeStream.foreachBatch(_CurrentRefresh(files, lines_root, current_dir))
-    return _start(writer, checkpoint, "current_counts")
+    refresh = _CurrentRefresh(files, state_root, current_dir, buckets)
+    return _start(stream.writeStream.foreachBatch(refresh), checkpoint, "current_counts")
 
 
 def read_current_counts(spark: SparkSession, current_dir: str) -> DataFrame:
-    return spark.read.parquet(current_dir)
+    return spark.read.parquet(current_dir).drop("name_bucket")
