@@ -31,7 +31,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shrinkscope.functions.measures import sum0
 from shrinkscope.operators.kpis import count_where, is_exact, is_over, is_short, qty, value
 
 # Dimensions a selection filters on, in grouping order.  They are copies of
