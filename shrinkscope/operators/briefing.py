@@ -112,7 +112,7 @@ def stats_payloads(
     by_cat = totals(keep=["category"]).where(
         F.col("category").isNotNull()
     )
-    net = F.coalesce(F.col("net"), F.lit(0.0))
+    net = F.coalesce(F.col("net").cast("double"), F.lit(0.0))
     cat_list = _sorted_list(
         by_cat, F.struct(net, F.col("category")),
         F.struct(F.col("category"), net.alias("value_variance")), "value_variance_by_category",
@@ -121,7 +121,7 @@ def stats_payloads(
     by_loc = totals(keep=["location"]).where(
         F.col("location").isNotNull() & (F.col("short_n") > 0)
     )
-    loss = F.coalesce(F.col("shrink"), F.lit(0.0))
+    loss = F.coalesce(F.col("shrink").cast("double"), F.lit(0.0))
     loc_list = _sorted_list(
         by_loc, F.struct(loss, F.col("location")),
         F.struct(F.col("location"), loss.alias("shrinkage_value")), "shrinkage_by_location",
@@ -139,7 +139,7 @@ def stats_payloads(
         "sel_id",
         "product_name",
         F.size("days").cast("long").alias("periods_short"),
-        F.coalesce(F.col("shrink"), F.lit(0.0)).alias("total_shrinkage_value"),
+        F.coalesce(F.col("shrink").cast("double"), F.lit(0.0)).alias("total_shrinkage_value"),
         F.coalesce(F.col("short_units"), F.lit(0)).cast("double").alias("total_units_lost"),
         F.array_join("shops", ", ").alias("locations"),
     ).where(F.col("periods_short") >= F.lit(min_periods))

@@ -86,20 +86,29 @@ def _plain(name: str) -> str:
     return name.removeprefix("dim_")
 
 
+def _exact(c: Column) -> Column:
+    """A line value rounded to nine decimals as a decimal, so sums of it are exact.
+
+    Published money figures are rounded; exact sums make them independent
+    of the order Spark happens to add lines in.
+    """
+    return c.cast("decimal(38,9)")
+
+
 def _cell_measures() -> list[Column]:
     v, q = value(), qty()
     return [
         F.count(F.lit(1)).alias("records"),
         count_where(is_exact()).alias("exact_n"),
         count_where(is_short()).alias("short_n"),
-        F.sum(v).alias("net"),
-        F.sum(F.abs(v)).alias("abs_net"),
+        F.sum(_exact(v)).alias("net"),
+        F.sum(_exact(F.abs(v))).alias("abs_net"),
         count_where(F.col("is_anomaly")).alias("anomalies"),
-        F.sum(F.when(is_short(), v)).alias("shrink"),
-        F.sum(F.when(is_over(), v)).alias("over_value"),
+        F.sum(F.when(is_short(), _exact(v))).alias("shrink"),
+        F.sum(F.when(is_over(), _exact(v))).alias("over_value"),
         F.sum(F.when(is_short(), q.cast("decimal(38,9)"))).alias("short_units"),
         F.sum(F.when(is_over(), q.cast("decimal(38,9)"))).alias("over_units"),
-        F.sum(F.col("expected_qty") * F.col("unit_cost")).alias("stock"),
+        F.sum(_exact(F.col("expected_qty") * F.col("unit_cost"))).alias("stock"),
         F.sum("expected_qty").alias("total_expected"),
         F.sum("counted_qty").alias("total_counted"),
     ]

@@ -120,8 +120,8 @@ def view_benchmark_by_location(
     base = totals.select(
         F.col("sel_id").alias("view_id"),
         "location",
-        F.coalesce(F.col("shrink"), F.lit(0.0)).alias("shrinkage_value"),
-        F.coalesce(F.col("stock"), F.lit(0.0)).alias("stock_value"),
+        F.coalesce(F.col("shrink").cast("double"), F.lit(0.0)).alias("shrinkage_value"),
+        F.coalesce(F.col("stock").cast("double"), F.lit(0.0)).alias("stock_value"),
     )
     return grade(base, amber, red).orderBy("view_id", F.col("shrinkage_pct").desc(), "location")
 
@@ -130,8 +130,8 @@ def trend_columns() -> list[Column]:
     records = F.coalesce(F.col("records"), F.lit(0)).cast("long")
     return [
         pct(F.col("exact_n"), records).alias("accuracy"),
-        F.coalesce(F.col("net"), F.lit(0.0)).alias("net_value_variance"),
-        F.coalesce(F.col("abs_net"), F.lit(0.0)).alias("abs_value_at_risk"),
+        F.coalesce(F.col("net").cast("double"), F.lit(0.0)).alias("net_value_variance"),
+        F.coalesce(F.col("abs_net").cast("double"), F.lit(0.0)).alias("abs_value_at_risk"),
         records.alias("records"),
     ]
 
@@ -172,7 +172,7 @@ def selection_trends(
     ).where(
         F.col("product_name").isNotNull() & (F.col("short_n") > 0)
     )
-    loss = F.coalesce(F.col("shrink"), F.lit(0.0))
+    loss = F.coalesce(F.col("shrink").cast("double"), F.lit(0.0))
     per_product = (
         losses.join(span, "sel_id")
         .where(F.col("periods") >= F.lit(min_periods))

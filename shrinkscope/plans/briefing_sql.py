@@ -21,11 +21,12 @@ def payload_sql(ids: str, scoped: str, id_name: str) -> str:
 k AS (
   SELECT sel_id, count(*) AS records, count(*) FILTER (WHERE qty_variance = 0) AS exact_n,
     count(*) FILTER (WHERE qty_variance < 0) AS short_n,
-    COALESCE(sum(value_variance), 0) AS net, COALESCE(sum(abs(value_variance)), 0) AS abs_net,
+    COALESCE(sum(value_variance::DECIMAL(38,9)), 0)::DOUBLE AS net,
+    COALESCE(sum(abs(value_variance)::DECIMAL(38,9)), 0)::DOUBLE AS abs_net,
     count(*) FILTER (WHERE is_anomaly) AS anomalies,
-    COALESCE(sum(value_variance) FILTER (WHERE qty_variance < 0), 0) AS shrink,
-    COALESCE(sum(value_variance) FILTER (WHERE qty_variance > 0), 0) AS over_value,
-    COALESCE(sum(expected_qty * unit_cost), 0) AS stock
+    COALESCE(sum(value_variance::DECIMAL(38,9)) FILTER (WHERE qty_variance < 0), 0)::DOUBLE AS shrink,
+    COALESCE(sum(value_variance::DECIMAL(38,9)) FILTER (WHERE qty_variance > 0), 0)::DOUBLE AS over_value,
+    COALESCE(sum((expected_qty * unit_cost)::DECIMAL(38,9)), 0)::DOUBLE AS stock
   FROM scoped GROUP BY sel_id
 ),
 cat AS (

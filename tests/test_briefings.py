@@ -10,9 +10,6 @@ from shrinkscope.operators.briefing import BRIEFING_SECTIONS
 from shrinkscope.plans import briefing_sql, briefings
 from tests.conftest import _close, assert_same_rows, duck
 
-# Published figures are rounded to 0.01; a sum that is exactly a rounding tie
-# can round either way depending on the order doubles were added in.
-ROUNDING_STEP = 0.0100001
 
 CASES = {
     "stats_payload": briefing_sql.STATS_PAYLOAD_SQL,
@@ -28,7 +25,7 @@ def test_payload_matches_sql(spark, small_dir, odd_dir, which, name):
     df = getattr(briefings, name)(spark, base)
     result = duck(base).execute(CASES[name])
     assert df.columns == [d[0] for d in result.description]
-    assert_same_rows(df.collect(), result.fetchall(), abs_tol=ROUNDING_STEP)
+    assert_same_rows(df.collect(), result.fetchall())
 
 
 def _as_plain(value):
@@ -63,8 +60,7 @@ def test_question_prompts_carry_scoped_statistics(spark, small_dir, odd_dir, whi
         want = expected[r.question_id]
         fields = ["overview", "shrinkage", "value_variance_by_category", "shrinkage_by_location",
                   "accuracy_trend", "recurring_shortage_products", "largest_discrepancies"]
-        assert _close(document, {f: _as_plain(v) for f, v in zip(fields, want[1:])},
-                      abs_tol=ROUNDING_STEP)
+        assert _close(document, {f: _as_plain(v) for f, v in zip(fields, want[1:])})
         assert r.payload_json in r.prompt
         assert questions[r.question_id].strip() in r.prompt
 
