@@ -20,6 +20,8 @@ def build_session(
     Adaptive query execution re-plans joins and coalesces shuffle partitions
     at run time and splits skewed join partitions; the hot product and the
     largest shops make that matter.  Time is UTC so dates never shift.
+    Streaming state lives in RocksDB: landing keeps every line key seen
+    (no lateness bound lets it expire), which outgrows executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,9 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
