@@ -454,3 +454,7 @@ SELECT location, count(*)::BIGINT AS lines, (count(*) FILTER (WHERE late))::BIGI
   (count(*) FILTER (WHERE late))::DOUBLE / count(*) * 100 AS late_share
 FROM flagged GROUP BY location
 """
+
+LINE_FLAGS_SQL = ENRICHED_CTE + r"""
+SELECT file_id, line_no, value_variance, is_anomaly FROM enriched
+"""
