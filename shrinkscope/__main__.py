@@ -15,7 +15,7 @@ import sys
 from shrinkscope.plans import briefings, reports, uploads, views
 
 MODULES = (reports, uploads, views, briefings)
-HELPERS = {"enriched_lines", "export_layout"}
+HELPERS = {"enriched_lines", "enriched_lines_shared", "export_layout"}
 
 
 def jobs() -> dict:
