@@ -84,15 +84,20 @@ class TextEncoder:
 
 
 class ShardWriter:
-    """Writes ids as sequences of ``length``; a batch holds ``per_batch`` of them."""
+    """Writes ids as sequences of ``length``; a batch holds ``per_batch`` of them.
 
-    def __init__(self, sink, length: int, per_batch: int):
+    Ids take two bytes where the vocabulary allows it, else four.
+    """
+
+    def __init__(self, sink, length: int, per_batch: int, vocabulary: int):
         self.length, self.size = length, length * per_batch
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.bool_(), length))])
+        self.kind = np.uint16 if vocabulary <= 1 << 16 else np.uint32
+        ids = pa.list_(pa.from_numpy_dtype(self.kind), length)
+        self.schema = pa.schema([("ids", ids), ("mask", pa.list_(pa.bool_(), length))])
         self.file, self.waiting, self.held = ipc.new_file(sink, self.schema), [], 0
 
     def add(self, ids: np.ndarray) -> None:
-        self.waiting.append(ids)
+        self.waiting.append(ids.astype(self.kind))
         self.held += len(ids)
         if self.held >= self.size:
             ids = np.concatenate(self.waiting)
@@ -105,7 +110,7 @@ class ShardWriter:
         if self.held:
             ids = np.concatenate(self.waiting)
             filled = -len(ids) % self.length
-            self._write(np.concatenate([ids, np.zeros(filled, np.uint32)]), len(ids))
+            self._write(np.concatenate([ids, np.zeros(filled, self.kind)]), len(ids))
         self.file.close()
 
     def _write(self, ids: np.ndarray, n: int) -> None:
@@ -143,7 +148,8 @@ def write_token_files(
                 sink = store.open_output_stream(f"{root}/{name}.open")
                 index_sink = store.open_output_stream(f"{root}/{name}.documents.open")
                 schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
-                out, index, documents, tokens = ShardWriter(sink, length, per_batch), ipc.new_file(index_sink, schema), 0, 0
+                vocabulary = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
+                out, index, documents, tokens = ShardWriter(sink, length, per_batch, vocabulary), ipc.new_file(index_sink, schema), 0, 0
             ids, counts = encoder.encode(batch.column(1), end_id)
             out.add(ids)
             starts = tokens + np.cumsum(counts) - counts
