@@ -23,7 +23,7 @@ from shrinkscope.llm.words import NOT_SPACE, Words, runs, split_words, sum_runs
 
 SPACE, END = 0x20, 0x0A
 #: Bytes of text that a task looks at together.
-BLOCK = 16 << 20
+BLOCK = 6 << 20
 
 
 def byte_codes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,14 +118,24 @@ def count_codes(documents: DataFrame, order: int) -> DataFrame:
     """Counts of all bytes after all contexts of up to ``order`` bytes in the texts of ``documents``: code, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in runs(batches, "text", BLOCK):
-            codes, _ = byte_codes(split_words(batch.column(0), NOT_SPACE), order)
-            found = pa.array(codes).value_counts()
-            codes, n = found.field(0).to_numpy(), found.field(1).to_numpy()
+        codes, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+        def levels():
+            cut, often = codes, n
             for k in range(order, -1, -1):
-                codes, which = np.unique(tagged(codes, k), return_inverse=True)
-                n = np.bincount(which, n).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+                cut, which = np.unique(tagged(cut, k), return_inverse=True)
+                often = np.bincount(which, often).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(cut.view(np.int64)), pa.array(often)], ["code", "n"])
+
+        for batch in runs(batches, "text", BLOCK):
+            found = pa.array(byte_codes(split_words(batch.column(0), NOT_SPACE), order)[0]).value_counts()
+            codes, which = np.unique(np.concatenate([codes, found.field(0).to_numpy()]), return_inverse=True)
+            n = np.bincount(which, np.concatenate([n, found.field(1).to_numpy()])).astype(np.int64)
+            if len(codes) > 2_000_000:
+                yield from levels()
+                codes, n = codes[:0], n[:0]
+        if len(codes):
+            yield from levels()
 
     return documents.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
