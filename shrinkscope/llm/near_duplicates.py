@@ -74,10 +74,10 @@ def sketch(documents: DataFrame, size: int) -> DataFrame:
 
 def roots(near: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the first member of each member's connected group."""
-    root = np.arange(len(near))
+    root = np.arange(len(near), dtype=np.int32)
     near = near | np.eye(len(near), dtype=bool)
     while True:
-        least = np.where(near, root, len(root)).min(axis=1)
+        least = np.where(near, root, np.int32(len(root))).min(axis=1)
         least = least[least]
         if (least == root).all():
             return root
@@ -205,13 +205,15 @@ def compare_exactly(documents: DataFrame, groups: DataFrame, size: int, similari
         row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
-        common, width = np.zeros((len(n), len(n)), np.float32), 4096
+        common, width = np.zeros((len(n), len(n)), np.float32), 1024
         for a in range(0, int(column[-1]) + 1 if len(column) else 0, width):
             b, c = np.searchsorted(column, [a, a + width])
             has = np.zeros((len(n), width), np.float32)
             has[row[b:c], column[b:c] - a] = 1
             common += has @ has.T
-        near = common >= similarity * (n[:, None] + n - common) - 1e-3
+        size = n.astype(np.float32)
+        common *= 1 + similarity  # common / (a + b - common) >= similarity, without further large arrays
+        near = common + np.float32(1e-2) >= np.float32(similarity) * (size[:, None] + size)
         np.fill_diagonal(near, False)
         if part.min() != part.max():
             near &= part[:, None] != part
@@ -222,7 +224,7 @@ def compare_exactly(documents: DataFrame, groups: DataFrame, size: int, similari
     return sets.groupBy("root", "low", "high").applyInArrow(compare, "id long, links long, root long, whole boolean")
 
 
-def join_similar(documents: DataFrame, size: int = 5, similarity: float = 0.8, recall: float = 0.995, small: int = 64, tile: int = 1000) -> DataFrame:
+def join_similar(documents: DataFrame, size: int = 5, similarity: float = 0.8, recall: float = 0.995, small: int = 64, tile: int = 700) -> DataFrame:
     """Group the documents whose sets of ``size``-word n-grams have a Jaccard similarity of ``similarity`` or more.
 
     A-Z are lower-cased; words are runs of digits, a-z and characters beyond
