@@ -200,7 +200,8 @@ def late_upload_impact(enriched_with_landing: DataFrame, allowed_lateness_days:
     their period until they land, so shops that upload late are chased.
     Needs enriched lines that still carry ``loaded_at``.
     """
-    due = F.to_timestamp("count_date") + F.make_interval(days=F.lit(allowed_lateness_days))
+    due = F.timestamp_seconds((F.unix_date("count_date") + F.lit(allowed_lateness_days)) * F.lit(86400))
+    landed_day = F.floor(F.unix_seconds("loaded_at") / F.lit(86400)).cast("int")
     late = F.coalesce(F.col("loaded_at") > due, F.lit(False))
     shops = enriched_with_landing.where(F.col("location").isNotNull())
     out = shops.groupBy("location").agg(
@@ -209,7 +210,7 @@ def late_upload_impact(enriched_with_landing: DataFrame, allowed_lateness_days:
         sum0(F.when(late & (F.col("qty_variance") < F.lit(0.0)), F.col("value_variance"))).alias(
             "late_loss_value"
         ),
-        F.max(F.when(late, F.datediff(F.to_date("loaded_at"), F.col("count_date")))).alias(
+        F.max(F.when(late, landed_day - F.unix_date("count_date"))).alias(
             "max_days_late"
         ),
     )

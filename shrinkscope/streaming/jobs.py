@@ -214,7 +214,7 @@ def late_condition(allowed_lateness_days: int = DEFAULT_ALLOWED_LATENESS_DAYS):
     Lines without a readable date or a shop are never late (nor counted).
     """
     parsed = parse_count_date(F.col("count_date"))
-    due = F.to_timestamp(parsed) + F.make_interval(days=F.lit(allowed_lateness_days))
+    due = F.timestamp_seconds((F.unix_date(parsed) + F.lit(allowed_lateness_days)) * F.lit(86400))
     return F.coalesce(
         parsed.isNotNull() & F.col("location").isNotNull() & (F.col("loaded_at") > due),
         F.lit(False),
@@ -426,7 +426,11 @@ def _name_bucket(buckets: int):
 
 
 class _CurrentRefresh:
-    """Land the batch's lines by file-name bucket; rebuild the current lines of touched buckets."""
+    """Land the batch's lines by file-name bucket; rebuild the current lines of touched buckets.
+
+    Lines that arrive before their upload is in the manifest wait without a
+    bucket; every batch looks them up again.
+    """
 
     def __init__(self, files: DataFrame, state_root: str, current_dir: str, buckets: int):
         self.files = files.select("file_id", "file_name", "uploaded_at")
@@ -442,9 +446,13 @@ class _CurrentRefresh:
         named.write.mode("overwrite").partitionBy("name_bucket").parquet(
             _batch_dir(self.lines_root, batch_id)
         )
-        touched = [r[0] for r in named.select("name_bucket").distinct().collect()]
         landed = spark.read.option("basePath", self.lines_root).parquet(self.lines_root).drop("batch_id")
-        affected = landed.where(F.col("name_bucket").isin(touched)) if touched else landed.limit(0)
+        waiting = landed.where("name_bucket is null").drop("name_bucket").join(
+            self.files.select("file_id", _name_bucket(self.buckets)), "file_id"
+        )
+        buckets = named.select("name_bucket").union(waiting.select("name_bucket")).distinct().collect()
+        touched = [r[0] for r in buckets if r[0] is not None]
+        affected = landed.where(F.col("name_bucket").isin(touched)).unionByName(waiting)
         current = current_counts(affected.drop("name_bucket"), self.files).join(
             self.files.select("file_id", _name_bucket(self.buckets)), "file_id"
         )

@@ -38,7 +38,7 @@ def test_display_formats_and_labels(spark):
     row = df.select(money("a"), money("c", 0), percent("b", 2)).collect()[0]
     assert tuple(row) == ("$-12.50", "$1,234", "2.67%")
     renamed = report_labels(spark.createDataFrame([("p", 1)], "product_name string, x int"),
-                            "stockout_risk")
+                            {"product_name": "Product", "gone": "Gone"})
     assert renamed.columns == ["Product", "x"]
 
 

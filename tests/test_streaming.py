@@ -69,3 +69,28 @@ def test_late_lines_go_aside(spark):
     assert [(r.file_id, r.notes) for r in late] == [(3, "late")]
     totals = [tuple(r) for r in jobs.read_on_time_totals(spark, os.path.join(run, "tot")).collect()]
     assert totals == [("W1", dt.date(2026, 6, 1), 3, -200.0, 2100.0)]
+
+
+def test_lines_wait_for_their_upload_to_be_listed(spark):
+    files = [(1, "a.csv", T0), (2, "b.csv", T0), (3, "c.csv", T0)]
+    listed = iter([files[1:], files[1:], files])
+
+    def start(stream, run):
+        known = spark.createDataFrame(next(listed), "file_id bigint, file_name string, uploaded_at timestamp")
+        return jobs.maintain_current_counts(
+            stream, known, os.path.join(run, "state"), os.path.join(run, "current"), os.path.join(run, "ck")
+        )
+
+    got = jobs.read_current_counts(spark, os.path.join(_run(spark, start), "current"))
+    assert sorted((r.file_id, r.line_no) for r in got.collect()) == [(1, 1), (1, 2), (2, 1), (3, 1)]
+
+
+def test_lateness_does_not_depend_on_the_time_zone(spark):
+    line = spark.sql("select '2026-06-01' as count_date, 'W1' as location, timestamp'2026-06-14 20:00:00Z' as loaded_at")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert not line.select(jobs.late_condition(14)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

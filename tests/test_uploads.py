@@ -102,3 +102,15 @@ def test_landing_is_idempotent_and_quarantines(spark, small_dir):
     assert first[0] + first[1] == blobs.count()
     assert n_lines == csv_uploads.ingest_uploads(blobs).count()
     assert "loaded_at" in spark.read.parquet(landed).columns
+
+
+def test_a_quote_inside_a_field_is_plain_text(spark):
+    header = ",".join(REQUIRED_COLUMNS)
+    names = ['9" tray', "plain", '8" tray', '"a ""b"", c\nd"']  # the last is a quoted field
+    body = "\n".join([header, *(f"s,{n},c,l,1,2,3,2026-01-01" for n in names)])
+    blobs = spark.createDataFrame([(1, "a.csv", body)], "file_id long, file_name string, body string").selectExpr(
+        "*", "current_timestamp() as uploaded_at"
+    )
+    rows = sorted(csv_uploads.ingest_uploads(blobs).collect(), key=lambda r: r.line_no)
+    assert [r.product_name for r in rows] == ['9" tray', "plain", '8" tray', 'a "b", c\nd']
+    assert {r.count_date for r in rows} == {"2026-01-01"}
