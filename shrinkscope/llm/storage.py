@@ -27,7 +27,7 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     after an executor is lost.
     """
     path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
