@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shrinkscope.functions.measures import (
@@ -133,3 +133,57 @@ def filter_options(enriched: DataFrame) -> DataFrame:
         .distinct()
         .orderBy("field", "value")
     )
+
+
+def loss_concentration(enriched: DataFrame) -> DataFrame:
+    """Each losing product's share of the total loss, alone and with all products that lost as much or more.
+
+    Losses equal to four decimals are ties.  Products are ranked within
+    buckets of similar loss (steps of about one percent); only the bucket
+    totals, at most a few thousand however many products there are, are
+    added up in one task.
+    """
+    products = (
+        shrinkage_by(enriched, "product_name")
+        .withColumn("size", -F.round("shrinkage_value", 4))
+        .where(F.col("size") > F.lit(0.0))
+        .withColumn("bucket", F.floor(F.log2("size") * F.lit(64)))
+    )
+    larger = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = products.groupBy("bucket").agg(F.sum("shrinkage_value").alias("loss")).select(
+        "bucket",
+        F.coalesce(F.sum("loss").over(larger), F.lit(0.0)).alias("above"),
+        F.sum("loss").over(Window.partitionBy()).alias("total"),
+    )
+    inside = F.sum("shrinkage_value").over(Window.partitionBy("bucket").orderBy(F.col("size").desc()))
+    return products.withColumn("inside", inside).join(buckets, "bucket").select(
+        "product_name",
+        "shrinkage_value",
+        (F.col("shrinkage_value") / F.col("total") * F.lit(100.0)).alias("loss_share"),
+        ((F.col("above") + F.col("inside")) / F.col("total") * F.lit(100.0)).alias("cumulative_share"),
+    )
+
+
+def spelling_variants(
+    enriched: DataFrame, fields: Sequence[str] = ("product_name", "category", "location")
+) -> DataFrame:
+    """Names written in several ways (letter case, outer white space), with the spelling most lines use."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("spelling")) for f in fields])
+    spellings = (
+        enriched.select("qty_variance", "value_variance", F.inline(pairs))
+        .where(F.col("spelling").isNotNull())
+        .groupBy("field", "spelling")
+        .agg(F.count(F.lit(1)).alias("lines"), sum0(F.when(is_short(), value())).alias("shrinkage_value"))
+        .withColumn("name", F.lower(F.btrim("spelling", F.lit(" \t\r\n"))))
+    )
+    names = (
+        spellings.groupBy("field", "name")
+        .agg(
+            F.min(F.struct((-F.col("lines")).alias("rank"), "spelling")).alias("first"),
+            F.count(F.lit(1)).alias("spellings"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+    return spellings.join(names, ["field", "name"]).select(
+        "field", "spelling", F.col("first.spelling").alias("preferred"), "lines", "shrinkage_value"
+    )

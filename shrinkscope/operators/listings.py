@@ -49,7 +49,7 @@ EXPORT_COLUMNS = (
 )
 
 
-def _line_order(ties=LINE_TIES):
+def line_order(ties=LINE_TIES):
     return [F.abs(F.col("value_variance")).desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in ties
     ]
@@ -63,7 +63,7 @@ def anomaly_listing(enriched: DataFrame) -> DataFrame:
     """
     return (
         enriched.where(F.col("is_anomaly"))
-        .orderBy(*_line_order(ANOMALY_LISTING_COLUMNS[:7]))
+        .orderBy(*line_order(ANOMALY_LISTING_COLUMNS[:7]))
         .select(*ANOMALY_LISTING_COLUMNS)
     )
 
@@ -74,7 +74,7 @@ def top_discrepancies(enriched: DataFrame, n: int = 10) -> DataFrame:
     ``orderBy().limit(n)`` plans as a per-partition top-``n`` followed by a
     merge of ``n`` rows per partition, never a full sort.
     """
-    order = _line_order()
+    order = line_order()
     top = enriched.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         "rank", *[c for c in top.columns if c != "rank"]

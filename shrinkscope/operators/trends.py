@@ -228,3 +228,36 @@ def location_loss_series(enriched: DataFrame) -> DataFrame:
     return rows.withColumn("change", F.col("loss") - F.col("previous_loss")).orderBy(
         "location", "count_date"
     )
+
+
+def missed_counts(enriched: DataFrame) -> DataFrame:
+    """Per shop, each run of count dates after its first on which it did not count.
+
+    Only the distinct shop and date pairs are ranked; each is joined with
+    its place among the input's count dates and compared with the shop's next one.
+    """
+    counted = enriched.where(non_null(["location", "count_date"])).select("location", "count_date").distinct()
+    every = counted.agg(F.array_sort(F.collect_set("count_date")).alias("periods"))
+    place = every.select(
+        F.posexplode("periods").alias("at", "count_date"),
+        F.size("periods").alias("n"),
+        F.element_at("periods", -1).alias("last_period"),
+    )
+    calendar = Window.orderBy("at")  # one row per count date
+    place = place.withColumns(
+        {"before": F.lag("count_date").over(calendar), "after": F.lead("count_date").over(calendar)}
+    )
+    shop = Window.partitionBy("location").orderBy("at")
+    runs = counted.join(place, "count_date").withColumns(
+        {
+            "next_at": F.coalesce(F.lead("at").over(shop), F.col("n")),
+            "last_missed": F.coalesce(F.lead("before").over(shop), F.col("last_period")),
+        }
+    )
+    return runs.where(F.col("next_at") > F.col("at") + 1).select(
+        "location",
+        F.col("after").alias("first_missed"),
+        "last_missed",
+        (F.col("next_at") - F.col("at") - 1).cast("long").alias("periods_missed"),
+        F.col("count_date").alias("last_counted"),
+    )

@@ -10,6 +10,8 @@ views together through :mod:`shrinkscope.operators.selections`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,9 @@ from shrinkscope.functions.measures import (
     trend_class,
 )
 from shrinkscope.operators.dimensions import grade
-from shrinkscope.session import materialize
+from shrinkscope.operators.enrich import ENRICHED_COLUMNS
+from shrinkscope.operators.listings import line_order
+from shrinkscope.operators.quantiles import exact_group_quantile
 from shrinkscope.operators.selections import (
     LIST_COLUMNS,
     LISTED,
@@ -31,10 +35,14 @@ from shrinkscope.operators.selections import (
     cells,
     cells_from_products,
     product_cells,
+    selection_product_shortages,
+    selection_top_lines,
     selection_totals,
     short_cells_from_products,
     with_dims,
 )
+from shrinkscope.operators.stock import DEFAULT_CRITICAL_PCT, ITEM_KEYS, STOCKOUT_COLUMNS
+from shrinkscope.session import materialize
 
 
 # Saved views always keep only lines whose keys are all known.
@@ -216,8 +224,10 @@ def view_trend_counts(enriched: DataFrame, views: DataFrame, min_periods: int =
 VIEW_JOIN_SALT = 32
 
 
-def view_lines(enriched: DataFrame, views: DataFrame, salt: int = VIEW_JOIN_SALT) -> DataFrame:
-    """One row per view and line it shows, repeated rows kept.
+def lines_in_views(
+    enriched: DataFrame, views: DataFrame, columns: Sequence[str], salt: int = VIEW_JOIN_SALT
+) -> DataFrame:
+    """``view_id`` and ``columns`` of each view's lines, repeated rows kept.
 
     Views are grouped by which of their lists are null; each group is an
     equi-join of the lines with the views' exploded list values on the
@@ -227,21 +237,25 @@ def view_lines(enriched: DataFrame, views: DataFrame, salt: int = VIEW_JOIN_SALT
     lines = (
         with_dims(enriched)
         .where(F.col("dim_complete"))
-        .select("file_id", "line_no", "value_variance", "is_anomaly", *LIST_COLUMNS)
-        .withColumn("_bucket", F.pmod(F.xxhash64("file_id", "line_no"), F.lit(salt)))
+        .select(
+            *columns,
+            F.col("is_anomaly").alias("_flag"),
+            F.pmod(F.xxhash64("file_id", "line_no"), F.lit(salt)).alias("_bucket"),
+            *LIST_COLUMNS,
+        )
     )
     flags = F.when(
         F.coalesce(F.col("only_flagged"), F.lit(False)), F.array(F.lit(True))
     ).otherwise(F.array(F.lit(True), F.lit(False)))
     base = views.select(
         "view_id", "categories", "locations", F.col("count_dates").alias("days"),
-        F.explode(flags).alias("is_anomaly"),
+        F.explode(flags).alias("_flag"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))).alias("_bucket"),
     )
     parts = []
     for open_pattern in product((True, False), repeat=len(LIST_COLUMNS)):
         sel = base
-        keys = ["is_anomaly", "_bucket"]
+        keys = ["_flag", "_bucket"]
         for (dim, list_col), is_open in zip(LIST_COLUMNS.items(), open_pattern):
             if is_open:
                 sel = sel.where(F.col(list_col).isNull())
@@ -250,16 +264,88 @@ def view_lines(enriched: DataFrame, views: DataFrame, salt: int = VIEW_JOIN_SALT
                     dim, F.explode(F.array_distinct(F.array_compact(F.col(list_col))))
                 )
                 keys.append(dim)
-        sel = sel.select("view_id", *keys)
-        parts.append(
-            lines.join(sel, keys).select(
-                "view_id", "file_id", "line_no", "value_variance", "is_anomaly"
-            )
+        parts.append(lines.join(sel.select("view_id", *keys), keys).select("view_id", *columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def view_lines(enriched: DataFrame, views: DataFrame) -> DataFrame:
+    """One row per view and line it shows, repeated rows kept."""
+    return lines_in_views(enriched, views, ["file_id", "line_no", "value_variance", "is_anomaly"])
+
+
+def view_loss_breakdown(
+    enriched: DataFrame, views: DataFrame, amber: float = DEFAULT_AMBER, red: float = DEFAULT_RED
+) -> DataFrame:
+    """Per view, net variance, loss and graded loss share of each category and each shop in it."""
+    cell_table, chosen = cells(enriched), view_selections(views)
+
+    def money(name: str) -> Column:
+        return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+
+    parts = [
+        selection_totals(cell_table, chosen, keep=[dim], states=VIEW_STATES).select(
+            F.col("sel_id").alias("view_id"),
+            F.lit(dim).alias("dimension"),
+            F.col(dim).alias("value"),
+            money("net").alias("value_variance"),
+            F.col("short_n").cast("long").alias("short_lines"),
+            money("shrink").alias("shrinkage_value"),
+            money("stock").alias("stock_value"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for dim in ("category", "location")
+    ]
+    return grade(parts[0].unionByName(parts[1]), amber, red).drop("action")
+
+
+def view_recurring_offenders(enriched: DataFrame, views: DataFrame, min_periods: int = 2) -> DataFrame:
+    """Per view, the products short on at least ``min_periods`` of the count dates it shows."""
+    short = short_cells_from_products(product_cells(enriched))
+    found = selection_product_shortages(short, view_selections(views), VIEW_STATES)
+    return found.where(F.size("days") >= F.lit(min_periods)).select(
+        F.col("sel_id").alias("view_id"),
+        "product_name",
+        F.size("days").cast("long").alias("periods_short"),
+        F.coalesce(F.col("shrink").cast("double"), F.lit(0.0)).alias("total_shrinkage_value"),
+        F.coalesce(F.col("short_units").cast("double"), F.lit(0.0)).alias("total_units_lost"),
+        F.array_join("shops", ", ").alias("locations"),
+    )
+
+
+def view_top_discrepancies(enriched: DataFrame, views: DataFrame, n: int = 10) -> DataFrame:
+    """Per view, its ``n`` lines with the largest absolute value variance, sign kept, ranked."""
+    top = selection_top_lines(
+        enriched, view_selections(views), n, line_order(), ENRICHED_COLUMNS, VIEW_STATES
+    )
+    return top.select(F.col("sel_id").alias("view_id"), F.col("_rank").alias("rank"), *ENRICHED_COLUMNS)
+
+
+def view_stockout_risk(
+    enriched: DataFrame, views: DataFrame, critical_pct: float = DEFAULT_CRITICAL_PCT
+) -> DataFrame:
+    """Per view, the lines of its latest count date at or below ``critical_pct`` of typical.
+
+    An item's typical level is the median over the view's own lines of it.
+    The latest date comes from the cells; each view narrowed to that date
+    then gives the lines to judge.
+    """
+    days = selection_totals(
+        cells(enriched), view_selections(views), keep=["day"], states=VIEW_STATES, measures=["records"]
+    )
+    latest = days.groupBy(F.col("sel_id").alias("view_id")).agg(F.array(F.max("day")).alias("count_dates"))
+    narrowed = views.drop("count_dates").join(latest, "view_id")
+    keys = ["view_id", *ITEM_KEYS]
+    typical = exact_group_quantile(
+        lines_in_views(enriched, views, [*ITEM_KEYS, "expected_qty"]), keys, "expected_qty", 0.5, "typical_qty"
+    )
+    on_latest = lines_in_views(
+        enriched, narrowed, [*ITEM_KEYS, "category", "counted_qty", "unit_cost", "count_date"]
+    )
+    return (
+        on_latest.join(typical, keys, "left")
+        .withColumn("pct_of_typical", pct("counted_qty", "typical_qty"))
+        .where(F.col("pct_of_typical") <= F.lit(critical_pct))
+        .select("view_id", *STOCKOUT_COLUMNS[:-1], F.col("count_date").alias("latest_date"))
+    )
 
 
 def filter_view(

@@ -458,3 +458,41 @@ FROM flagged GROUP BY location
 LINE_FLAGS_SQL = ENRICHED_CTE + r"""
 SELECT file_id, line_no, value_variance, is_anomaly FROM enriched
 """
+
+MISSED_COUNTS_SQL = ENRICHED_CTE.rstrip() + r""", periods AS (
+  SELECT count_date, row_number() OVER (ORDER BY count_date) AS at
+  FROM (SELECT DISTINCT count_date FROM enriched WHERE count_date IS NOT NULL)
+), counted AS (SELECT DISTINCT location, count_date FROM enriched WHERE location IS NOT NULL AND count_date IS NOT NULL),
+missed AS (
+  SELECT s.location, p.count_date, p.at,
+    (SELECT max(c.count_date) FROM counted c WHERE c.location = s.location AND c.count_date < p.count_date) AS last_counted
+  FROM (SELECT location, min(count_date) AS first_date FROM counted GROUP BY location) s
+  JOIN periods p ON p.count_date > s.first_date
+  WHERE NOT EXISTS (SELECT 1 FROM counted c WHERE c.location = s.location AND c.count_date = p.count_date)
+)
+SELECT location, min(count_date) AS first_missed, max(count_date) AS last_missed, count(*)::BIGINT AS periods_missed, last_counted
+FROM missed GROUP BY location, last_counted
+"""
+
+LOSS_CONCENTRATION_SQL = ENRICHED_CTE.rstrip() + r""", products AS (
+  SELECT product_name, sum(value_variance) AS shrinkage_value FROM enriched
+  WHERE qty_variance < 0 AND product_name IS NOT NULL GROUP BY product_name HAVING round(sum(value_variance), 4) < 0
+)
+SELECT product_name, shrinkage_value, shrinkage_value / sum(shrinkage_value) OVER () * 100 AS loss_share,
+  sum(shrinkage_value) OVER (ORDER BY round(shrinkage_value, 4)) / sum(shrinkage_value) OVER () * 100 AS cumulative_share
+FROM products
+"""
+
+SPELLING_VARIANTS_SQL = ENRICHED_CTE.rstrip() + r""", named AS (
+  SELECT 'product_name' AS field, product_name AS spelling, * FROM enriched
+  UNION ALL SELECT 'category', category, * FROM enriched
+  UNION ALL SELECT 'location', location, * FROM enriched
+), spellings AS (
+  SELECT field, spelling, lower(trim(spelling, E' \t\r\n')) AS name, count(*)::BIGINT AS lines,
+    COALESCE(sum(value_variance) FILTER (WHERE qty_variance < 0), 0) AS shrinkage_value
+  FROM named WHERE spelling IS NOT NULL GROUP BY field, spelling
+)
+SELECT field, spelling, first_value(spelling) OVER (PARTITION BY field, name ORDER BY lines DESC, spelling) AS preferred,
+  lines, shrinkage_value
+FROM spellings QUALIFY count(*) OVER (PARTITION BY field, name) > 1
+"""

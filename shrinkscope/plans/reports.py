@@ -26,6 +26,11 @@ def enriched_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.enrich_lines(lines)
 
 
+def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count lines with values read and variances added, for reports that ignore outlier flags."""
+    return enrich.add_variances(enrich.read_values(read_table(spark, base_dir, "count_lines")))
+
+
 def enriched_lines_shared(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched lines for jobs that read them in several passes.
 
@@ -226,3 +231,18 @@ def late_upload_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = check_required_columns(read_table(spark, base_dir, "count_lines"))
     enriched = enrich.enrich(lines)
     return uploads_ops.late_upload_impact(enriched)
+
+
+def missed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of count dates on which a shop did not count; loss trends read them as zero loss."""
+    return trends.missed_counts(read_lines(spark, base_dir))
+
+
+def loss_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of the total loss the costliest products make up."""
+    return dimensions.loss_concentration(read_lines(spark, base_dir))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product, category and shop names whose totals are split over several spellings."""
+    return dimensions.spelling_variants(read_lines(spark, base_dir))

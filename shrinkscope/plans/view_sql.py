@@ -101,3 +101,47 @@ classed AS (
 SELECT v.view_id, t.trend, (SELECT count(*) FROM classed c WHERE c.view_id = v.view_id AND c.trend = t.trend)::BIGINT AS products
 FROM view_requests v CROSS JOIN (VALUES ('worsening'), ('stable'), ('improving')) t(trend)
 """
+
+VIEW_LOSS_BREAKDOWN_SQL = VIEW_LINES_CTE + r"""
+, d AS (
+  SELECT view_id, 'category' AS dimension, category AS value, * EXCLUDE (view_id) FROM vl
+  UNION ALL SELECT view_id, 'location', location, * EXCLUDE (view_id) FROM vl
+), b AS (
+  SELECT view_id, dimension, value, COALESCE(sum(value_variance), 0) AS value_variance,
+    (count(*) FILTER (WHERE qty_variance < 0))::BIGINT AS short_lines,
+    COALESCE(sum(value_variance) FILTER (WHERE qty_variance < 0), 0) AS shrinkage_value,
+    COALESCE(sum(expected_qty * unit_cost), 0) AS stock_value
+  FROM d GROUP BY view_id, dimension, value
+), p AS (SELECT *, COALESCE(abs(shrinkage_value) / NULLIF(stock_value, 0) * 100, 0) AS shrinkage_pct FROM b)
+SELECT *, CASE WHEN shrinkage_pct >= 5 THEN 'red' WHEN shrinkage_pct >= 3 THEN 'amber' ELSE 'green' END AS status FROM p
+"""
+
+VIEW_RECURRING_OFFENDERS_SQL = VIEW_LINES_CTE + r"""
+SELECT view_id, product_name, count(DISTINCT count_date)::BIGINT AS periods_short,
+  COALESCE(sum(value_variance), 0) AS total_shrinkage_value, COALESCE(sum(qty_variance), 0) AS total_units_lost,
+  array_to_string(list_sort(list_distinct(list(location))), ', ') AS locations
+FROM vl WHERE qty_variance < 0 AND product_name IS NOT NULL
+GROUP BY view_id, product_name HAVING count(DISTINCT count_date) >= 2
+"""
+
+VIEW_TOP_DISCREPANCIES_SQL = VIEW_LINES_CTE + r"""
+SELECT view_id, (row_number() OVER w)::INTEGER AS rank, file_id, line_no, sku, product_name, category, location,
+  count_date, expected_qty, counted_qty, unit_cost, qty_variance, pct_variance, value_variance, is_anomaly
+FROM vl
+WINDOW w AS (PARTITION BY view_id ORDER BY abs(value_variance) DESC NULLS LAST, sku NULLS LAST, product_name NULLS LAST,
+  category NULLS LAST, location NULLS LAST, count_date NULLS LAST, expected_qty NULLS LAST,
+  counted_qty NULLS LAST, unit_cost NULLS LAST, file_id NULLS LAST, line_no NULLS LAST)
+QUALIFY rank <= 10
+"""
+
+VIEW_STOCKOUT_RISK_SQL = VIEW_LINES_CTE + r"""
+, typical AS (
+  SELECT view_id, product_name, location, quantile_cont(expected_qty, 0.5) AS typical_qty
+  FROM vl WHERE product_name IS NOT NULL GROUP BY view_id, product_name, location
+), latest AS (SELECT view_id, max(count_date) AS latest_date FROM vl GROUP BY view_id)
+SELECT e.view_id, e.product_name, e.category, e.location, e.counted_qty, t.typical_qty,
+  COALESCE(e.counted_qty / NULLIF(t.typical_qty, 0) * 100, 0) AS pct_of_typical, e.unit_cost, l.latest_date
+FROM vl e JOIN latest l ON e.view_id = l.view_id AND e.count_date = l.latest_date
+LEFT JOIN typical t ON e.view_id = t.view_id AND e.product_name = t.product_name AND e.location = t.location
+WHERE COALESCE(e.counted_qty / NULLIF(t.typical_qty, 0) * 100, 0) <= 20
+"""

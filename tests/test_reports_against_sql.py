@@ -51,6 +51,9 @@ CASES = {
     "location_scorecard": report_sql.LOCATION_SCORECARD_SQL,
     "shrinkage_trajectory_by_category": report_sql.SHRINKAGE_TRAJECTORY_BY_CATEGORY_SQL,
     "late_upload_impact": report_sql.LATE_UPLOAD_IMPACT_SQL,
+    "missed_counts": report_sql.MISSED_COUNTS_SQL,
+    "loss_concentration": report_sql.LOSS_CONCENTRATION_SQL,
+    "spelling_variants": report_sql.SPELLING_VARIANTS_SQL,
 }
 
 ORDERED = {"top_discrepancies", "top_recurring", "outcome_breakdown", "trend_counts"}

@@ -14,6 +14,10 @@ CASES = {
     "view_benchmark_by_location": view_sql.VIEW_BENCHMARK_BY_LOCATION_SQL,
     "view_accuracy_trend": view_sql.VIEW_ACCURACY_TREND_SQL,
     "view_trend_counts": view_sql.VIEW_TREND_COUNTS_SQL,
+    "view_loss_breakdown": view_sql.VIEW_LOSS_BREAKDOWN_SQL,
+    "view_recurring_offenders": view_sql.VIEW_RECURRING_OFFENDERS_SQL,
+    "view_top_discrepancies": view_sql.VIEW_TOP_DISCREPANCIES_SQL,
+    "view_stockout_risk": view_sql.VIEW_STOCKOUT_RISK_SQL,
 }
 
 
