@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shrinkscope.functions.parsing import parse_count_date, parse_number
-from shrinkscope.functions.measures import sum0
-from shrinkscope.operators.kpis import count_where
+from shrinkscope.functions.measures import pct, sum0
+from shrinkscope.operators.enrich import DEFAULT_IQR_K, add_variances, read_values
+from shrinkscope.operators.kpis import count_where, shrinkage_measures, summary_measures
+from shrinkscope.operators.quantiles import exact_group_quantile
+from shrinkscope.operators.stock import DEFAULT_CRITICAL_PCT, ITEM_KEYS
 from shrinkscope.sources.csv_uploads import missing_names
 
 LINE_KEY = ("file_id", "line_no")
@@ -217,3 +220,40 @@ def late_upload_impact(enriched_with_landing: DataFrame, allowed_lateness_days:
     return out.withColumn(
         "late_share", F.col("late_lines") / F.col("lines") * F.lit(100.0)
     ).orderBy(F.col("late_loss_value"), "location")
+
+
+def upload_reports(lines: DataFrame, uploads: DataFrame, critical_pct: float = DEFAULT_CRITICAL_PCT) -> DataFrame:
+    """Headline figures of each upload over its own lines, as if it were the only one.
+
+    ``uploads`` has one row per upload (``reader``, ``file_id``,
+    ``source_label``, ``valid``, ``missing_names``), ``lines`` their count
+    lines with ``reader`` and ``file_id``.  Outlier fences, the latest date
+    and typical levels come from the upload's lines alone, by grouping on
+    the upload.  Valid uploads without lines read 0, invalid ones null.
+    """
+    upload = ["reader", "file_id"]
+    values = add_variances(read_values(lines))
+    quartiles = [exact_group_quantile(values, upload, "value_variance", p, n) for p, n in ((0.25, "q1"), (0.75, "q3"))]
+    reach = F.lit(DEFAULT_IQR_K) * (F.col("q3") - F.col("q1"))
+    v = F.col("value_variance")
+    outlier = (v < F.col("q1") - reach) | (v > F.col("q3") + reach)
+    latest = values.groupBy(*upload).agg(F.max("count_date").alias("latest_date"))
+    of_upload = quartiles[0].join(quartiles[1], upload).join(latest, upload)
+    typical = exact_group_quantile(values, [*upload, *ITEM_KEYS], "expected_qty", 0.5, "typical_qty")
+    judged = (
+        values.join(of_upload, upload)
+        .join(typical, [*upload, *ITEM_KEYS], "left")
+        .withColumn("is_anomaly", F.coalesce(outlier, F.lit(False)))
+    )
+    low = (F.col("count_date") == F.col("latest_date")) & (pct("counted_qty", "typical_qty") <= F.lit(critical_pct))
+    figures = judged.groupBy(*upload).agg(
+        *summary_measures(), *shrinkage_measures(), count_where(low).alias("low_stock")
+    )
+    names = (
+        "records", "accuracy", "net_value", "abs_value", "anomalies", "shrinkage_value", "overage_value",
+        "shortage_rate", "shrinkage_pct_of_stock", "low_stock",
+    )
+    return uploads.join(figures, upload, "left").select(
+        "file_id", "reader", "source_label", "valid", "missing_names",
+        *[F.when(F.col("valid"), F.coalesce(F.col(n), F.lit(0))).alias(n) for n in names],
+    )

@@ -27,13 +27,23 @@ def _is_workbook(name):
     return cond
 
 
+def _named_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(
+        "path",
+        "content",
+        F.xxhash64("path").alias("file_id"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("content").alias("body"),
+    )
+
+
 def read_count_sheets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Count lines of every valid sheet under ``paths``, text values, labelled by file name."""
-    files = spark.read.format("binaryFile").load(paths)
-    named = files.withColumn("file_name", F.element_at(F.split("path", "/"), -1))
+    named = _named_files(spark, paths)
     books = named.where(_is_workbook(F.col("file_name")))
     sheets = named.where(~_is_workbook(F.col("file_name"))).select(
-        F.xxhash64("path").alias("file_id"),
+        "file_id",
         "file_name",
         F.lit(None).cast("timestamp").alias("uploaded_at"),
         F.col("content").cast("string").alias("body"),
@@ -46,10 +56,9 @@ def read_count_sheets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def rejected_sheets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Sheets that cannot be used: the missing required names, by file name."""
-    files = spark.read.format("binaryFile").load(paths)
-    named = files.withColumn("file_name", F.element_at(F.split("path", "/"), -1))
+    named = _named_files(spark, paths)
     sheets = named.where(~_is_workbook(F.col("file_name"))).select(
-        F.xxhash64("path").alias("file_id"),
+        "file_id",
         "file_name",
         F.lit(None).cast("timestamp").alias("uploaded_at"),
         F.col("content").cast("string").alias("body"),

@@ -3,12 +3,13 @@
 A workbook is a zip of XML parts.  The first sheet is read with the first
 row as header; values are bound to the required columns by header name, as
 for CSV uploads, and kept as text.  Cells may be shared strings, inline
-strings, numbers, booleans or dates (a number in a date style, written
-``yyyy-MM-dd``); missing cells are null.
+strings, numbers, booleans or dates (a number in a date style or an ISO
+date, written ``yyyy-MM-dd``); missing cells are null.  A workbook that
+cannot be read is reported, and the others are read all the same.
 
 One workbook cannot be split, so each is parsed by one task, but
-workbooks are parsed in parallel: the input is a ``binaryFile`` DataFrame
-(one row per file) and parsing runs in ``mapInPandas`` over Arrow batches.
+workbooks are parsed in parallel: the input has one row per workbook and
+parsing runs in ``mapInPandas`` over Arrow batches.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -35,10 +37,17 @@ _NS = {
 
 # Built-in number formats that display dates.
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
-_EPOCH = dt.datetime(1899, 12, 30)
+_EPOCH, _EPOCH_1904 = dt.datetime(1899, 12, 30), dt.datetime(1904, 1, 1)
+
+# What a workbook that is cut off, damaged or no workbook at all can raise.
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, EOFError, KeyError, IndexError, ValueError, AttributeError,
+    OverflowError, NotImplementedError, RuntimeError, ElementTree.ParseError,
+)
+UNREADABLE = "unreadable workbook"
 
 OUTPUT_SCHEMA = (
-    "file_name string, line_no int, "
+    "file_id long, file_name string, line_no int, "
     + ", ".join(f"{c} string" for c in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS))
     + ", missing string"
 )
@@ -56,7 +65,12 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return [_text(si) for si in root.findall("m:si", _NS)]
+
+
+def _text(node) -> str:
+    """Plain or formatted text: its own part and its runs, without phonetic hints."""
+    return "".join(t.text or "" for t in [*node.findall("m:t", _NS), *node.findall("m:r/m:t", _NS)])
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -77,8 +91,14 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return dated
 
 
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+def _epoch(book) -> dt.datetime:
+    """Day 0 of the workbook's date numbers."""
+    properties = book.find("m:workbookPr", _NS)
+    from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+    return _EPOCH_1904 if from_1904 else _EPOCH
+
+
+def _first_sheet_path(z: zipfile.ZipFile, book) -> str:
     first = book.find("m:sheets/m:sheet", _NS)
     rel_id = first.get(f"{{{_NS['r']}}}id")
     rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
@@ -89,12 +109,11 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def _cell_text(cell, strings: list[str], dated: set[int]) -> str | None:
+def _cell_text(cell, strings: list[str], dated: set[int], epoch: dt.datetime) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find("m:is", _NS)
-        text = "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t")) if node is not None else ""
-        return text or None
+        return (_text(node) or None) if node is not None else None
     value = cell.find("m:v", _NS)
     if value is None or value.text is None:
         return None
@@ -105,8 +124,10 @@ def _cell_text(cell, strings: list[str], dated: set[int]) -> str | None:
         return "TRUE" if raw == "1" else "FALSE"
     if kind in ("str", "e"):
         return raw or None
+    if kind == "d":
+        return raw[:10]
     if int(cell.get("s", "0")) in dated:
-        return (_EPOCH + dt.timedelta(days=float(raw))).date().isoformat()
+        return (epoch + dt.timedelta(days=float(raw))).date().isoformat()
     number = float(raw)
     return str(int(number)) if number.is_integer() else raw
 
@@ -116,13 +137,15 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         dated = _date_styles(z)
-        sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
+        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        epoch = _epoch(book)
+        sheet = ElementTree.fromstring(z.read(_first_sheet_path(z, book)))
     rows = []
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
         cells = {}
         for pos, cell in enumerate(row.findall("m:c", _NS)):
             ref = cell.get("r")
-            cells[_column_index(ref) if ref else pos] = _cell_text(cell, strings, dated)
+            cells[_column_index(ref) if ref else pos] = _cell_text(cell, strings, dated, epoch)
         width = max(cells) + 1 if cells else 0
         rows.append([cells.get(i) for i in range(width)])
     return rows
@@ -133,46 +156,47 @@ _OUTPUT_COLUMNS = [f.split(" ")[0] for f in OUTPUT_SCHEMA.split(", ")]
 
 def _frame(records: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(records, columns=_OUTPUT_COLUMNS)
-    text = {c: object for c in _OUTPUT_COLUMNS if c != "line_no"}
+    text = {c: object for c in _OUTPUT_COLUMNS if c not in ("file_id", "line_no")}
     frame = frame.astype(text)
+    frame["file_id"] = pd.array(frame["file_id"], dtype="Int64")
     frame["line_no"] = pd.array(frame["line_no"], dtype="Int32")
     return frame.where(frame.notna(), None)
 
 
+def _parse_one(content: bytes | None) -> list[dict]:
+    """The data lines of one workbook, or one record saying what is missing."""
+    try:
+        rows = first_sheet_rows(bytes(content or b""))
+    except _DAMAGE:
+        return [{"missing": UNREADABLE}]
+    header = rows[0] if rows else []
+    missing = [n for n in REQUIRED_COLUMNS if n not in header]
+    if missing:
+        return [{"missing": ", ".join(missing)}]
+    index = {n: header.index(n) for n in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS) if n in header}
+    filled = (row for row in rows[1:] if any(v is not None for v in row))
+    return [
+        {"line_no": line_no, **{n: row[i] for n, i in index.items() if i < len(row)}}
+        for line_no, row in enumerate(filled, 1)
+    ]
+
+
 def _parse_batches(batches):
-    names = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            out = []
-            file_name = posixpath.basename(path)
-            try:
-                rows = first_sheet_rows(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
-                yield _frame([{"file_name": file_name, "missing": "unreadable workbook"}])
-                continue
-            header = rows[0] if rows else []
-            missing = [n for n in REQUIRED_COLUMNS if n not in header]
-            if missing:
-                yield _frame([{"file_name": file_name, "missing": ", ".join(missing)}])
-                continue
-            index = {n: header.index(n) for n in names if n in header}
-            for line_no, row in enumerate((r for r in rows[1:] if any(v is not None for v in r)), 1):
-                record = {"file_name": file_name, "line_no": line_no, "missing": None}
-                for n in names:
-                    i = index.get(n)
-                    record[n] = row[i] if i is not None and i < len(row) else None
-                out.append(record)
-            yield _frame(out)
+        for file_id, file_name, content in batch.itertuples(index=False):
+            upload = {"file_id": None if pd.isna(file_id) else int(file_id), "file_name": file_name}
+            yield _frame([{**upload, **record} for record in _parse_one(content)])
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:
-    """Parse a ``binaryFile`` DataFrame of ``.xlsx`` uploads.
+    """Parse workbook uploads given as ``file_id``, ``file_name`` and ``body``, whatever their names end in.
 
-    One row per data line of each valid workbook; a workbook lacking a
-    required column gives one row with ``missing`` naming what is absent
-    and no line number.
+    One row per data line of each valid workbook; one that lacks a required
+    column or cannot be read gives one row with ``missing`` saying so and no
+    line number.
     """
-    return files.select("path", "content").mapInPandas(_parse_batches, OUTPUT_SCHEMA)
+    columns = files.select(F.col("file_id").cast("long"), "file_name", "body")
+    return columns.mapInPandas(_parse_batches, OUTPUT_SCHEMA)
 
 
 def workbook_lines(files: DataFrame) -> DataFrame:

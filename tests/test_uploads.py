@@ -8,10 +8,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from shrinkscope.operators import enrich, kpis, stock
 from shrinkscope.plans import upload_sql, uploads
 from shrinkscope.sources import csv_uploads
 from shrinkscope.sources.tables import REQUIRED_COLUMNS
+from shrinkscope.sources.workbook import workbook_lines
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -114,3 +117,21 @@ def test_a_quote_inside_a_field_is_plain_text(spark):
     rows = sorted(csv_uploads.ingest_uploads(blobs).collect(), key=lambda r: r.line_no)
     assert [r.product_name for r in rows] == ['9" tray', "plain", '8" tray', 'a "b", c\nd']
     assert {r.count_date for r in rows} == {"2026-01-01"}
+
+
+def test_upload_reports_judge_each_upload_alone(spark, small_dir):
+    reports = {(r.reader, r.file_id): r for r in uploads.upload_reports(spark, small_dir).collect()}
+    sheets, books = (spark.read.parquet(f"{small_dir}/{n}_blobs.parquet") for n in ("upload", "workbook"))
+    assert len(reports) == sheets.count() + books.count()
+    read = {"csv": csv_uploads.ingest_uploads(sheets), "workbook": workbook_lines(books)}
+    for reader, lines in read.items():
+        for (file_id,) in lines.select("file_id").distinct().orderBy("file_id").limit(2).collect():
+            alone = enrich.enrich_lines(lines.where(F.col("file_id") == file_id))
+            want = {
+                **kpis.summary_metrics(alone).first().asDict(),
+                **kpis.shrinkage_metrics(alone).first().asDict(),
+                "low_stock": stock.stockout_risk(alone).count(),
+            }
+            got = reports[reader, file_id].asDict()
+            assert got["valid"] and got["missing_names"] == ""
+            assert {k: got[k] for k in want if k in got} == pytest.approx({k: v for k, v in want.items() if k in got})

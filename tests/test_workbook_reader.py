@@ -5,7 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 
-from shrinkscope.sources.workbook import first_sheet_rows, workbook_lines
+from shrinkscope.plans.uploads import workbook_scan
+from shrinkscope.sources.workbook import UNREADABLE, first_sheet_rows, parse_workbooks, workbook_lines
+
+WORKBOOKS = "file_id long, file_name string, body binary"
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -52,8 +55,37 @@ def test_first_sheet_cells():
 
 
 def test_workbook_lines_bind_by_header(spark):
-    files = spark.createDataFrame([("file:/x/count.xlsx", bytearray(tiny_workbook()))],
-                                  "path string, content binary")
+    files = spark.createDataFrame([(7, "count.XLSX", bytearray(tiny_workbook()))], WORKBOOKS)
     row = workbook_lines(files).collect()[0]
-    assert (row.file_name, row.line_no, row.location, row.category, row.count_date, row.notes) == (
-        "count.xlsx", 1, "Old Town", None, "2026-01-01", None)
+    assert (row.file_id, row.file_name, row.line_no, row.location, row.category, row.count_date, row.notes) == (
+        7, "count.XLSX", 1, "Old Town", None, "2026-01-01", None)
+
+
+def test_damaged_workbooks_are_reported_and_the_others_read(spark):
+    whole = tiny_workbook()
+    bodies = [whole, whole[: len(whole) // 2], b"no workbook", b"", None]
+    files = spark.createDataFrame([(i, "a.xls", b and bytearray(b)) for i, b in enumerate(bodies)], WORKBOOKS)
+    got = {r.file_id: r.missing for r in parse_workbooks(files).collect()}
+    assert got == {0: None, **dict.fromkeys((1, 2, 3, 4), UNREADABLE)}
+
+
+def test_iso_dates_dates_from_1904_and_formatted_runs():
+    parts = {
+        "xl/worksheets/sheet1.xml": lambda x: x.replace('<c r="E2"><v>12</v>', '<c r="E2" t="d"><v>2026-02-03T00:00:00</v>'),
+        "xl/workbook.xml": lambda x: x.replace("<sheets>", '<workbookPr date1904="1"/><sheets>'),
+        "xl/sharedStrings.xml": lambda x: x.replace("<t>Old Town</t>", "<r><t>Old </t></r><r><t>Town</t></r>"),
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(tiny_workbook())) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, parts.get(name, str)(old.read(name).decode()))
+    row = first_sheet_rows(buf.getvalue())[1]
+    assert (row[0], row[4], row[7]) == ("Old Town", "2026-02-03", "2030-01-02")
+
+
+def test_uploaded_workbooks_are_read_or_reported(spark, medium_dir):
+    uploads = spark.read.parquet(f"{medium_dir}/workbook_blobs.parquet")
+    lines = workbook_scan(spark, medium_dir)
+    rejected = parse_workbooks(uploads).where("missing is not null").select("file_id")
+    seen = lines.select("file_id").distinct().unionByName(rejected)
+    assert 0 < lines.count() and seen.count() == uploads.count()
