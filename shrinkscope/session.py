@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -51,12 +49,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     Jobs cut long lineage with ``DataFrame.checkpoint()`` into this folder.
-    Only when the session names none (a local run or a test) is a fresh
-    folder made, and the session is pointed at it.
+    When the session names none, a folder in the warehouse is used, which
+    the driver and all executors can see; a machine's own temporary folder
+    is not.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="shrinkscope-ckpt-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured

@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+READ_PARTITIONS_CONF = "shrinkscope.read.partitions"
+
 # The eight column names every count sheet must carry, in their canonical order.
 REQUIRED_COLUMNS = (
     "sku",
@@ -57,15 +59,12 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one landed table from ``<base_dir>/<name>.parquet``.
 
-    A Parquet row group is read by a single task.  When the whole table
-    yields fewer scan partitions than the cluster has cores (a small table
-    written as one row group), ``spread`` deals the rows round-robin over
-    the default parallelism so that text parsing runs on every core.  On
-    large inputs the scan already has more partitions and nothing changes.
+    A Parquet row group is read by a single task.  For tables written as a
+    few large row groups a caller can set ``shrinkscope.read.partitions`` on
+    the session: the rows are then dealt over that many partitions before
+    they are parsed (except with ``spread=False``, for small tables).  Unset,
+    the table is read as it lies.
     """
     df = spark.read.parquet(table_path(base_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    partitions = spark.conf.get(READ_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if spread and partitions else df

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shrinkscope.functions.display import money, percent, report_labels
 from shrinkscope.operators import enrich, views
 from shrinkscope.sources.count_sheets import read_count_sheets, rejected_sheets
-from tests.test_small_tables import SINGLE, lines
+from tests.test_small_tables import D1, SINGLE, lines
 from tests.test_workbook_reader import tiny_workbook
 
 
@@ -43,9 +43,9 @@ def test_display_formats_and_labels(spark):
 
 
 def test_filter_view_defaults_and_empty_selection(spark):
-    rows = SINGLE + [("E", "p5", None, "W1", 1, 1, 1, "2026-06-01")]
+    rows = SINGLE + [("S6", "ham", None, "Quay", 1, 1, 1, D1)]
     e = enrich.enrich_lines(lines(spark, rows))
-    assert views.filter_view(e).count() == 4
+    assert views.filter_view(e).count() == 5
     assert views.filter_view(e, categories=[]).count() == 0
-    assert [r.sku for r in views.filter_view(e, categories=["Y"], only_flagged=True).collect()] == ["D"]
-    assert views.filter_view(e, count_dates=["2026-06-01"]).where(F.col("location") == "W2").count() == 2
+    assert [r.sku for r in views.filter_view(e, categories=["Poultry"], only_flagged=True).collect()] == ["S4"]
+    assert views.filter_view(e, count_dates=[D1]).where(F.col("location") == "Mill").count() == 3

@@ -32,17 +32,19 @@ def enriched(spark, rows, k=1.5):
     return enrich.enrich_lines(lines(spark, rows), k)
 
 
-D1 = "2026-06-01"
+D1 = "2026-02-14"
 SINGLE = [
-    ("A", "p1", "X", "W1", 100, 90, 10, D1),
-    ("B", "p2", "X", "W1", 50, 50, 2, D1),
-    ("C", "p3", "Y", "W2", 0, 5, 4, D1),
-    ("D", "p4", "Y", "W2", 200, 500, 1, D1),
+    ("S1", "chuck", "Beef", "Quay", 40, 36, 7.5, D1),
+    ("S2", "mince", "Beef", "Quay", 80, 80, 6, D1),
+    ("S3", "thighs", "Poultry", "Mill", 0, 3, 8, D1),
+    ("S4", "wings", "Poultry", "Mill", 60, 260, 2, D1),
+    ("S5", "brisket", "Beef", "Mill", 25, 25, 14, D1),
 ]
-DATES = ("2026-06-01", "2026-07-01", "2026-08-01")
+DATES = (D1, "2026-03-14", "2026-04-11")
 MULTI = [r for d in DATES for r in (
-    ("A", "leaky", "X", "W1", 100, 90, 10, d),
-    ("B", "fine", "Y", "W2", 50, 50, 5, d),
+    ("R1", "ribeye", "Beef", "Quay", 30, 27, 20, d),
+    ("R2", "sausages", "Pork", "Mill", 90, 90, 3, d),
+    ("R3", "bacon", "Pork", "Mill", 50, 52, 5, d),
 )]
 
 
@@ -54,39 +56,39 @@ def one(df):
 
 def test_variances_and_flags_of_a_single_period(spark):
     rows = {r.sku: r for r in enriched(spark, SINGLE).collect()}
-    assert (rows["A"].qty_variance, rows["A"].value_variance, rows["A"].pct_variance) == (-10, -100, -10)
-    assert (rows["C"].pct_variance, rows["C"].value_variance) == (0, 20)
-    assert rows["D"].is_anomaly and not any(rows[s].is_anomaly for s in "ABC")
+    assert (rows["S1"].qty_variance, rows["S1"].value_variance, rows["S1"].pct_variance) == (-4, -30, -10)
+    assert (rows["S3"].pct_variance, rows["S3"].value_variance) == (0, 24)
+    assert [sku for sku, r in rows.items() if r.is_anomaly] == ["S4"]
     fences = one(enrich.iqr_fences(enriched(spark, SINGLE)))
-    assert (fences.q1, fences.q3, fences.lower_fence, fences.upper_fence) == (-25, 90, -197.5, 262.5)
+    assert (fences.q1, fences.q3, fences.lower_fence, fences.upper_fence) == (0, 24, -36, 60)
 
 
 def test_kpis_of_a_single_period(spark):
     e = enriched(spark, SINGLE)
     s = one(kpis.summary_metrics(e))
-    assert (s.records, s.accuracy, s.net_value, s.abs_value, s.anomalies) == (4, 25, 220, 420, 1)
+    assert (s.records, s.accuracy, s.net_value, s.abs_value, s.anomalies) == (5, 40, 394, 454, 1)
     m = one(kpis.shrinkage_metrics(e))
-    assert (m.shrinkage_value, m.overage_value, m.shrinkage_units, m.overage_units) == (-100, 320, -10, 305)
-    assert m.shortage_rate == 25 and m.shrinkage_pct_of_stock == pytest.approx(100 / 1300 * 100)
+    assert (m.shrinkage_value, m.overage_value, m.shrinkage_units, m.overage_units) == (-30, 424, -4, 203)
+    assert m.shortage_rate == 20 and m.shrinkage_pct_of_stock == pytest.approx(2.4)
     q = one(kpis.quantity_reconciliation(e))
-    assert (q.total_expected, q.total_counted, q.counted_share, q.reaches_expected) == (350, 645, 100, True)
+    assert (q.total_expected, q.total_counted, q.counted_share, q.reaches_expected) == (205, 404, 100, True)
     assert [tuple(r) for r in kpis.outcome_breakdown(e).collect()] == [
-        ("Exact", 1), ("Overcount", 2), ("Shortage", 1)]
-    assert tuple(one(kpis.anomaly_impact(e))) == (1, 300)
+        ("Exact", 2), ("Overcount", 2), ("Shortage", 1)]
+    assert tuple(one(kpis.anomaly_impact(e))) == (1, 400)
     assert tuple(one(kpis.has_multiple_periods(e))) == (1, False)
 
 
 def test_dimension_reports_of_a_single_period(spark):
     e = enriched(spark, SINGLE)
-    assert [tuple(r) for r in dimensions.variance_by(e, "category").collect()] == [("X", -100), ("Y", 320)]
-    assert [tuple(r) for r in dimensions.shrinkage_by(e, "category").collect()] == [("X", -100)]
-    bench = [tuple(r) for r in dimensions.benchmark_by(e, "category").collect()]
-    assert bench[0][:2] == ("X", -100) and bench[0][2] == 1100 and bench[0][4:] == ("red", "Investigate")
-    assert bench[1] == ("Y", 0, 200, 0, "green", "On target")
+    assert [tuple(r) for r in dimensions.variance_by(e, "category").collect()] == [("Beef", -30), ("Poultry", 424)]
+    assert [tuple(r) for r in dimensions.shrinkage_by(e, "category").collect()] == [("Beef", -30)]
+    quay, mill = (tuple(r) for r in dimensions.benchmark_by(e, "location").collect())
+    assert quay[:3] == ("Quay", -30, 780) and quay[4:] == ("amber", "Watch")
+    assert mill == ("Mill", 0, 470, 0, "green", "On target")
     top = listings.top_discrepancies(e, n=2).collect()
-    assert [(r["rank"], r.sku) for r in top] == [(1, "D"), (2, "A")]
+    assert [(r["rank"], r.sku) for r in top] == [(1, "S4"), (2, "S1")]
     risk = stock.stockout_risk(e).collect()
-    assert [(r.product_name, r.pct_of_typical) for r in risk] == [("p3", 0)]
+    assert [(r.product_name, r.pct_of_typical) for r in risk] == [("thighs", 0)]
 
 
 def test_empty_input_gives_zeros_and_empty_tables(spark):
@@ -106,26 +108,41 @@ def test_multi_period_reports(spark):
     assert one(kpis.has_multiple_periods(e)).multiple_periods
     trend = trends.accuracy_trend(e).collect()
     assert [r.count_date.isoformat() for r in trend] == list(DATES)
-    assert all((r.accuracy, r.net_value_variance, r.abs_value_at_risk, r.records) == (50, -100, 100, 2)
-               for r in trend)
-    rec = [tuple(r) for r in trends.recurring_offenders(e).collect()]
-    assert rec == [("leaky", 3, -300, -30, "W1")]
+    assert all((r.net_value_variance, r.abs_value_at_risk, r.records) == (-50, 70, 3) for r in trend)
+    assert [r.accuracy for r in trend] == pytest.approx([100 / 3] * 3)
+    assert [tuple(r) for r in trends.recurring_offenders(e).collect()] == [("ribeye", 3, -180, -9, "Quay")]
     traj = [tuple(r) for r in trends.shrinkage_trajectory(e).collect()]
-    assert traj == [("leaky", "stable", -100, -100, 0, [-100, -100, -100])]
+    assert traj == [("ribeye", "stable", -60, -60, 0, [-60, -60, -60])]
 
 
 def test_worsening_trajectory_and_its_path(spark):
-    rows = [("A", "decliner", "X", "W1", 100, c, 10, d) for c, d in zip((95, 90, 60), DATES)]
+    rows = [("R9", "lamb rack", "Lamb", "Mill", 45, c, 16, d) for c, d in zip((43, 44, 30), DATES)]
     traj = trends.shrinkage_trajectory(enriched(spark, rows))
     r = one(traj)
-    assert (r.trend, r.change, r.series) == ("worsening", -350, [-50, -100, -400])
-    assert one(trends.top_worsening(traj)).loss_path == "$50 → $100 → $400"
+    assert (r.trend, r.change, r.series) == ("worsening", -208, [-32, -16, -240])
+    assert one(trends.top_worsening(traj)).loss_path == "$32 → $16 → $240"
 
 
 def test_low_stock_on_the_latest_date(spark):
-    rows = [("A", "p", "X", "W1", 100, 100, 5, DATES[0]), ("A", "p", "X", "W1", 100, 5, 5, DATES[1])]
+    rows = [("L1", "liver", "Offal", "Mill", 24, 24, 4, DATES[0]), ("L1", "liver", "Offal", "Mill", 36, 3, 4, DATES[1])]
     r = one(stock.stockout_risk(enriched(spark, rows)))
-    assert (r.typical_qty, r.pct_of_typical, r.latest_date) == (100, 5, dt.date(2026, 7, 1))
+    assert (r.typical_qty, r.pct_of_typical, r.latest_date) == (30, 10, dt.date(2026, 3, 14))
+
+
+def test_missed_counts_start_after_a_shops_first_count(spark):
+    days = [f"2026-01-0{i}" for i in range(1, 7)]
+    counted = {"Quay": days, "Mill": [days[1], days[4]], "Dock": [days[5]]}
+    rows = [("S", "p", "X", shop, 1, 1, 1, d) for shop, dates in counted.items() for d in dates + [None]]
+    got = trends.missed_counts(enriched(spark, rows)).orderBy("first_missed").collect()
+    assert [(r.location, r.first_missed.day, r.last_missed.day, r.periods_missed, r.last_counted.day) for r in got] == [
+        ("Mill", 3, 4, 2, 2), ("Mill", 6, 6, 1, 5)]
+
+
+def test_tied_losses_share_their_cumulative_share(spark):
+    rows = [("S", p, "X", "W", 100, 100 - lost, 1, D1) for p, lost in (("a", 50), ("b", 20), ("c", 20), ("d", 10), ("e", 0))]
+    got = dimensions.loss_concentration(enriched(spark, rows)).orderBy("product_name").collect()
+    assert [(r.product_name, round(r.loss_share, 6), round(r.cumulative_share, 6)) for r in got] == [
+        ("a", 50, 50), ("b", 20, 90), ("c", 20, 90), ("d", 10, 100)]
 
 
 def test_unreadable_numbers_become_null_and_stay_counted(spark):
@@ -250,5 +267,5 @@ def test_repartitioning_changes_nothing(spark):
 
 def test_flags_do_not_change_when_a_view_is_filtered(spark):
     e = enriched(spark, SINGLE)
-    flagged = e.where(F.col("category") == "Y").where("is_anomaly").collect()
-    assert [r.sku for r in flagged] == ["D"]
+    flagged = e.where(F.col("category") == "Poultry").where("is_anomaly").collect()
+    assert [r.sku for r in flagged] == ["S4"]
