@@ -1,4 +1,4 @@
-"""Plan shape: no Cartesian products, no Python in any job plan, pruned scans."""
+"""Plan shape: no Cartesian products, no Python but for reading workbooks, pruned scans."""
 
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapG
 # into a filter, leaving a nested-loop join whose broadcast side is one row.
 ONE_ROW_NESTED_LOOP = {"stats_payload", "payload_json"}
 
+# A workbook is a zip of XML parts, which only Python on the executors can read.
+IN_PYTHON = {"workbook_scan": ["MapInPandas"]}
+
 
 def _jobs():
     for module in (reports, uploads, views, briefings):
@@ -28,7 +31,7 @@ def _jobs():
 @pytest.mark.parametrize("name,job", sorted(_jobs()), ids=lambda x: x if isinstance(x, str) else "")
 def test_plan_has_no_cartesian_product_or_python(spark, small_dir, name, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert not [op for op in FORBIDDEN if op in plan]
+    assert [op for op in FORBIDDEN if op in plan] == IN_PYTHON.get(name, [])
     if name not in ONE_ROW_NESTED_LOOP:
         assert "BroadcastNestedLoopJoin" not in plan
 
