@@ -3,8 +3,12 @@
 The model is a trie of byte contexts with the counts of the bytes that followed.
 A byte is looked for in the longest context first; if it never followed there,
 the model escapes to the next shorter one, where bytes already ruled out are
-excluded.  Smoothed word frequencies serve as a base to compare with; words and
-their counts grow with the corpus and stay in distributed tables.
+excluded.  Smoothed word frequencies serve as a base to compare with.
+
+Contexts and words grow with the corpus, so neither is ever held in one place.
+Texts are cut into blocks, and a block's different contexts are dealt into parts
+by their last bytes: a part has all that its contexts are compared with, except
+for the few shorter ones, which every task gets.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from shrinkscope.llm.words import NOT_SPACE, Words, runs, split_words, sum_runs
 SPACE, END = 0x20, 0x0A
 #: Bytes of text that a task looks at together.
 BLOCK = 6 << 20
+#: Contexts are dealt into 2**PART_BITS parts by their last NEAR bytes.
+NEAR, PART_BITS = 3, 10
 
 
 def byte_codes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,17 +120,22 @@ class Trie:
         return score
 
 
+def levels(codes: np.ndarray, n: np.ndarray, longest: int, shortest: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tagged codes and their counts for contexts of each length, from codes of at least the longest."""
+    for k in range(longest, shortest - 1, -1):
+        codes, which = np.unique(tagged(codes, k), return_inverse=True)
+        n = np.bincount(which, n, len(codes)).astype(np.int64)
+        yield codes, n
+
+
 def count_codes(documents: DataFrame, order: int) -> DataFrame:
     """Counts of all bytes after all contexts of up to ``order`` bytes in the texts of ``documents``: code, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-        def levels():
-            cut, often = codes, n
-            for k in range(order, -1, -1):
-                cut, which = np.unique(tagged(cut, k), return_inverse=True)
-                often = np.bincount(which, often).astype(np.int64)
+        def counted():
+            for cut, often in levels(codes, n, order):
                 yield pa.RecordBatch.from_arrays([pa.array(cut.view(np.int64)), pa.array(often)], ["code", "n"])
 
         for batch in runs(batches, "text", BLOCK):
@@ -132,35 +143,68 @@ def count_codes(documents: DataFrame, order: int) -> DataFrame:
             codes, which = np.unique(np.concatenate([codes, found.field(0).to_numpy()]), return_inverse=True)
             n = np.bincount(which, np.concatenate([n, found.field(1).to_numpy()])).astype(np.int64)
             if len(codes) > 2_000_000:
-                yield from levels()
+                yield from counted()
                 codes, n = codes[:0], n[:0]
         if len(codes):
-            yield from levels()
+            yield from counted()
 
     return documents.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def learn(documents: DataFrame, order: int = 5, most_codes: int = 2_000_000) -> Trie:
-    """Build the trie from every whole text of ``documents``.
+def deal(codes: np.ndarray, near: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each code's number among the different ones, these ordered by part, and where each part begins."""
+    coded = pa.array(codes).dictionary_encode()
+    different = coded.dictionary.to_numpy()
+    last = (different >> np.uint64(8)) & np.uint64((1 << 8 * near) - 1)
+    part = (last * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PART_BITS)
+    by = np.lexsort((different, part))
+    number = np.empty(len(by), np.int64)
+    number[by] = np.arange(len(by))
+    return number[coded.indices.to_numpy()], different[by], np.searchsorted(part[by], np.arange((1 << PART_BITS) + 1))
+
+
+def pack(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of whole numbers; all first bytes, then all second ones, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack(packed: list[bytes], width: int) -> np.ndarray:
+    """The numbers of several packed arrays, one after the other."""
+    planes = np.concatenate([np.frombuffer(x, np.uint8).reshape(width, -1) for x in packed], axis=1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :width] = planes.T
+    return values.view("<u8").ravel()
+
 
-    Each task gets the trie, so its size is bounded: if there are more than
-    ``most_codes`` codes, those below the smallest sufficient power of two in
-    count are left out, and escapes to shorter contexts stand in for them.
+def rate_parts(parts: DataFrame, trained: DataFrame, order: int) -> DataFrame:
+    """Score the codes of each block and part (block, at, codes, counts): of_block, place (the part), scores in the codes' order.
+
+    A part's own codes are all those with its contexts; those of contexts under
+    ``NEAR`` bytes are counted beforehand and are as many as the alphabet allows.
     """
-    codes = keep(count_codes(documents, order), "byte-contexts")
-    sizes = {r.power: r.n for r in codes.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*").alias("n")).collect()}
-    least, room = 64, most_codes
-    while least > 0 and sizes.get(least - 1, 0) <= room:
-        least -= 1
-        room -= sizes.get(least, 0)
-    table = codes.where(F.col("n") >= float(1 << least)).toArrow()
-    return Trie(table["code"].to_numpy().view(np.uint64), table["n"].to_numpy(), order)
+    near = min(NEAR, order)
+    table = count_codes(trained, near - 1).toArrow()
+    short = table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
+
+    def rate(part: pa.Table) -> pa.Table:
+        packed = part["codes"].to_pylist()
+        codes, which = np.unique(unpack(packed, order + 1), return_inverse=True)
+        n = np.bincount(which, unpack(part["counts"].to_pylist(), 4))
+        known = [short, *levels(codes[n > 0], n[n > 0], order, near)]
+        scores = Trie(*map(np.concatenate, zip(*known, strict=True)), order).rate(codes)[which]
+        ends = np.cumsum([len(x) // (order + 1) for x in packed])
+        return pa.table({
+            "of_block": part["block"], "place": part["at"],
+            "scores": pa.array([x.tobytes() for x in np.split(scores, ends[:-1])], pa.binary()),
+        })
+
+    return parts.groupBy("at").applyInArrow(rate, "of_block long, place int, scores binary")
 
 
-NAMES = ["block", "at", "word", "n", "doc_id", "trained", "words", "score"]
+NAMES = ["block", "at", "word", "n", "codes", "counts", "doc_id", "trained", "text"]
 
 
-def score(documents: DataFrame, order: int = 5, most_codes: int = 2_000_000) -> DataFrame:
+def score(documents: DataFrame, order: int = 5) -> DataFrame:
     """Score every whole text; learn from the rows whose ``trained`` is true.
 
     A-Z are lower-cased.  A document's tokens are its words (ASCII white space
@@ -168,71 +212,84 @@ def score(documents: DataFrame, order: int = 5, most_codes: int = 2_000_000) ->
     each row doc_id, trained, n_tokens, n_known (tokens that occur in training),
     train_tokens (all of them), base_score (log10 probability under smoothed
     word frequencies) and score (log10 probability of words, single spaces and
-    end under the byte model).  Without training rows every byte is equally
-    likely.  Other columns are ignored.
+    end under the byte model, which knows every context of up to ``order`` bytes,
+    1 to 6, however rare).  Without training rows every byte is equally likely.
+    Other columns are ignored.
     """
     rows = documents.select(
         "doc_id", F.coalesce("trained", F.lit(False)).alias("trained"), F.col("text").cast("string").alias("text")
     )
     kind = rows.schema["doc_id"].dataType.simpleString()
-    trie = learn(rows.where("trained"), order, most_codes)
+    near = min(NEAR, order)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of texts: a row for each different word of a block, and one for each text with its words' numbers."""
+        """Blocks of texts: a row for each different word of a block, for each part of its codes, and for each text."""
         block = TaskContext.get().partitionId() << 32
+
+        def filled(at: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
+            columns |= {"block": pa.array(np.full(len(at), block)), "at": pa.array(at.astype(np.int32))}
+            return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(len(at), kinds[c])) for c in NAMES], NAMES)
+
         for batch in runs(batches, "text", BLOCK):
+            kinds = {
+                "word": pa.string(), "n": pa.int64(), "codes": pa.binary(), "counts": pa.binary(),
+                "doc_id": batch.column(0).type, "trained": pa.bool_(), "text": batch.column(2).type,
+            } | dict.fromkeys(("block", "at"), pa.int64())
             words = split_words(batch.column(2), NOT_SPACE)
-            coded = words.strings().dictionary_encode()
-            numbers, n, m = coded.indices.to_numpy(), len(coded.dictionary), batch.num_rows
-            trained = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), words.per_text())
-            counts = np.bincount(numbers[trained], minlength=n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), coded.dictionary, pa.array(counts),
-                 pa.nulls(n, batch.column(0).type), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.float64())],
-                NAMES,
-            )
+            coded, trained = words.strings().dictionary_encode(), batch.column(1).to_numpy(zero_copy_only=False)
+            n = len(coded.dictionary)
+            counts = np.bincount(coded.indices.to_numpy()[np.repeat(trained, words.per_text())], minlength=n)
+            yield filled(np.arange(n), word=coded.dictionary, n=pa.array(counts))
             codes, first = byte_codes(words, order)
-            codes = pa.array(codes).dictionary_encode()
-            scores = sum_runs(trie.rate(codes.dictionary.to_numpy())[codes.indices.to_numpy()], first)
-            ends = pa.py_buffer((words.first * 4).astype(np.int32))
-            numbers = pa.Array.from_buffers(pa.binary(), m, [None, ends, pa.py_buffer(numbers.astype("<i4"))])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(m, block)), pa.array(np.arange(m, dtype=np.int32)), pa.nulls(m, pa.string()),
-                 pa.nulls(m, pa.int64()), batch.column(0), batch.column(1), numbers, pa.array(scores)],
-                NAMES,
+            numbers, codes, begins = deal(codes, near)
+            counts = np.bincount(numbers[np.repeat(trained, np.diff(first))], minlength=len(codes))
+            full = np.flatnonzero(np.diff(begins))
+            spans = [slice(begins[p], begins[p + 1]) for p in full]
+            yield filled(
+                full, codes=pa.array([pack(codes[s], order + 1) for s in spans], pa.binary()),
+                counts=pa.array([pack(counts[s], 4) for s in spans], pa.binary()),
             )
+            yield filled(np.arange(batch.num_rows), doc_id=batch.column(0), trained=batch.column(1), text=batch.column(2))
             block += 1
 
     blocks = keep(
         rows.mapInArrow(
-            cut, f"block long, at int, word string, n long, doc_id {kind}, trained boolean, words binary, score double"
+            cut, f"block long, at int, word string, n long, codes binary, counts binary, doc_id {kind}, trained boolean, text string"
         ),
-        "word-blocks",
+        "text-blocks",
     )
-    words, texts = blocks.where("word is not null"), blocks.where("words is not null")
+    words, texts = blocks.where("word is not null"), blocks.where("trained is not null")
     vocabulary = keep(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "vocabulary")
     found = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
     ends = texts.where("trained").count()
     train_tokens = found.n + ends
     smooth = np.log10(train_tokens + found.kinds + (ends > 0) + 1.0)
 
-    def add_up(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        numbers = texts["words"].combine_chunks()
-        codes = np.frombuffer(b"".join(numbers.to_pylist()), "<i4")
-        first = np.concatenate([[0], np.cumsum(pc.binary_length(numbers).to_numpy() // 4)]).astype(np.int64)
-        n = np.zeros(int(codes.max(initial=-1)) + 1, np.int64)
-        n[counts["at"].to_numpy()] = counts["n"].to_numpy()
+    def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
+        texts = texts.sort_by("at").combine_chunks()  # words and codes get the same numbers as before
+        words = split_words(texts["text"], NOT_SPACE)
+        numbers = words.strings().dictionary_encode().indices.to_numpy()
+        n = np.zeros(int(numbers.max(initial=-1)) + 1, np.int64)
+        counts = found.filter(pc.is_valid(found["n"]))
+        n[counts["place"].to_numpy()] = counts["n"].to_numpy()
+        codes, first = byte_codes(words, order)
+        scores = found.filter(pc.is_valid(found["scores"])).sort_by("place")["scores"].to_pylist()
+        scores = np.frombuffer(b"".join(scores))[deal(codes, near)[0]]
         return pa.table({
-            "doc_id": texts["doc_id"], "trained": texts["trained"], "n_tokens": np.diff(first) + 1,
-            "n_known": sum_runs((n > 0)[codes], first) + (ends > 0), "train_tokens": np.full(texts.num_rows, train_tokens),
-            "base_score": sum_runs((np.log10(n + 1.0) - smooth)[codes], first) + np.log10(ends + 1.0) - smooth,
-            "score": texts["score"],
+            "doc_id": texts["doc_id"], "trained": texts["trained"], "n_tokens": words.per_text() + 1,
+            "n_known": sum_runs((n > 0)[numbers], words.first) + (ends > 0), "train_tokens": np.full(texts.num_rows, train_tokens),
+            "base_score": sum_runs((np.log10(n + 1.0) - smooth)[numbers], words.first) + np.log10(ends + 1.0) - smooth,
+            "score": sum_runs(scores, first),
         })
 
-    placed = words.select(F.col("block").alias("of_block"), "at", "word").join(vocabulary, "word").drop("word")
+    placed = words.select(F.col("block").alias("of_block"), "at", "word").join(vocabulary, "word")
+    rated = rate_parts(blocks.where("codes is not null").select("block", "at", "codes", "counts"), rows.where("trained"), order)
+    found = placed.select("of_block", F.col("at").alias("place"), "n", F.lit(None).cast("binary").alias("scores")).unionAll(
+        rated.select("of_block", "place", F.lit(None).cast("long").alias("n"), "scores")
+    )
     return (
-        texts.select("block", "doc_id", "trained", "words", "score").groupBy("block")
-        .cogroup(placed.groupBy("of_block"))
+        texts.select("block", "at", "doc_id", "trained", "text").groupBy("block")
+        .cogroup(found.groupBy("of_block"))
         .applyInArrow(
             add_up,
             f"doc_id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
