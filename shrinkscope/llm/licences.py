@@ -1,7 +1,7 @@
 """Licence scans: which licences do texts name or carry?
 
-The words of known licence notices are indexed with their positions.  A text's
-rarest licence words are looked up there; words that agree on where the notice
+The rarest words of each known licence notice are indexed with their positions.
+All words of a text are looked up there; words that agree on where the notice
 would begin add up to a score, and a notice counts only if one of its mandatory
 phrases stands in the text word for word.  Everything is a DataFrame expression.
 """
@@ -66,8 +66,8 @@ def scan(documents: DataFrame, notices=NOTICES, phrases=PHRASES, rarest: int = 1
     first_word and last_word (the first and last of these places, from 0; null
     without one), base_labels (their licences), labels (with those whose notice
     scores ``least_score`` or more and of which a mandatory phrase occurs) and
-    score (the best notice's share of its words' weight that the text has in
-    place; 1 for a text with a counted phrase).  A null text has no words.
+    score (the best notice's share of its ``rarest`` words' weight that the text
+    has in place; 1 for a text with a counted phrase).  A null text has no words.
     """
     wanted = sorted({w for _, text, keys in notices for x in (text, *keys) for w in x.split()} | {w for p, _ in phrases for w in p.split()})
     wanted = ", ".join(f"'{w}'" for w in wanted if w not in COMMON)
@@ -112,20 +112,15 @@ def _match_notices(texts: DataFrame, notices, rarest: int, least_score: float) -
     for number, (label, notice, _) in enumerate(notices):
         words = [(w, i) for i, w in enumerate(notice.split()) if w not in COMMON]
         weights |= {w: math.log((n + 2) / (often.get(w, 0) + 1)) for w, _ in words}
-        total = sum(sorted((weights[w] for w, _ in words), reverse=True)[:rarest])
+        words = sorted(words, key=lambda x: -weights[x[0]])[:rarest]
+        total = sum(weights[w] for w, _ in words)
         postings += [
             {"word": w, "notice": number, "label": label, "place": i, "share": weights[w] / total} for w, i in words
         ]
     index = spark.range(1).select(F.inline(F.from_json(
         F.lit(json.dumps(postings)), "array<struct<word: string, notice: int, label: string, place: int, share: double>>"
     )))
-    weight = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
-    by_rarity = F.transform(
-        F.array_distinct(F.transform("found", lambda f: f["word"])), lambda w: F.struct((-weight[w]).alias("weight"), w.alias("word"))
-    )
-    rare = F.slice(F.array_sort(F.filter(by_rarity, lambda w: w["weight"].isNotNull())), 1, rarest)
-    words = texts.where(F.size("keys") > 0).withColumn("rare", F.transform(rare, lambda w: w["word"]))
-    words = words.select("row", "keys", "rare", F.inline("found")).where(F.array_contains("rare", F.col("word")))
+    words = texts.where(F.size("keys") > 0).select("row", "keys", F.inline("found"))
     return (
         words.join(F.broadcast(index), "word")
         .groupBy("row", "keys", "notice", "label", (F.col("at") - F.col("place")).alias("begin"))
