@@ -2,8 +2,9 @@
 
 For every element of a page the characters per tag are computed and lowered
 where much of them is link text.  The element whose children have the largest
-sum of densities holds the article; the lowest density on the way from it up to
-the body is the threshold that its neighbours have to reach to belong to it.
+sum of densities holds the article or its largest part; the lowest density on
+the way from it up to the body is the threshold that everything else on the page
+has to reach to belong to the article.
 """
 
 from __future__ import annotations
@@ -46,7 +47,6 @@ AROUND = frozenset(
     "contentinfo search".split()
 )
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-BESIDE_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 
 
 class Element:
@@ -141,13 +141,32 @@ class Tree(HTMLParser):
         self.at.inner.append(data)
 
 
+def gather_bare_text(e: Element) -> None:
+    """Put text that stands beside blocks, with the tags within it, into elements without a tag."""
+    if not any(type(x) is Element and x.tag in BLOCKS for x in e.inner):
+        return
+    inner, bare = [], None
+    for x in e.inner:
+        if type(x) is Element and (x.tag in BLOCKS or x.around):
+            inner.append(x)
+            bare = None
+            continue
+        if bare is None:
+            inner.append(bare := Element("", e, False))
+        bare.inner.append(x)
+        if type(x) is Element:
+            x.parent = bare
+    e.inner = inner
+
+
 def in_order(top: Element) -> list[Element]:
-    """The elements below ``top`` that may hold article text, parents first."""
+    """All elements from ``top`` on, parents first."""
     found, waiting = [], [top]
     while waiting:
         e = waiting.pop()
         found.append(e)
-        waiting.extend(x for x in reversed(e.inner) if type(x) is Element and not x.around)
+        gather_bare_text(e)
+        waiting.extend(x for x in reversed(e.inner) if type(x) is Element)
     return found
 
 
@@ -158,9 +177,9 @@ def measure(elements: list[Element]) -> None:
         for x in e.inner:
             if type(x) is str:
                 e.chars += len(x) if not x.isspace() else 0
-            elif not x.around:
+            else:
                 e.chars += x.chars
-                e.tags += x.tags + 1
+                e.tags += x.tags + (x.tag != "")
                 e.link_chars += x.link_chars
                 e.link_tags += x.link_tags + (x.tag == "a")
         if e.tag == "a":
@@ -176,27 +195,30 @@ def measure(elements: list[Element]) -> None:
         e.total = sum(x.density for x in e.inner if type(x) is Element and not x.around)
 
 
-def choose(elements: list[Element]) -> list[Element]:
+def choose(body: Element) -> list[Element]:
     """The elements that make up the article, in page order."""
-    body = elements[0]
-    best = max(elements, key=lambda e: e.total)
-    if not best.total:
-        return [body]
-    threshold, e, article = best.density, best, None
+    best, waiting = body, [body]
+    while waiting:
+        e = waiting.pop()
+        best = e if e.total > best.total else best
+        waiting.extend(x for x in reversed(e.inner) if type(x) is Element and not x.around)
+    threshold, e, above, article = best.density, best, set(), None
     while e is not body:
         if e.tag == "article" or e.tag == "main" and article is None:
             article = e
         e = e.parent
+        above.add(e)
         threshold = min(threshold, e.density)
     if article is not None:
         return [article]
-    if best is body:
-        return [body]
-    return [
-        x for x in best.parent.inner
-        if x is best or type(x) is Element and not x.around and x.chars and x.density >= threshold
-        and (x.tag in BESIDE_TEXT or x.total and best.parent is not body)
-    ]
+    chosen, waiting = [], [body]
+    while waiting:
+        e = waiting.pop()
+        if e is best or e not in above and e.chars and e.density >= threshold:
+            chosen.append(e)
+        else:
+            waiting.extend(x for x in reversed(e.inner) if type(x) is Element and not x.around)
+    return chosen
 
 
 def text_of(elements: list[Element]) -> str:
@@ -226,9 +248,9 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     tree = Tree(html)
-    elements = in_order(tree.body or tree.root)
-    measure(elements)
-    return text_of(choose(elements))
+    body = tree.body or tree.root
+    measure(in_order(body))
+    return text_of(choose(body))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
