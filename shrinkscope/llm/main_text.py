@@ -4,7 +4,8 @@ For every element of a page the characters per tag are computed and lowered
 where much of them is link text.  The element whose children have the largest
 sum of densities holds the article or its largest part; the lowest density on
 the way from it up to the body is the threshold that everything else on the page
-has to reach to belong to the article.
+has to reach to belong to the article.  What an article tag encloses is judged
+like any other text.
 """
 
 from __future__ import annotations
@@ -202,15 +203,11 @@ def choose(body: Element) -> list[Element]:
         e = waiting.pop()
         best = e if e.total > best.total else best
         waiting.extend(x for x in reversed(e.inner) if type(x) is Element and not x.around)
-    threshold, e, above, article = best.density, best, set(), None
+    threshold, e, above = best.density, best, set()
     while e is not body:
-        if e.tag == "article" or e.tag == "main" and article is None:
-            article = e
         e = e.parent
         above.add(e)
         threshold = min(threshold, e.density)
-    if article is not None:
-        return [article]
     chosen, waiting = [], [body]
     while waiting:
         e = waiting.pop()
