@@ -3,21 +3,11 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder name below ``spark.checkpoint.dir``, or below the warehouse if that is unset.
-
-    Both are visible to the driver and to all executors; a machine's own
-    temporary folder is not.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    base = base or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+from shrinkscope.session import shared_folder
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
