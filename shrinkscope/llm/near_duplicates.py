@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shrinkscope.llm.storage import keep
 from shrinkscope.llm.words import ALPHANUMERIC, runs, split_words
 
-SKETCH, LEVELS = 32, 4
+SKETCH, LEVELS = 44, 4
 _ODD = np.random.default_rng(7).integers(1, 1 << 63, SKETCH + 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -86,7 +86,9 @@ def roots(near: np.ndarray) -> np.ndarray:
 
 def choose_paths(texts: DataFrame, similarity: float, recall: float, small: int) -> DataFrame:
     """Links (id, other) between texts (id, sketch) that are probably similar; connected texts, not all pairs."""
-    repeats = math.ceil(math.log(1 - recall) / math.log(1 - similarity**2))
+    # In large buckets a pair is found together only if it shares the tokens of all levels.
+    repeats = math.ceil(math.log(1 - recall) / math.log(1 - similarity**LEVELS))
+    least_alike = similarity - 5 * math.sqrt(similarity * (1 - similarity) / SKETCH)  # five standard deviations of a sketch
     if repeats * LEVELS > SKETCH:
         raise ValueError("this recall needs a longer sketch")
     run = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("run")
@@ -104,7 +106,7 @@ def choose_paths(texts: DataFrame, similarity: float, recall: float, small: int)
             for a, b in zip([0, *edges], [*edges, len(path)], strict=True):
                 if b - a > 1:
                     alike = (signs[a:b, None] == signs[None, a:b]).mean(axis=2)
-                    root = roots(alike >= similarity - 0.2)  # a sketch misjudges by a fifth in one case of hundreds
+                    root = roots(alike >= least_alike)
                     other = np.flatnonzero(root != np.arange(b - a))
                     found.append(np.stack([ids[a + other], ids[a + root[other]]], 1))
             pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
