@@ -15,6 +15,7 @@ from shrinkscope.llm import (
     mixing,
     near_duplicates,
     quality,
+    ranked_search,
     token_files,
     toxicity,
     warc,
@@ -106,3 +107,8 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's group of near duplicates."""
     return near_duplicates.join_similar(table(spark, base_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return ranked_search.rank(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
