@@ -16,6 +16,7 @@ from shrinkscope.llm import (
     near_duplicates,
     quality,
     ranked_search,
+    repeats,
     token_files,
     toxicity,
     warc,
@@ -112,3 +113,11 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty documents that fit each benchmark item best."""
     return ranked_search.rank(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document when passages of 100 bytes that stand earlier are removed."""
+    return repeats.remove_repeats(table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
