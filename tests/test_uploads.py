@@ -135,3 +135,10 @@ def test_upload_reports_judge_each_upload_alone(spark, small_dir):
             got = reports[reader, file_id].asDict()
             assert got["valid"] and got["missing_names"] == ""
             assert {k: got[k] for k in want if k in got} == pytest.approx({k: v for k, v in want.items() if k in got})
+
+
+def test_an_empty_first_field_leaves_the_others_in_place(spark):
+    body = ",".join(csv_uploads.REQUIRED_COLUMNS) + "\n,Beef,,Shop,1,2,3,\n,,,,,,,\n"
+    blobs = spark.createDataFrame([(1, "a.csv", None, body)], "file_id long, file_name string, uploaded_at timestamp, body string")
+    lines = csv_uploads.ingest_uploads(blobs).orderBy("line_no").collect()
+    assert [tuple(r)[2:] for r in lines] == [(None, "Beef", None, "Shop", "1", "2", "3", None, None), (None,) * 9]
