@@ -9,7 +9,9 @@ cannot be read is reported, and the others are read all the same.
 
 One workbook cannot be split, so each is parsed by one task, but
 workbooks are parsed in parallel: the input has one row per workbook and
-parsing runs in ``mapInPandas`` over Arrow batches.
+parsing runs in ``mapInPandas`` over Arrow batches.  A sheet is read and passed
+on piece by piece, so a very long one needs no more memory than a short one
+beyond the workbook itself and its shared texts.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -49,9 +53,12 @@ UNREADABLE = "unreadable workbook"
 OUTPUT_SCHEMA = (
     "file_id long, file_name string, line_no int, "
     + ", ".join(f"{c} string" for c in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS))
-    + ", missing string"
+    + ", missing string, found string"
 )
 
+# Lines that are passed on together.
+_LINES_PER_BATCH = 10_000
+
 
 def _column_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
@@ -64,8 +71,21 @@ def _column_index(ref: str) -> int:
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-    return [_text(si) for si in root.findall("m:si", _NS)]
+    return [_text(si) for si in _elements(z, "xl/sharedStrings.xml", "si")]
+
+
+def _elements(z: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """Elements of one kind in a part, each forgotten after its use."""
+    above, tag = [], f"{{{_NS['m']}}}{name}"
+    with z.open(part) as stream:
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                above.append(element)
+                continue
+            above.pop()
+            if element.tag == tag:
+                yield element
+                above[-1].clear()
 
 
 def _text(node) -> str:
@@ -132,23 +152,20 @@ def _cell_text(cell, strings: list[str], dated: set[int], epoch: dt.datetime) ->
     return str(int(number)) if number.is_integer() else raw
 
 
-def first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as lists of cell text (gaps filled with null)."""
+def first_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Rows of the first sheet as lists of cell text (gaps filled with null), one at a time."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         dated = _date_styles(z)
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
         epoch = _epoch(book)
-        sheet = ElementTree.fromstring(z.read(_first_sheet_path(z, book)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells = {}
-        for pos, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            cells[_column_index(ref) if ref else pos] = _cell_text(cell, strings, dated, epoch)
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        for row in _elements(z, _first_sheet_path(z, book), "row"):
+            cells = {}
+            for pos, cell in enumerate(row.findall("m:c", _NS)):
+                ref = cell.get("r")
+                cells[_column_index(ref) if ref else pos] = _cell_text(cell, strings, dated, epoch)
+            width = max(cells) + 1 if cells else 0
+            yield [cells.get(i) for i in range(width)]
 
 
 _OUTPUT_COLUMNS = [f.split(" ")[0] for f in OUTPUT_SCHEMA.split(", ")]
@@ -163,37 +180,42 @@ def _frame(records: list[dict]) -> pd.DataFrame:
     return frame.where(frame.notna(), None)
 
 
-def _parse_one(content: bytes | None) -> list[dict]:
+def _parse_one(content: bytes | None) -> Iterator[dict]:
     """The data lines of one workbook, or one record saying what is missing."""
-    try:
-        rows = first_sheet_rows(bytes(content or b""))
+    content = bytes(content or b"")
+    try:  # A first reading finds damage anywhere in the sheet before any line is passed on.
+        header = None
+        for row in first_sheet_rows(content):
+            header = row if header is None else header
     except _DAMAGE:
-        return [{"missing": UNREADABLE}]
-    header = rows[0] if rows else []
+        yield {"missing": UNREADABLE}
+        return
+    header = header or []
     missing = [n for n in REQUIRED_COLUMNS if n not in header]
     if missing:
-        return [{"missing": ", ".join(missing)}]
+        yield {"missing": ", ".join(missing), "found": ", ".join(n for n in header if n is not None)}
+        return
     index = {n: header.index(n) for n in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS) if n in header}
-    filled = (row for row in rows[1:] if any(v is not None for v in row))
-    return [
-        {"line_no": line_no, **{n: row[i] for n, i in index.items() if i < len(row)}}
-        for line_no, row in enumerate(filled, 1)
-    ]
+    filled = (row for row in islice(first_sheet_rows(content), 1, None) if any(v is not None for v in row))
+    for line_no, row in enumerate(filled, 1):
+        yield {"line_no": line_no, **{n: row[i] for n, i in index.items() if i < len(row)}}
 
 
 def _parse_batches(batches):
     for batch in batches:
         for file_id, file_name, content in batch.itertuples(index=False):
             upload = {"file_id": None if pd.isna(file_id) else int(file_id), "file_name": file_name}
-            yield _frame([{**upload, **record} for record in _parse_one(content)])
+            records = _parse_one(content)
+            while some := list(islice(records, _LINES_PER_BATCH)):
+                yield _frame([{**upload, **record} for record in some])
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:
     """Parse workbook uploads given as ``file_id``, ``file_name`` and ``body``, whatever their names end in.
 
     One row per data line of each valid workbook; one that lacks a required
-    column or cannot be read gives one row with ``missing`` saying so and no
-    line number.
+    column or cannot be read gives one row with ``missing`` saying so, the names
+    ``found`` and no line number.
     """
     columns = files.select(F.col("file_id").cast("long"), "file_name", "body")
     return columns.mapInPandas(_parse_batches, OUTPUT_SCHEMA)
@@ -201,4 +223,4 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
 
 def workbook_lines(files: DataFrame) -> DataFrame:
     """Count lines read from valid workbooks (text values, header-bound)."""
-    return parse_workbooks(files).where(F.col("missing").isNull()).drop("missing")
+    return parse_workbooks(files).where(F.col("missing").isNull()).drop("missing", "found")

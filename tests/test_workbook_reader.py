@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import tracemalloc
 import zipfile
 
 from shrinkscope.plans.uploads import workbook_scan
@@ -50,7 +51,7 @@ def tiny_workbook() -> bytes:
 
 
 def test_first_sheet_cells():
-    rows = first_sheet_rows(tiny_workbook())
+    rows = list(first_sheet_rows(tiny_workbook()))
     assert rows[1] == ["Old Town", "S-1", "Rump", None, "12", "10.5", "9.75", "2026-01-01", "TRUE"]
 
 
@@ -79,7 +80,7 @@ def test_iso_dates_dates_from_1904_and_formatted_runs():
     with zipfile.ZipFile(io.BytesIO(tiny_workbook())) as old, zipfile.ZipFile(buf, "w") as new:
         for name in old.namelist():
             new.writestr(name, parts.get(name, str)(old.read(name).decode()))
-    row = first_sheet_rows(buf.getvalue())[1]
+    row = list(first_sheet_rows(buf.getvalue()))[1]
     assert (row[0], row[4], row[7]) == ("Old Town", "2026-02-03", "2030-01-02")
 
 
@@ -89,3 +90,18 @@ def test_uploaded_workbooks_are_read_or_reported(spark, medium_dir):
     rejected = parse_workbooks(uploads).where("missing is not null").select("file_id")
     seen = lines.select("file_id").distinct().unionByName(rejected)
     assert 0 < lines.count() and seen.count() == uploads.count()
+
+
+def test_a_long_sheet_is_read_in_little_memory():
+    """300,000 made-up rows take far less than their parsed tree would (about 500 MB)."""
+    rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}" t="str"><v>x{i}</v></c></row>' for i in range(1, 300_001))
+    with zipfile.ZipFile(io.BytesIO(tiny_workbook())) as z, zipfile.ZipFile(buf := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as long:
+        for name in z.namelist():
+            sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+            long.writestr(name, sheet if name.endswith("sheet1.xml") else z.read(name))
+    tracemalloc.start()
+    try:
+        read = sum(row == [str(i), f"x{i}"] for i, row in enumerate(first_sheet_rows(buf.getvalue()), 1))
+        assert read == 300_000 and tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
