@@ -40,6 +40,44 @@ def pct(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(ratio * F.lit(100.0), F.lit(0.0))
 
 
+# Sums of decimals are exact in any order, but hold no double from 1e29.  Values from
+# 2**60 are therefore divided by a power of 2**SCALE_BITS first and added up apart.
+SCALE_BITS = 30
+_LARGE = 2.0**60
+_INFINITE = 42  # the scale of infinite products
+
+
+def scale_of(c: Column | str) -> Column:
+    """The scale at which a value can be added exactly: 0 below 2**60, and for null."""
+    size = F.abs(_as_col(c))
+    steps = (F.least(F.log2(size), F.lit(SCALE_BITS * (_INFINITE + 1.0))) - SCALE_BITS) / SCALE_BITS
+    return F.when(size >= F.lit(_LARGE), F.floor(steps).cast("int")).otherwise(F.lit(0))
+
+
+def at_scale(c: Column | str, scale: Column) -> Column:
+    """A value divided by its scale's power of two, as a decimal of nine places."""
+    v = _as_col(c)
+    large = F.when(scale >= F.lit(_INFINITE), F.signum(v) * F.lit(2.0**SCALE_BITS)).otherwise(
+        v * F.pow(F.lit(2.0), F.lit(-SCALE_BITS) * scale)
+    )
+    return F.when(scale == F.lit(0), v).otherwise(large).cast("decimal(38,9)")
+
+
+def from_scale(total: Column, scale: Column) -> Column:
+    """The double that a total at some scale stands for."""
+    return total.cast("double") * F.pow(F.lit(2.0), F.lit(SCALE_BITS) * scale)
+
+
+def whole(c: Column | str) -> Column:
+    """Truncated toward zero; beyond the range of long integers, its end."""
+    v = _as_col(c)
+    return (
+        F.when(v >= F.lit(2.0**63), F.lit((1 << 63) - 1))
+        .when(v <= F.lit(-(2.0**63)), F.lit(-(1 << 63)))
+        .otherwise(v.cast("long"))
+    )
+
+
 def status_band(
     pct_col: Column | str, amber: float = DEFAULT_AMBER, red: float = DEFAULT_RED
 ) -> Column:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkscope.functions.measures import pct, sum0
+from shrinkscope.functions.measures import pct, sum0, whole
+
 
 def qty() -> Column:
     return F.col("qty_variance")
@@ -47,14 +48,17 @@ def count_where(cond: Column) -> Column:
 
 
 def exact_units(cond: Column) -> Column:
-    """Sum of unit variances of matching lines, truncated toward zero.
+    """Sum of unit variances of matching lines, all of one sign, truncated toward zero.
 
     Each line's variance is rounded to nine decimals and summed as a
     decimal, so the total is exact and a sum that should be a whole number
-    is never truncated from just below it.
+    is never truncated from just below it.  Mistyped quantities too large for
+    that are added as doubles; they exceed the range of the result, which
+    then is its end.
     """
-    units = F.sum(F.when(cond, qty().cast("decimal(38,9)")))
-    return F.coalesce(units, F.lit(0).cast("decimal(38,9)")).cast("long")
+    is_large = F.abs(qty()) >= F.lit(1e20)
+    units = F.sum(F.when(cond & ~is_large, qty()).cast("decimal(38,9)")).cast("double")
+    return whole(F.coalesce(units, F.lit(0.0)) + sum0(F.when(cond & is_large, qty())))
 
 
 def stock_value() -> Column:

@@ -31,6 +31,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shrinkscope.functions.measures import at_scale, from_scale, scale_of
 from shrinkscope.operators.kpis import count_where, is_exact, is_over, is_short, qty, value
 
 # Dimensions a selection filters on, in grouping order.  They are copies of
@@ -86,37 +87,78 @@ def _plain(name: str) -> str:
     return name.removeprefix("dim_")
 
 
-def _exact(c: Column) -> Column:
-    """A line value rounded to nine decimals as a decimal, so sums of it are exact.
+# Measures that are added exactly as decimals, and the line value that each is made of.
+# Published money figures are rounded; exact sums make them independent of the order
+# in which Spark happens to add lines.
+EXACT_MEASURES = {
+    "net": "value", "abs_net": "value", "shrink": "value", "over_value": "value",
+    "short_units": "units", "over_units": "units", "stock": "stock",
+}
+# First bits of the three values' scales in a cell's ``scale``, which is 0 but for
+# mistyped quantities or costs of 2**60 and more.
+_SCALE_BITS = {"value": 0, "units": 6, "stock": 12}
 
-    Published money figures are rounded; exact sums make them independent
-    of the order Spark happens to add lines in.
-    """
-    return c.cast("decimal(38,9)")
+
+def _own_scale(scale: Column, measure: str) -> Column:
+    return F.shiftright(scale, _SCALE_BITS[EXACT_MEASURES[measure]]).bitwiseAND(F.lit(63))
+
+
+def _sums(measures: Sequence[str]) -> list[Column]:
+    return [F.sum(m).alias(m) for m in measures]
+
+
+def _scaled_values(lines: DataFrame) -> DataFrame:
+    """Add each line's value, unit and stock figures at their scales, and ``scale``, which holds these."""
+    figures = {"value": value(), "units": qty(), "stock": F.col("expected_qty") * F.col("unit_cost")}
+    scales = lines.withColumns({f"_{k}_scale": scale_of(c) for k, c in figures.items()})
+    code = sum((F.shiftleft(f"_{k}_scale", bit) for k, bit in _SCALE_BITS.items()), F.lit(0))
+    return scales.withColumns({f"_{k}": at_scale(c, F.col(f"_{k}_scale")) for k, c in figures.items()} | {"scale": code})
 
 
 def _cell_measures() -> list[Column]:
-    v, q = value(), qty()
     return [
         F.count(F.lit(1)).alias("records"),
         count_where(is_exact()).alias("exact_n"),
         count_where(is_short()).alias("short_n"),
-        F.sum(_exact(v)).alias("net"),
-        F.sum(_exact(F.abs(v))).alias("abs_net"),
+        F.sum("_value").alias("net"),
+        F.sum(F.abs("_value")).alias("abs_net"),
         count_where(F.col("is_anomaly")).alias("anomalies"),
-        F.sum(F.when(is_short(), _exact(v))).alias("shrink"),
-        F.sum(F.when(is_over(), _exact(v))).alias("over_value"),
-        F.sum(F.when(is_short(), q.cast("decimal(38,9)"))).alias("short_units"),
-        F.sum(F.when(is_over(), q.cast("decimal(38,9)"))).alias("over_units"),
-        F.sum(_exact(F.col("expected_qty") * F.col("unit_cost"))).alias("stock"),
+        F.sum(F.when(is_short(), F.col("_value"))).alias("shrink"),
+        F.sum(F.when(is_over(), F.col("_value"))).alias("over_value"),
+        F.sum(F.when(is_short(), F.col("_units"))).alias("short_units"),
+        F.sum(F.when(is_over(), F.col("_units"))).alias("over_units"),
+        F.sum("_stock").alias("stock"),
         F.sum("expected_qty").alias("total_expected"),
         F.sum("counted_qty").alias("total_counted"),
     ]
 
 
 def cells(enriched: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Lines reduced to one row per distinct dimension values (and ``extra`` keys)."""
-    return with_dims(enriched).groupBy(*DIMS, *extra).agg(*_cell_measures())
+    """Lines reduced to one row per distinct dimension values (and ``extra`` keys) and scale."""
+    return _scaled_values(with_dims(enriched)).groupBy(*DIMS, *extra, "scale").agg(*_cell_measures())
+
+
+def _totals(matched: DataFrame, keys: Sequence[str], measures: Sequence[str], *others: Column) -> DataFrame:
+    """Sum cells over all scales; exact measures become doubles.
+
+    What was added at the usual scale is summed as decimals.  The few cells at other
+    scales are added in a fixed order, the largest first, so that large values which cancel
+    each other out leave the others as they are.
+    """
+    exact = [m for m in measures if m in EXACT_MEASURES]
+    usual = [F.sum(F.when(_own_scale(F.col("scale"), m) == 0, F.col(m))).alias(m) for m in exact]
+    large = F.sort_array(F.collect_list(F.when(F.col("scale") != 0, F.struct("scale", *exact))), asc=False).alias("_large")
+    summed = matched.groupBy(*keys).agg(*usual, *_sums([m for m in measures if m not in exact]), large, *others)
+
+    def total(m: str) -> Column:
+        def add(so_far: Column, cell: Column) -> Column:
+            own = _own_scale(cell["scale"], m)
+            return so_far + F.when(own != 0, F.coalesce(from_scale(cell[m], own), F.lit(0.0))).otherwise(F.lit(0.0))
+
+        usual = F.col(m).cast("double")
+        return F.when(F.size("_large") == 0, usual).otherwise(F.aggregate("_large", F.lit(0.0), add) + F.coalesce(usual, F.lit(0.0)))
+
+    return summed.withColumns({m: total(m) for m in exact}).drop("_large")
 
 
 SHORT_MEASURES = ("shrink", "short_units", "short_n")
@@ -129,7 +171,7 @@ def product_cells(enriched: DataFrame) -> DataFrame:
 
 def cells_from_products(product_table: DataFrame) -> DataFrame:
     """Cells without the product key, summed from product-level cells."""
-    return product_table.groupBy(*DIMS).agg(*[F.sum(m).alias(m) for m in CELL_MEASURES])
+    return product_table.groupBy(*DIMS, "scale").agg(*_sums(CELL_MEASURES))
 
 
 def short_cells_from_products(product_table: DataFrame) -> DataFrame:
@@ -141,6 +183,7 @@ def short_cells_from_products(product_table: DataFrame) -> DataFrame:
     return product_table.where(F.col("product_name").isNotNull() & (F.col("short_n") > 0)).select(
         *DIMS,
         "product_name",
+        "scale",
         *SHORT_MEASURES,
         F.col("dim_day").alias("_day"),
         F.col("dim_location").alias("_shop"),
@@ -203,12 +246,10 @@ def _rollup(
     keep: Sequence[str],
     extra: Sequence[str],
     subsets: Sequence[Sequence[str]],
-    measures: Sequence[Column] | None = None,
+    measures: Sequence[Column],
 ) -> DataFrame:
     rollable = [d for d in DIMS if d not in keep]
     sets = [[*keep, *extra, *s] for s in subsets]
-    if measures is None:
-        measures = [F.sum(m).alias(m) for m in CELL_MEASURES]
     return cell_table.groupingSets(sets, *keep, *extra, *rollable).agg(
         F.grouping_id().alias("gid"), *measures
     )
@@ -285,13 +326,11 @@ def selection_totals(
     or always list it, which prunes the rollup.  Selections that cover no
     line are absent; callers that need a row per selection left-join them.
     """
-    keep, extra = [_dim(k) for k in keep], list(extra)
-    subsets = _needed_subsets(selections, keep, extra, states)
-    rolled = _rollup(cell_table, keep, extra, subsets, [F.sum(m).alias(m) for m in measures])
-    matched = _match(rolled, _combos(selections, keep, extra), keep, extra, measures)
-    return matched.groupBy("sel_id", *[_plain(k) for k in keep], *extra).agg(
-        *[F.sum(m).alias(m) for m in measures]
-    )
+    keep, scaled = [_dim(k) for k in keep], [*extra, "scale"]
+    subsets = _needed_subsets(selections, keep, scaled, states)
+    rolled = _rollup(cell_table, keep, scaled, subsets, _sums(measures))
+    matched = _match(rolled, _combos(selections, keep, scaled), keep, scaled, measures)
+    return _totals(matched, ["sel_id", *[_plain(k) for k in keep], *extra], measures)
 
 
 def selection_product_shortages(
@@ -303,23 +342,17 @@ def selection_product_shortages(
     arrays (bounded by the calendar and the shop list), so a selection
     matches one row per product and combination, whatever it leaves open.
     """
-    subsets = _needed_subsets(selections, [], ["product_name"], states)
+    keys = ["product_name", "scale"]
+    subsets = _needed_subsets(selections, [], keys, states)
     measures = [
-        F.sum("shrink").alias("shrink"),
-        F.sum("short_units").alias("short_units"),
-        F.sum("short_n").alias("short_n"),
+        *_sums(SHORT_MEASURES),
         F.collect_set("_day").alias("_days"),
         F.collect_set("_shop").alias("_shops"),
     ]
-    rolled = _rollup(short_table, [], ["product_name"], subsets, measures)
-    matched = _match(
-        rolled, _combos(selections, [], ["product_name"]), [], ["product_name"],
-        ["shrink", "short_units", "short_n", "_days", "_shops"],
-    )
-    return matched.groupBy("sel_id", "product_name").agg(
-        F.sum("shrink").alias("shrink"),
-        F.sum("short_units").alias("short_units"),
-        F.sum("short_n").alias("short_n"),
+    rolled = _rollup(short_table, [], keys, subsets, measures)
+    matched = _match(rolled, _combos(selections, [], keys), [], keys, [*SHORT_MEASURES, "_days", "_shops"])
+    return _totals(
+        matched, ["sel_id", "product_name"], SHORT_MEASURES,
         F.array_distinct(F.flatten(F.collect_list("_days"))).alias("days"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_shops")))).alias("shops"),
     )

@@ -23,6 +23,7 @@ from shrinkscope.functions.measures import (
     TREND_ORDER,
     pct,
     trend_class,
+    whole,
 )
 from shrinkscope.operators.dimensions import grade
 from shrinkscope.operators.enrich import ENRICHED_COLUMNS
@@ -79,8 +80,8 @@ def kpi_columns(prefix: str = "") -> dict[str, Column]:
         "anomalies": m("anomalies").cast("long"),
         "shrinkage_value": shrinkage,
         "overage_value": m("over_value").cast("double"),
-        "shrinkage_units": m("short_units").cast("long"),
-        "overage_units": m("over_units").cast("long"),
+        "shrinkage_units": whole(m("short_units")),
+        "overage_units": whole(m("over_units")),
         "shortage_rate": pct(m("short_n"), records),
         "shrinkage_pct_of_stock": pct(F.abs(shrinkage), m("stock").cast("double")),
         "total_expected": expected,
