@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -48,37 +49,46 @@ AROUND = frozenset(
     "contentinfo search".split()
 )
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Those of them that mark what readers wrote, which can be longer than the article.
+READERS = frozenset("comment comments disqus respond replies".split())
+#: Which open element an opening tag ends, by the name of the rule: these tags end it, and it isn't looked for beyond those.
+OPEN = {"p": ({"p"}, {"table", "button", "td", "th"})} | ENDS
 
 
 class Element:
-    __slots__ = ("tag", "parent", "inner", "around", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "inner", "around", "open", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, around: bool):
+    def __init__(self, tag: str, parent: Element | None, around: str = ""):
         self.tag, self.parent, self.around, self.inner = tag, parent, around, []
+        self.open = parent.open if parent else {}
+        if any(tag in tags or tag in within for tags, within in OPEN.values()):
+            self.open = self.open | {
+                rule: self if tag in tags else None for rule, (tags, within) in OPEN.items() if tag in tags or tag in within
+            }
 
 
-def surrounds(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
-    """Whether an element holds something other than the article."""
+def surrounds(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> str:
+    """Why an element holds something other than the article: its "tag", its "name" or its "readers"; else empty."""
     if tag in NEVER or tag == "header" and not in_article:
-        return True
+        return "tag"
     if tag in ("html", "body", "main") or not attributes:
-        return False
+        return ""
     for name, value in attributes:
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return "tag"
         if name == "style" and value and re.search(r"display\s*:\s*none", value):
-            return True
+            return "tag"
         if name in ("class", "id", "role") and value:
             for word in value.split():
                 parts = [p.lower() for p in NAME_PARTS.findall(word)]
                 if tag == "article":
                     if parts and parts[0] in ("comment", "comments"):
-                        return True
+                        return "readers"
                 elif parts and parts[0] not in ("no", "has", "with", "without") and not AROUND.isdisjoint(parts):
-                    return True
+                    return "name" if READERS.isdisjoint(parts) else "readers"
                 elif parts == ["header"] and not in_article:
-                    return True
-    return False
+                    return "name"
+    return ""
 
 
 class Tree(HTMLParser):
@@ -86,49 +96,46 @@ class Tree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Element("html", None, False)
+        self.root = self.at = Element("html", None)
         self.body = None
-        self.articles = 0
-        self.feed(html)
+        self.unclosed = Counter()
+        # Sections such as <![if]> are comments on a web page; the parser would stop at some of them.
+        self.feed(html.replace("<![", "<! ["))
         self.close()
 
-    def _end(self, tags: set[str], within: set[str]) -> None:
-        e = self.at
-        while e.parent is not None and e.tag not in within:
-            if e.tag in tags:
-                self._leave(e)
-                return
-            e = e.parent
+    def _end(self, rule: str) -> None:
+        if (e := self.at.open.get(rule)) is not None:
+            self._leave(e)
 
     def _leave(self, e: Element) -> None:
         while self.at is not e:
-            self.articles -= self.at.tag == "article"
+            self.unclosed[self.at.tag] -= 1
             self.at = self.at.parent
-        self.articles -= e.tag == "article"
+        self.unclosed[e.tag] -= 1
         self.at = e.parent
 
     def handle_starttag(self, tag, attrs):
         if tag == "html" or tag == "body" and self.body is not None:
             return
         if tag in BLOCKS:
-            self._end({"p"}, {"table", "button", "td", "th"})
+            self._end("p")
         if tag in ENDS:
-            self._end(*ENDS[tag])
+            self._end(tag)
         if tag in ("body", "article", "main", "nav", "div", "h1", "p") and self.at.tag == "head":
             self._leave(self.at)
-        e = Element(tag, self.at, surrounds(tag, attrs, self.articles > 0))
+        e = Element(tag, self.at, surrounds(tag, attrs, self.unclosed["article"] > 0))
         self.at.inner.append(e)
         if tag == "body":
             self.body = e
         if tag not in VOID:
             self.at = e
-            self.articles += tag == "article"
+            self.unclosed[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag in ("html", "body") or tag in VOID:
+        if tag in ("html", "body") or not self.unclosed[tag]:
             return
         e = self.at
         while e.parent is not None and e.tag != tag:
@@ -142,6 +149,29 @@ class Tree(HTMLParser):
         self.at.inner.append(data)
 
 
+def reconsider(body: Element) -> None:
+    """Take back what names say where an element holds most of the page's text.
+
+    ``page-with-sidebar`` is no sidebar.  Readers' comments stay out however long they
+    are, unless a heading, article or main part stands among them.
+    """
+    found, waiting = [], [body]
+    while waiting:
+        e = waiting.pop()
+        found.append(e)
+        waiting.extend(x for x in e.inner if type(x) is Element and x.around != "tag")
+    held: dict[Element, tuple[int, bool]] = {}
+    for e in reversed(found):
+        inner = [x for x in e.inner if type(x) is Element and x.around != "tag"]
+        inner = [held[x] for x in inner if x.around != "readers" or held[x][1]]
+        chars = sum(len(x.strip()) for x in e.inner if type(x) is str) + sum(n for n, _ in inner)
+        held[e] = chars, e.tag in ("h1", "article", "main") or any(is_article for _, is_article in inner)
+    for e in found:
+        chars, is_article = held[e]
+        if e.around and 2 * chars > held[body][0] and (e.around == "name" or is_article and e.tag != "article"):
+            e.around = ""
+
+
 def gather_bare_text(e: Element) -> None:
     """Put text that stands beside blocks, with the tags within it, into elements without a tag."""
     if not any(type(x) is Element and x.tag in BLOCKS for x in e.inner):
@@ -153,7 +183,7 @@ def gather_bare_text(e: Element) -> None:
             bare = None
             continue
         if bare is None:
-            inner.append(bare := Element("", e, False))
+            inner.append(bare := Element("", e))
         bare.inner.append(x)
         if type(x) is Element:
             x.parent = bare
@@ -246,6 +276,7 @@ def main_text(html: str | None) -> str:
         return ""
     tree = Tree(html)
     body = tree.body or tree.root
+    reconsider(body)
     measure(in_order(body))
     return text_of(choose(body))
 
@@ -253,8 +284,8 @@ def main_text(html: str | None) -> str:
 def extract_text(pages: DataFrame) -> DataFrame:
     """Return page_id, url, text and n_chars (code points) for each row of ``pages``.
 
-    The whole html is read, and all of the article's text is returned.  Rows
-    with equal page_id are read one by one; other columns are ignored.
+    The whole html is read, however malformed, and all of the article's text is
+    returned.  Rows with equal page_id are read one by one; other columns are ignored.
     """
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
 

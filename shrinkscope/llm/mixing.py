@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import heapq
 import json
+import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,20 +21,26 @@ from pyspark.sql import functions as F
 Source = str | None
 
 
-def smoothed_weights(sizes: dict[Source, int], power: float = 0.5) -> dict[Source, float]:
-    """Weights that grow more slowly than the sources: size to a power below one lifts small sources."""
-    return {source: n**power for source, n in sizes.items()}
+#: The longest schedule, in slots, that is worked out before it repeats itself.
+LONGEST = 100_000
 
 
-def whole_shares(weights: dict[Source, float], period: int) -> dict[Source, int]:
-    """Weights as whole slots of a period, at least one each; the largest remainders get what is left."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s is None, s or ""))
-    for s in by_rest[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
+def smoothed_weights(sizes: dict[Source, int], power: float = 0.5) -> dict[Source, int]:
+    """Whole weights, about 1,000 in all, that grow more slowly than the sources, so small ones are lifted."""
+    lifted = {source: n**power for source, n in sizes.items()}
+    total = sum(lifted.values())
+    return {source: max(1, round(1000 * x / total)) for source, x in lifted.items()}
+
+
+def whole_shares(weights: dict[Source, float]) -> dict[Source, int]:
+    """The smallest whole numbers in the exact ratio of the weights, as these are written in decimals."""
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    whole = {s: int(w * unit) for s, w in exact.items()}
+    common = math.gcd(*whole.values())
+    if sum(whole.values()) // common > LONGEST:
+        raise ValueError(f"the weights' ratio needs more than {LONGEST} slots; give rounder weights")
+    return {s: w // common for s, w in whole.items()}
 
 
 def earliest_deadline_first(shares: dict[Source, int]) -> list[Source]:
@@ -52,7 +60,7 @@ def earliest_deadline_first(shares: dict[Source, int]) -> list[Source]:
     return slots
 
 
-def phases(blocks: dict[Source, int], weights: dict[Source, float], period: int) -> list[dict]:
+def phases(blocks: dict[Source, int], weights: dict[Source, float]) -> list[dict]:
     """The schedule as a row for each source and phase; a phase ends when a source runs out.
 
     A source's block number b (from 0) with ``first <= b < last`` stands in slot
@@ -60,7 +68,8 @@ def phases(blocks: dict[Source, int], weights: dict[Source, float], period: int)
     """
     left, used, start, rows = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
     while left:
-        shares = whole_shares({s: weights[s] for s in left}, period)
+        shares = whole_shares({s: weights[s] for s in left})
+        period = sum(shares.values())
         slots = earliest_deadline_first(shares)
         places: dict[Source, list[int]] = {s: [] for s in left}
         for t, s in enumerate(slots):
@@ -69,7 +78,7 @@ def phases(blocks: dict[Source, int], weights: dict[Source, float], period: int)
         rounds, rest = divmod(last + 1, period)
         for s in list(left):
             taken = rounds * shares[s] + sum(t < rest for t in places[s])
-            span = {"first": used[s], "last": used[s] + taken, "start": start, "share": shares[s], "slots": places[s]}
+            span = {"first": used[s], "last": used[s] + taken, "start": start, "share": shares[s], "period": period, "slots": places[s]}
             rows.append({"source": s} | span)
             used[s] += taken
             left[s] -= taken
@@ -79,7 +88,7 @@ def phases(blocks: dict[Source, int], weights: dict[Source, float], period: int)
     return rows
 
 
-SPANS = "array<struct<first: long, last: long, start: long, share: long, slots: array<int>>>"
+SPANS = "array<struct<first: long, last: long, start: long, share: long, period: long, slots: array<int>>>"
 
 
 def small_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
@@ -88,17 +97,17 @@ def small_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFram
 
 
 def mix(
-    documents: DataFrame, weights: dict[Source, float] | None = None, block: int = 16, period: int = 1000, part: int = 1000
+    documents: DataFrame, weights: dict[Source, float] | None = None, block: int = 16, part: int = 1000
 ) -> DataFrame:
     """Give every row of ``documents`` its place in the mixture.
 
     ``weights`` names the sources' target weights (a source it leaves out, or
-    all if it is None, get the square root of their number of documents; null is
-    a source too).  Documents of a source are ordered by a hash of doc_id and
+    all if it is None, get weights after the square root of their number of
+    documents, 1,000 in all; null is a source too).  Documents of a source are ordered by a hash of doc_id and
     dealt into blocks of ``block``.  Adds to all columns: mix_slot (the block's
     place, from 0), mix_release and mix_deadline (the slots it had to lie
     between), and mix_position (the document's, unique and ascending; gaps
-    stand behind blocks that are not full).  ``part`` documents or so are ranked
+    stand behind blocks that are not full); columns of these names are replaced.  ``part`` documents or so are ranked
     together, so that a source of any size is spread over many tasks.
     """
     spark = documents.sparkSession
@@ -106,8 +115,7 @@ def mix(
     weights = smoothed_weights(sizes) | {s: w for s, w in (weights or {}).items() if s in sizes}
     if any(w <= 0 for w in weights.values()):
         raise ValueError("weights must be above zero")
-    period = max(period, 20 * len(sizes))
-    schedule = phases({s: -(-n // block) for s, n in sizes.items()}, weights, period)
+    schedule = phases({s: -(-n // block) for s, n in sizes.items()}, weights)
     parts = small_table(
         spark, [{"mix_source": s, "mix_parts": -(-n // part)} for s, n in sizes.items()], "mix_source: string, mix_parts: long"
     )
@@ -116,7 +124,9 @@ def mix(
         [{"span_source": s, "mix_spans": [x for x in schedule if x["source"] == s]} for s in sizes],
         f"span_source: string, mix_spans: {SPANS}",
     )
-    rows = documents.join(F.broadcast(parts), F.col("source").eqNullSafe(F.col("mix_source")))
+    # The given columns travel in one, so that none can clash with those worked with here.
+    rows = documents.select("source", "doc_id", F.struct("*").alias("row"))
+    rows = rows.join(F.broadcast(parts), F.col("source").eqNullSafe(F.col("mix_source")))
     rows = rows.withColumn("mix_hash", F.xxhash64("doc_id")).withColumn("mix_part", F.expr("pmod(mix_hash, mix_parts)"))
     before = Window.partitionBy("source").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("source", "mix_part").agg(F.count("*").alias("n")).select(
@@ -134,11 +144,14 @@ def mix(
         "mix_span", F.expr("filter(mix_spans, s -> s.first <= mix_block and mix_block < s.last)[0]")
     )
     i, share = "(mix_block - mix_span.first)", "mix_span.share"
-    slot = f"mix_span.start + {i} div {share} * {period} + mix_span.slots[cast({i} % {share} as int)]"
+    slot = f"mix_span.start + {i} div {share} * mix_span.period + mix_span.slots[cast({i} % {share} as int)]"
+    added = {
+        "mix_slot": slot,
+        "mix_release": f"mix_span.start + {i} * mix_span.period div {share}",
+        "mix_deadline": f"mix_span.start + (({i} + 1) * mix_span.period + {share} - 1) div {share}",
+        "mix_position": f"({slot}) * {block} + mix_rank % {block}",
+    }
     return placed.select(
-        *(F.col(f"`{c}`") for c in documents.columns),
-        F.expr(slot).alias("mix_slot"),
-        F.expr(f"mix_span.start + {i} * {period} div {share}").alias("mix_release"),
-        F.expr(f"mix_span.start + (({i} + 1) * {period} + {share} - 1) div {share}").alias("mix_deadline"),
-        F.expr(f"({slot}) * {block} + mix_rank % {block}").alias("mix_position"),
+        *(F.col("row").getField(c).alias(c) for c in documents.columns if c not in added),
+        *(F.expr(e).alias(name) for name, e in added.items()),
     )
