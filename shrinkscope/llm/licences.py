@@ -16,24 +16,47 @@ from pyspark.sql import functions as F
 
 from shrinkscope.llm.storage import keep
 
+_GNU = (
+    "this program is free software you can redistribute it and or modify it under the terms of the {0} as published by "
+    "the free software foundation either version {1} of the license or at your option any later version"
+)
 #: Label, notice, and phrases of which a text must have one.
 NOTICES = (
     ("mit", "released under the mit license", ("mit license",)),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files the software to deal in the software without restriction including without limitation the rights "
+     "to use copy modify merge publish distribute sublicense and or sell copies of the software",
+     ("permission is hereby granted free of charge",)),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
      "documentation files to deal in the software without restriction", ("permission is hereby granted free of charge",)),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+     "provided that the above copyright notice and this permission notice appear in all copies",
+     ("distribute this software for any purpose with or without fee",)),
     ("apache-2", "licensed under the apache license version 2 0", ("apache license version 2", "apache license 2")),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3",
-     ("gnu general public license version 3", "gpl version 3", "gplv3")),
-    ("gpl-2", "this work is licensed under the gnu general public license version 2",
-     ("gnu general public license version 2", "gpl version 2", "gplv2")),
+    ("gpl-3", "this work is licensed under the gnu general public license version 3", ("gnu general public license version 3",)),
+    ("gpl-3", _GNU.format("gnu general public license", 3), ("gnu general public license as published by the free software foundation either version 3",)),
+    ("gpl-2", "this work is licensed under the gnu general public license version 2", ("gnu general public license version 2",)),
+    ("gpl-2", _GNU.format("gnu general public license", 2), ("gnu general public license as published by the free software foundation either version 2",)),
     ("lgpl", "licensed under the gnu lesser general public license", ("gnu lesser general public license",)),
+    ("lgpl", _GNU.format("gnu lesser general public license", 3), ("gnu lesser general public license",)),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-     ("redistribution and use in source and binary forms", "bsd license")),
+     ("redistribution and use in source and binary forms",)),
     ("mpl-2", "subject to the terms of the mozilla public license version 2 0", ("mozilla public license",)),
-    ("cc-by", "licensed under cc by 4 0", ("cc by 4", "cc by 3")),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
+    ("cc-by", "licensed under cc by 4 0", ("cc by 4",)),
     ("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
     ("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4",)),
+    # Short names and identifiers, which are their own mandatory phrases.
+    *(
+        (label, name, (name,))
+        for label, names in {
+            "apache-2": ["identifier apache 2 0"], "bsd": ["bsd license", "identifier bsd 2 clause", "identifier bsd 3 clause"],
+            "cc-by": ["cc by 3 0", "cc by 4 0"], "gpl-2": ["gplv2", "gpl version 2", "gpl 2 0"], "gpl-3": ["gplv3", "gpl version 3", "gpl 3 0"],
+            "isc": ["isc license", "identifier isc"], "lgpl": ["lgplv3", "lgpl 2 1", "lgpl 3 0"], "mit": ["identifier mit"], "mpl-2": ["mpl 2 0"],
+        }.items()
+        for name in names
+    ),
 )
 #: Phrases whose places are counted, and the licence that each names.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
