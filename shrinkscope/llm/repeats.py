@@ -98,39 +98,119 @@ def _gather(data: np.ndarray, begin: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 _COLUMNS = {"doc": "<i8", "text": "<i8", "start": "<i8", "left": "u1", "size": "u1"}
+_ENTRY = {"anchor": "<u4", "doc": "<i8", "text": "<i8", "start": "<i8"}
 _SPAN = ["doc", "text", "begin", "end"]
+_PACKED = "shard long, n long, packed binary, copies binary"
 
 
-def deal(documents: DataFrame, length: int, shards: int) -> DataFrame:
-    """The pieces of all texts for each shard, packed: those to sort, and later copies found on the way."""
+def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict[str, np.ndarray]]]:
+    """Cut batches of (doc, text, content, ...): the batch, the bytes cut, and the pieces with their row and place."""
+    step = 3 << 20
+    for batch in runs(batches, "content", step):
+        ids, texts = (batch.column(i).to_numpy() for i in (0, 1))
+        whole, offsets = text_bytes(batch.column(2))
+        for base in range(0, max(len(whole) - length + 1, 0), step):
+            data = whole[base : base + step + length - 1]
+            found = cut(data, np.unique(np.clip(offsets - base, 0, len(data))), length)
+            row = np.searchsorted(offsets, found["at"] + base, side="right") - 1
+            found |= {"row": row, "doc": ids[row], "text": texts[row], "start": found["at"] + base - offsets[row]}
+            yield batch, data, found
+
+
+def _pack(columns: dict[str, np.ndarray], kinds: dict[str, str], rows: np.ndarray) -> bytes:
+    return b"".join(columns[k][rows].astype(t).tobytes() for k, t in kinds.items())
+
+
+def _unpack(packed: bytes, kinds: dict[str, str], n: int) -> dict[str, np.ndarray]:
+    columns, at = {}, 0
+    for name, kind in kinds.items():
+        columns[name] = np.frombuffer(packed, kind, n, at)
+        at += columns[name].nbytes
+    return columns
+
+
+def _shard_row(shard: int, n: int, packed: bytes, copies: bytes = b"") -> pa.RecordBatch:
+    held = len(packed).to_bytes(8, "little") + pa.compress(packed, "zstd", asbytes=True)
+    return pa.RecordBatch.from_arrays([pa.array([v]) for v in (shard, n, held, copies)], ["shard", "n", "packed", "copies"])
+
+
+def _by_shard(shard: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(shard, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []
+
+
+class Waiting:
+    """Packed rows of a shard, put aside in an unnamed file of this task until all have come."""
+
+    def __init__(self):
+        self.file, self.sizes = tempfile.TemporaryFile(), []
+
+    def add(self, n: int, packed: bytes) -> None:
+        self.file.write(packed)
+        self.sizes.append((n, len(packed)))
+
+    def read(self) -> Iterator[tuple[int, bytes]]:
+        self.file.seek(0)
+        for n, size in self.sizes:
+            packed = self.file.read(size)
+            yield n, pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+
+
+def find_candidates(documents: DataFrame, length: int, shards: int) -> DataFrame:
+    """Where pieces begin whose anchor occurs more than once (doc, text, start); others have no equal.
+
+    Few anchors of different bytes count as one; that costs some sorting and loses nothing.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, found in _pieces(batches, length):
+            _, first, which, often = np.unique(found["anchor"], return_index=True, return_inverse=True, return_counts=True)
+            # Of an anchor that this block repeats, two pieces tell its shard so; the others needn't meet there.
+            again = np.ones(len(which), bool)
+            again[first] = False
+            _, second = np.unique(which[again], return_index=True)
+            again[np.flatnonzero(again)[second]] = False
+            shard = np.where(again, found["start"], found["anchor"]) % shards
+            found["anchor"] = np.where(again, 0, found["anchor"] >> 32 | 1)
+            for mine in _by_shard(shard):
+                yield _shard_row(int(shard[mine[0]]), len(mine), _pack(found, _ENTRY, mine))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, waiting = np.zeros(_CELLS, np.uint8), Waiting()
+        for batch in batches:
+            for _, n, packed, _ in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                waiting.add(n, packed)
+        for n, packed in waiting.read():
+            cells, times = np.unique(_unpack(packed, _ENTRY, n)["anchor"] % _CELLS, return_counts=True)
+            often[cells] = np.minimum(often[cells] + np.minimum(times, 2), 2)
+        often[0] = 2
+        for n, packed in waiting.read():
+            entries = _unpack(packed, _ENTRY, n)
+            found = often[entries["anchor"] % _CELLS] > 1
+            yield pa.RecordBatch.from_arrays([pa.array(entries[k][found]) for k in ("doc", "text", "start")], ["doc", "text", "start"])
+
+    dealt = documents.mapInArrow(pack, _PACKED).repartition(shards, "shard")
+    return dealt.mapInArrow(search, "doc long, text long, start long")
+
+
+def deal(candidates: DataFrame, length: int, shards: int) -> DataFrame:
+    """The pieces that begin at ``starts`` for each shard, packed, and later copies found on the way."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = 3 << 20
-        for batch in runs(batches, "content", step):
-            ids, texts = (batch.column(i).to_numpy() for i in (0, 1))
-            whole, offsets = text_bytes(batch.column(2))
-            for base in range(0, max(len(whole) - length + 1, 0), step):
-                data = whole[base : base + step + length - 1]
-                found = cut(data, np.unique(np.clip(offsets - base, 0, len(data))), length)
-                row = np.searchsorted(offsets, found["at"] + base, side="right") - 1
-                doc, start = ids[row], found["at"] + base - offsets[row]
-                first = _earliest(data, found, doc, start, length)
-                n = found["size"] + length - 1
-                columns = {"doc": doc, "text": texts[row], "start": start, "left": found["left"], "size": found["size"]}
-                shard = found["anchor"] % shards
-                order = np.argsort(shard, kind="stable")
-                begins = np.flatnonzero(np.diff(shard[order], prepend=-1))
-                for mine in np.split(order, begins[1:]) if len(order) else ():
-                    keep, copy = mine[first[mine]], mine[~first[mine]]
-                    parts = [columns[k][keep].astype(t).tobytes() for k, t in _COLUMNS.items()]
-                    parts.append(_gather(data, found["at"][keep], n[keep]).tobytes())
-                    packed = b"".join(parts)
-                    spans = np.stack([doc[copy], texts[row[copy]], start[copy], start[copy] + n[copy]])
-                    anchors = (found["anchor"][keep] >> 32).astype("<u4")
-                    values = [int(shard[mine[0]]), anchors.tobytes(), len(packed), pa.compress(packed, "zstd", asbytes=True), spans.astype("<i8").tobytes()]
-                    yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], ["shard", "anchors", "bytes", "pieces", "copies"])
-
-    return documents.mapInArrow(pack, "shard long, anchors binary, bytes long, pieces binary, copies binary")
+        for batch, data, found in _pieces(batches, length):
+            starts = batch.column(3)
+            rows = np.repeat(np.arange(batch.num_rows), starts.value_lengths().to_numpy())
+            chosen = np.isin(found["row"] << 40 | found["start"], rows << 40 | starts.flatten().to_numpy())
+            found = {k: v[chosen] for k, v in found.items()}
+            first = _earliest(data, found, found["doc"], found["start"], length)
+            n, shard = found["size"] + length - 1, found["anchor"] % shards
+            for mine in _by_shard(shard):
+                keep, copy = mine[first[mine]], mine[~first[mine]]
+                packed = _pack(found, _COLUMNS, keep) + _gather(data, found["at"][keep], n[keep]).tobytes()
+                spans = np.stack([found["doc"][copy], found["text"][copy], found["start"][copy], found["start"][copy] + n[copy]])
+                yield _shard_row(int(shard[mine[0]]), len(keep), packed, spans.astype("<i8").tobytes())
+
+    return candidates.mapInArrow(pack, _PACKED)
 
 
 def room(shape: int | tuple[int, int], kind: str, memory: int) -> np.ndarray:
@@ -151,19 +231,16 @@ class Shard:
         self.text = room((self.reach - 1 + length, n), "u1", memory)
         self.repeated = room((self.reach, n), "?", memory)
 
-    def add(self, packed: bytes, n: int, chosen: np.ndarray) -> None:
-        """Take in the ``chosen`` ones of ``n`` packed pieces."""
-        at, to = 0, slice(self.filled, self.filled + int(chosen.sum()))
-        for name, kind in _COLUMNS.items():
-            values = np.frombuffer(packed, kind, n, at)
-            self.columns[name][to], at = values[chosen], at + values.nbytes
-            if name == "size":
-                size = values.astype(np.int64) + self.length - 1
-        letters = np.frombuffer(packed, np.uint8, offset=at)
-        begin, size = (np.cumsum(size) - size)[chosen], size[chosen]
-        place = np.arange(len(self.text))[:, None] - (self.reach - 1) + self.columns["left"][to].astype(np.int64)
+    def add(self, packed: bytes, n: int) -> None:
+        """Take in ``n`` packed pieces."""
+        to, given = slice(self.filled, self.filled + n), _unpack(packed, _COLUMNS, n)
+        for name, values in given.items():
+            self.columns[name][to] = values
+        letters = np.frombuffer(packed, np.uint8, offset=sum(v.nbytes for v in given.values()))
+        size = given["size"].astype(np.int64) + self.length - 1
+        place = np.arange(len(self.text))[:, None] - (self.reach - 1) + given["left"].astype(np.int64)
         inside = (place >= 0) & (place < size)
-        self.text[:, to] = np.where(inside, letters[np.where(inside, begin + place, 0)], 0)
+        self.text[:, to] = np.where(inside, letters[np.where(inside, np.cumsum(size) - size + place, 0)], 0)
         self.filled = to.stop
 
     def sort(self, block: int) -> None:
@@ -243,36 +320,25 @@ class Shard:
             yield pa.RecordBatch.from_arrays([pa.array(v) for v in (doc, text, start + begin, start + end + self.length - 1)], _SPAN)
 
 
-def find_repeats(documents: DataFrame, length: int, memory: int = 64 << 20, block: int = 1 << 20) -> DataFrame:
+def find_repeats(candidates: DataFrame, length: int, shards: int, memory: int = 64 << 20, block: int = 1 << 20) -> DataFrame:
     """Spans (doc, text, begin, end) of bytes in strings that also begin earlier; spans can overlap."""
-    held = documents.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    shards = held // SHARD_BYTES + 1
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, anchors = np.zeros(_CELLS, np.uint8), []
-        with tempfile.TemporaryFile() as waiting:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    copies = np.frombuffer(row["copies"], "<i8").reshape(4, -1)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in copies], _SPAN)
-                    cells = np.frombuffer(row["anchors"], "<u4") % _CELLS
-                    found, n = np.unique(cells, return_counts=True)
-                    often[found] = np.minimum(often[found] + np.minimum(n, 2), 2)
-                    anchors.append((cells.astype(np.uint32), len(row["pieces"]), row["bytes"]))
-                    waiting.write(row["pieces"])
-            # A piece whose anchor occurs once has no equal; it needs no sorting.
-            shard = Shard(sum(int((often[cells] > 1).sum()) for cells, *_ in anchors), length, memory)
-            waiting.seek(0)
-            for cells, size, unpacked in anchors:
-                packed = waiting.read(size)
-                if len(cells):
-                    shard.add(pa.decompress(packed, unpacked, "zstd", asbytes=True), len(cells), often[cells] > 1)
+        waiting = Waiting()
+        for batch in batches:
+            for _, n, packed, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                spans = np.frombuffer(copies, "<i8").reshape(4, -1)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in spans], _SPAN)
+                waiting.add(n, packed)
+        shard = Shard(sum(n for n, _ in waiting.sizes), length, memory)
+        for n, packed in waiting.read():
+            shard.add(packed, n)
         if shard.n:
             shard.sort(block)
             yield from shard.spans(block >> 4)
 
     # Many small parts even out what each task gets.
-    dealt = deal(documents, length, 8 * shards).repartition(shards, "shard")
+    dealt = deal(candidates, length, 8 * shards).repartition(shards, "shard")
     return dealt.mapInArrow(search, "doc long, text long, begin long, end long")
 
 
@@ -290,9 +356,13 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     if not ANCHOR < length <= 120:
         raise ValueError(f"length must be from {ANCHOR + 1} to 120")
     keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("text")]
-    found = find_repeats(documents.select(*keys, F.col("text").cast("string").alias("content")), length)
-    spans = found.groupBy("doc", "text").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
-    rows = documents.select("doc_id", *keys, F.col("text").cast("string").alias("content")).join(spans, ["doc", "text"], "left")
+    rows = documents.select(*keys, F.col("text").cast("string").alias("content"), "doc_id")
+    shards = (rows.agg(F.sum(F.octet_length("content"))).first()[0] or 0) // SHARD_BYTES + 1
+    starts = find_candidates(rows, length, shards).groupBy("doc", "text").agg(F.collect_list("start").alias("starts"))
+    # Both joins read the same columns, so that the texts are shuffled once.
+    candidates = rows.join(starts, ["doc", "text"]).select("doc", "text", "content", "starts", "doc_id")
+    spans = find_repeats(candidates, length, shards).groupBy("doc", "text")
+    spans = spans.agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,4 +389,4 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             )
 
     schema = f"doc_id {kind}, n_bytes long, spans array<struct<begin:long,end:long>>, kept binary"
-    return rows.select("doc_id", "content", "begins", "ends").mapInArrow(remove, schema)
+    return rows.join(spans, ["doc", "text"], "left").select("doc_id", "content", "begins", "ends").mapInArrow(remove, schema)
