@@ -8,11 +8,13 @@ excluded.  Smoothed word frequencies serve as a base to compare with.
 Contexts and words grow with the corpus, so neither is ever held in one place.
 Texts are cut into blocks, and a block's different contexts are dealt into parts
 by their last bytes: a part has all that its contexts are compared with, except
-for the few shorter ones, which every task gets.
+for the few shorter ones, which every task gets.  Different words are dealt into
+parts likewise.  There are more parts the larger the corpus is.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +29,9 @@ from shrinkscope.llm.words import NOT_SPACE, Words, runs, split_words, sum_runs
 
 SPACE, END = 0x20, 0x0A
 #: Bytes of text that a task looks at together.
-BLOCK = 6 << 20
-#: Contexts are dealt into 2**PART_BITS parts by their last NEAR bytes.
-NEAR, PART_BITS = 3, 10
+BLOCK = 9 << 20
+#: Contexts are dealt into parts by their last NEAR bytes.
+NEAR = 3
 
 
 def byte_codes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +106,8 @@ class Trie:
 
     def rate(self, codes: np.ndarray) -> np.ndarray:
         """The log10 probability of each code's byte after the bytes before it."""
+        if not len(self.codes):
+            return np.full(len(codes), self.unseen)
         score, below, waiting = np.zeros(len(codes)), np.full(len(codes), -1), np.arange(len(codes))
         for k in range(self.order, -1, -1):
             wanted = tagged(codes[waiting], k)
@@ -151,16 +155,35 @@ def count_codes(documents: DataFrame, order: int) -> DataFrame:
     return documents.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def deal(codes: np.ndarray, near: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each code's number among the different ones, these ordered by part, and where each part begins."""
+def part_bits(documents: DataFrame) -> int:
+    """For how many parts the corpus is large enough, as a power of two: one for each MB of text, 1,024 at least."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(10, (size >> 20).bit_length())
+
+
+def deal(codes: np.ndarray, near: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each code's number among the different ones, these ordered by part, the parts, and where each begins."""
     coded = pa.array(codes).dictionary_encode()
     different = coded.dictionary.to_numpy()
     last = (different >> np.uint64(8)) & np.uint64((1 << 8 * near) - 1)
-    part = (last * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PART_BITS)
+    part = (last * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
     by = np.lexsort((different, part))
     number = np.empty(len(by), np.int64)
     number[by] = np.arange(len(by))
-    return number[coded.indices.to_numpy()], different[by], np.searchsorted(part[by], np.arange((1 << PART_BITS) + 1))
+    begins = np.flatnonzero(np.diff(part[by].astype(np.int64), prepend=-1))
+    return number[coded.indices.to_numpy()], different[by], part[by][begins].astype(np.int64), begins
+
+
+def deal_words(words: Words, bits: int) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
+    """The same for words."""
+    coded = words.strings().dictionary_encode()
+    different = coded.dictionary.cast(pa.binary()).to_pylist()
+    part = np.fromiter(map(zlib.crc32, different), np.int64, len(different)) & ((1 << bits) - 1)
+    by = np.argsort(part, kind="stable")
+    number = np.empty(len(by), np.int64)
+    number[by] = np.arange(len(by))
+    begins = np.flatnonzero(np.diff(part[by], prepend=-1))
+    return number[coded.indices.to_numpy()], [different[i] for i in by], part[by][begins], begins
 
 
 def pack(values: np.ndarray, width: int) -> bytes:
@@ -201,7 +224,30 @@ def rate_parts(parts: DataFrame, trained: DataFrame, order: int) -> DataFrame:
     return parts.groupBy("at").applyInArrow(rate, "of_block long, place int, scores binary")
 
 
-NAMES = ["block", "at", "word", "n", "codes", "counts", "doc_id", "trained", "text"]
+def count_words(parts: DataFrame) -> DataFrame:
+    """Training counts of the words of each block and part (block, at, words, counts), in the words' order.
+
+    Columns: of_block, place (the part), n, and once for each part kinds and total: its
+    different training words and their occurrences.
+    """
+
+    def count(part: pa.Table) -> pa.Table:
+        lists = [x.split(b"\n") for x in part["words"].to_pylist()]
+        coded = pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode()
+        numbers = coded.indices.to_numpy()
+        n = np.bincount(numbers, unpack(part["counts"].to_pylist(), 4)).astype(np.int64)
+        ends = np.cumsum([len(words) for words in lists])
+        once = np.arange(len(lists)) == 0
+        return pa.table({
+            "of_block": part["block"], "place": part["at"],
+            "n": pa.array([pack(x, 6) for x in np.split(n[numbers], ends[:-1])], pa.binary()),
+            "kinds": once * (n > 0).sum(), "total": once * n.sum(),
+        })
+
+    return parts.groupBy("at").applyInArrow(count, "of_block long, place int, n binary, kinds long, total long")
+
+
+NAMES = ["block", "at", "words", "codes", "counts", "doc_id", "trained", "text"]
 
 
 def score(documents: DataFrame, order: int = 5) -> DataFrame:
@@ -220,10 +266,10 @@ def score(documents: DataFrame, order: int = 5) -> DataFrame:
         "doc_id", F.coalesce("trained", F.lit(False)).alias("trained"), F.col("text").cast("string").alias("text")
     )
     kind = rows.schema["doc_id"].dataType.simpleString()
-    near = min(NEAR, order)
+    near, bits = min(NEAR, order), part_bits(rows)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of texts: a row for each different word of a block, for each part of its codes, and for each text."""
+        """Blocks of texts: a row for each part of a block's words and of its codes, and for each text."""
         block = TaskContext.get().partitionId() << 32
 
         def filled(at: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
@@ -232,21 +278,24 @@ def score(documents: DataFrame, order: int = 5) -> DataFrame:
 
         for batch in runs(batches, "text", BLOCK):
             kinds = {
-                "word": pa.string(), "n": pa.int64(), "codes": pa.binary(), "counts": pa.binary(),
+                "words": pa.binary(), "codes": pa.binary(), "counts": pa.binary(),
                 "doc_id": batch.column(0).type, "trained": pa.bool_(), "text": batch.column(2).type,
             } | dict.fromkeys(("block", "at"), pa.int64())
             words = split_words(batch.column(2), NOT_SPACE)
-            coded, trained = words.strings().dictionary_encode(), batch.column(1).to_numpy(zero_copy_only=False)
-            n = len(coded.dictionary)
-            counts = np.bincount(coded.indices.to_numpy()[np.repeat(trained, words.per_text())], minlength=n)
-            yield filled(np.arange(n), word=coded.dictionary, n=pa.array(counts))
+            trained = batch.column(1).to_numpy(zero_copy_only=False)
+            numbers, different, parts, begins = deal_words(words, bits)
+            counts = np.bincount(numbers[np.repeat(trained, words.per_text())], minlength=len(different))
+            spans = [slice(*x) for x in zip(begins, np.append(begins[1:], len(different)), strict=True)] if len(parts) else []
+            yield filled(
+                parts, words=pa.array([b"\n".join(different[s]) for s in spans], pa.binary()),
+                counts=pa.array([pack(counts[s], 4) for s in spans], pa.binary()),
+            )
             codes, first = byte_codes(words, order)
-            numbers, codes, begins = deal(codes, near)
+            numbers, codes, parts, begins = deal(codes, near, bits)
             counts = np.bincount(numbers[np.repeat(trained, np.diff(first))], minlength=len(codes))
-            full = np.flatnonzero(np.diff(begins))
-            spans = [slice(begins[p], begins[p + 1]) for p in full]
+            spans = [slice(*x) for x in zip(begins, np.append(begins[1:], len(codes)), strict=True)]
             yield filled(
-                full, codes=pa.array([pack(codes[s], order + 1) for s in spans], pa.binary()),
+                parts, codes=pa.array([pack(codes[s], order + 1) for s in spans], pa.binary()),
                 counts=pa.array([pack(counts[s], 4) for s in spans], pa.binary()),
             )
             yield filled(np.arange(batch.num_rows), doc_id=batch.column(0), trained=batch.column(1), text=batch.column(2))
@@ -254,13 +303,13 @@ def score(documents: DataFrame, order: int = 5) -> DataFrame:
 
     blocks = keep(
         rows.mapInArrow(
-            cut, f"block long, at int, word string, n long, codes binary, counts binary, doc_id {kind}, trained boolean, text string"
+            cut, f"block long, at int, words binary, codes binary, counts binary, doc_id {kind}, trained boolean, text string"
         ),
         "text-blocks",
     )
-    words, texts = blocks.where("word is not null"), blocks.where("trained is not null")
-    vocabulary = keep(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "vocabulary")
-    found = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
+    texts = blocks.where("trained is not null")
+    counted = keep(count_words(blocks.where("words is not null").select("block", "at", "words", "counts")), "word-counts")
+    found = counted.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("n"), F.coalesce(F.sum("kinds"), F.lit(0)).alias("kinds")).first()
     ends = texts.where("trained").count()
     train_tokens = found.n + ends
     smooth = np.log10(train_tokens + found.kinds + (ends > 0) + 1.0)
@@ -268,13 +317,12 @@ def score(documents: DataFrame, order: int = 5) -> DataFrame:
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         texts = texts.sort_by("at").combine_chunks()  # words and codes get the same numbers as before
         words = split_words(texts["text"], NOT_SPACE)
-        numbers = words.strings().dictionary_encode().indices.to_numpy()
-        n = np.zeros(int(numbers.max(initial=-1)) + 1, np.int64)
-        counts = found.filter(pc.is_valid(found["n"]))
-        n[counts["place"].to_numpy()] = counts["n"].to_numpy()
+        of_parts = found.sort_by("place")
+        n = of_parts["n"].drop_null().to_pylist()
+        numbers = deal_words(words, bits)[0]
+        n = np.concatenate([unpack([x], 6) for x in n]).astype(np.int64) if n else np.zeros(0, np.int64)
         codes, first = byte_codes(words, order)
-        scores = found.filter(pc.is_valid(found["scores"])).sort_by("place")["scores"].to_pylist()
-        scores = np.frombuffer(b"".join(scores))[deal(codes, near)[0]]
+        scores = np.frombuffer(b"".join(of_parts["scores"].drop_null().to_pylist()))[deal(codes, near, bits)[0]]
         return pa.table({
             "doc_id": texts["doc_id"], "trained": texts["trained"], "n_tokens": words.per_text() + 1,
             "n_known": sum_runs((n > 0)[numbers], words.first) + (ends > 0), "train_tokens": np.full(texts.num_rows, train_tokens),
@@ -282,10 +330,9 @@ def score(documents: DataFrame, order: int = 5) -> DataFrame:
             "score": sum_runs(scores, first),
         })
 
-    placed = words.select(F.col("block").alias("of_block"), "at", "word").join(vocabulary, "word")
     rated = rate_parts(blocks.where("codes is not null").select("block", "at", "codes", "counts"), rows.where("trained"), order)
-    found = placed.select("of_block", F.col("at").alias("place"), "n", F.lit(None).cast("binary").alias("scores")).unionAll(
-        rated.select("of_block", "place", F.lit(None).cast("long").alias("n"), "scores")
+    found = counted.select("of_block", "place", "n", F.lit(None).cast("binary").alias("scores")).unionAll(
+        rated.select("of_block", "place", F.lit(None).cast("binary").alias("n"), "scores")
     )
     return (
         texts.select("block", "at", "doc_id", "trained", "text").groupBy("block")
