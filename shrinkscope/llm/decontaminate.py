@@ -120,7 +120,7 @@ def find_passages(index: DataFrame, passages: Passages, slop: int = 2, near_shar
                     lists: list[list[str]] = [[] for _ in range(n)]
                     for document, item in pairs:
                         lists[document].append(ids[item])
-                    columns.append(pa.array([sorted(x) for x in lists], pa.list_(pa.string())))
+                    columns.append(pa.array([sorted(set(x)) for x in lists], pa.list_(pa.string())))
                 yield pa.RecordBatch.from_arrays([doc_ids, *columns], ["doc_id", "n_words", "n_hit", "items", "near_items"])
 
     return index.mapInArrow(
@@ -172,7 +172,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 1
 
     A-Z are lower-cased; words are runs of digits, a-z and characters beyond
     ASCII.  One row for each row of ``documents``, other columns ignored: see
-    ``find_passages``.  A null text has no words.
+    ``find_passages``.  A null text has no words.  An item that ``benchmark`` holds in
+    several rows is found in any of its texts and listed once.
     """
     passages = read_passages(benchmark, size)
     return find_passages(build_index(documents, passages.vocabulary), passages)
