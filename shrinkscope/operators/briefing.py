@@ -31,6 +31,7 @@ from shrinkscope.operators.selections import (
     selection_top_lines,
     selection_totals,
     short_cells_from_products,
+    top_k,
 )
 from shrinkscope.session import materialize
 from shrinkscope.operators.views import VIEW_STATES, kpi_columns, trend_columns, view_selections
@@ -102,6 +103,8 @@ def stats_payloads(
     """
     products = materialize(product_cells(enriched))
     cell_table = materialize(cells_from_products(products))
+    if states is None:  # selections of a given family follow from small tables; others are looked at by every report
+        selections = materialize(selections)
     ids = selections.select("sel_id")
 
     def totals(keep=(), extra=()):
@@ -146,12 +149,11 @@ def stats_payloads(
     offender_entry = F.struct(
         "product_name", "periods_short", "total_shrinkage_value", "total_units_lost", "locations"
     )
-    recurring_list = _sorted_list(
-        offenders, F.struct("total_shrinkage_value", "product_name"), offender_entry,
-        "recurring_shortage_products",
-    ).withColumn(
-        "recurring_shortage_products", F.slice("recurring_shortage_products", 1, recurring_n)
+    costliest = top_k(
+        offenders, ["sel_id"], [F.col("total_shrinkage_value"), F.col("product_name")], recurring_n,
+        salt_from=["product_name"],
     )
+    recurring_list = _sorted_list(costliest, F.col("_rank"), offender_entry, "recurring_shortage_products")
 
     order = [F.abs(F.col("value_variance")).desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in LINE_TIES

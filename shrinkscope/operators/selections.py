@@ -391,9 +391,11 @@ def selection_top_lines(
     Each cell keeps its own top ``k``; every rolled cell keeps the top
     ``k`` of those; a selection takes the top ``k`` of the rolled cells it
     covers.  No stage ever holds more than ``k`` rows per cell and group.
+    Dimensions that ``states`` calls always open don't divide cells.
     """
     lines = with_dims(enriched)
-    cell_top = top_k(lines, DIMS, order, k).select(*DIMS, *columns)
+    divided = [d for d in DIMS if _state(states, d) != OPEN]
+    cell_top = top_k(lines, divided, order, k).select(*DIMS, *columns)
     width = len(DIMS)
     gids = []
     for kept in _needed_subsets(selections, [], [], states):
