@@ -54,7 +54,7 @@ def sketch(documents: DataFrame, size: int) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in runs(batches, "text"):
+        for batch in runs(batches, "text", 3 << 20):
             grams, first, n = ngrams(batch.column(1), size)
             full = np.flatnonzero(n)
             if not len(full):
@@ -186,7 +186,7 @@ def compare_exactly(documents: DataFrame, groups: DataFrame, size: int, similari
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")).join(keep(members, "members"), "id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in runs(batches, "text"):
+        for batch in runs(batches, "text", 3 << 20):
             grams, first, _ = ngrams(batch.column(1), size)
             sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), *batch.columns[2:]], ["id", "grams", "root", "tiles", "tile"])

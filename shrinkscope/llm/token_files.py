@@ -139,7 +139,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in runs(batches, "text"):
+        for batch in runs(batches, "text", 3 << 20):
             if encoder is None:
                 encoder, shard = TextEncoder(tokenizer), TaskContext.get().partitionId()
                 store, root = filesystem(folder)
