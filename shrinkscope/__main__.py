@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shrinkscope.plans import briefings, reports, uploads, views
+from shrinkscope.plans import briefings, follow_up, reports, uploads, views
 
-MODULES = (reports, uploads, views, briefings)
+MODULES = (reports, uploads, follow_up, views, briefings)
 HELPERS = {"enriched_lines", "enriched_lines_shared", "export_layout"}
 
 

@@ -181,3 +181,48 @@ def approx_quantiles(
             for i, name in enumerate(names)
         ],
     )
+
+
+def exact_running_quantiles(
+    df: DataFrame, at: str, column: str, probs: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Per value of ``at`` (such as a date), exact quantiles of ``column`` over all rows up to it.
+
+    Works like :func:`exact_quantiles`: bucket totals, here per date, place each
+    date's ranks, and only the few buckets that hold them are looked into.  The
+    table of totals has a row for each date and bucket at most, however many rows
+    there are.  Rows with a null in either column play no part.
+    """
+    values = df.select(F.col(at).alias("at"), F.col(column).cast("double").alias("v")).where("at is not null and v is not null")
+    hist = values.groupBy("at", "v").agg(F.count(F.lit(1)).alias("cnt")).withColumn("b", _log_bucket(F.col("v")))
+    by_day = hist.groupBy("b", "at").agg(F.sum("cnt").alias("cnt")).groupBy("b").agg(
+        F.map_from_entries(F.collect_list(F.struct("at", "cnt"))).alias("by_day")
+    )
+    days = hist.agg(F.array_sort(F.collect_set("at")).alias("days")).select("days").scalar()
+    cells = by_day.withColumn("days", days).select("b", "by_day", F.explode("days").alias("at"))
+    so_far = Window.partitionBy("b").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = cells.select("b", "at", F.sum(F.coalesce(F.try_element_at("by_day", F.col("at")), F.lit(0))).over(so_far).alias("bcnt"))
+    below = Window.partitionBy("at").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    placed = cells.where("bcnt > 0").select(
+        "b", "at", "bcnt", F.coalesce(F.sum("bcnt").over(below), F.lit(0)).alias("before"),
+        F.sum("bcnt").over(Window.partitionBy("at")).alias("n"),
+    )
+    ranks = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - F.lit(1))
+        for side, rank in enumerate((F.floor(pos), F.ceil(pos))):
+            ranks.append(F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), rank.cast("long").alias("r"), pos.alias("pos")))
+    wanted = placed.select(F.col("b"), F.col("at").alias("day"), "bcnt", "before", F.inline(F.array(*ranks))).where(
+        "r >= before and r < before + bcnt"
+    )
+    target = ["day", "i", "side"]
+    found = hist.join(wanted, "b").where("at <= day").groupBy(*target, "before", "r", "pos", "v").agg(F.sum("cnt").alias("cnt"))
+    within = Window.partitionBy(*target).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    picked = found.withColumn("first", F.col("before") + F.coalesce(F.sum("cnt").over(within), F.lit(0))).where(
+        "r >= first and r < first + cnt"
+    )
+    out = []
+    for i, name in enumerate(names):
+        lo, hi = (F.max(F.when((F.col("i") == i) & (F.col("side") == side), F.col("v"))) for side in (0, 1))
+        out.append(_interpolate(lo, hi, F.max(F.when(F.col("i") == i, F.col("pos")))).alias(name))
+    return picked.groupBy(F.col("day").alias(at)).agg(*out)
