@@ -24,6 +24,7 @@ from shrinkscope.llm.storage import keep
 from shrinkscope.llm.words import ALPHANUMERIC, runs, split_words
 
 SKETCH, LEVELS = 44, 4
+TILE_NGRAMS = 1_000_000  # a task compares two tiles, so some 16 MB of hashes and a few times that in work arrays
 _ODD = np.random.default_rng(7).integers(1, 1 << 63, SKETCH + 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -49,7 +50,7 @@ def ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def sketch(documents: DataFrame, size: int) -> DataFrame:
-    """Per document with a word and an id: doc_id, two checksums of its n-grams, and its sketch."""
+    """Per document with a word and an id: doc_id, two checksums of its n-grams, how many it has, and its sketch."""
     rows = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
@@ -64,12 +65,12 @@ def sketch(documents: DataFrame, size: int) -> DataFrame:
             least = np.stack([np.minimum.reduceat(grams * a, starts) >> np.uint64(33) for a in _ODD[:SKETCH]], 1)
             values = pa.array(least.astype(np.int32).ravel())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(full)), *map(pa.array, sums),
+                [batch.column(0).take(pa.array(full)), *map(pa.array, sums), pa.array(np.diff(first)[full]),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, SKETCH, dtype=np.int32)), values)],
-                ["doc_id", "check_a", "check_b", "sketch"],
+                ["doc_id", "check_a", "check_b", "length", "sketch"],
             )
 
-    return rows.mapInArrow(cut, f"doc_id {kind}, check_a long, check_b long, sketch array<int>")
+    return rows.mapInArrow(cut, f"doc_id {kind}, check_a long, check_b long, length long, sketch array<int>")
 
 
 def roots(near: np.ndarray) -> np.ndarray:
@@ -174,14 +175,17 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def compare_exactly(documents: DataFrame, groups: DataFrame, size: int, similarity: float, tile: int) -> DataFrame:
-    """Compare all texts of each group (id, root): id, links (similar texts in this tile pair), root (connected there), whole.
+    """Compare all texts of each group (id, root, length): id, links (similar texts in this tile pair), root (connected there), whole.
 
-    Groups of more than ``tile`` texts are cut into tiles, and every two tiles
-    are one task's work; ``whole`` tells that a group is one tile.
+    Groups of more than ``tile`` texts, or of more than ``TILE_NGRAMS`` n-grams, are
+    cut into tiles, and every two tiles are one task's work; ``whole`` tells that a
+    group is one tile.
     """
-    sizes = keep(groups.groupBy("root").agg(F.count("*").alias("n")), "group-sizes")
+    sizes = keep(groups.groupBy("root").agg(F.count("*").alias("n"), F.sum("length").alias("ngrams")), "group-sizes")
+    # More tiles than texts would be of no use.
+    tiles = F.least("n", F.greatest(F.ceil(F.col("n") / tile), F.ceil(F.col("ngrams") / TILE_NGRAMS)))
     members = groups.join(sizes, "root").select(
-        "id", "root", F.ceil(F.col("n") / tile).cast("int").alias("tiles")
+        "id", "root", tiles.cast("int").alias("tiles")
     ).withColumn("tile", F.expr("cast(pmod(xxhash64(id), tiles) as int)"))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")).join(keep(members, "members"), "id")
 
@@ -239,16 +243,17 @@ def join_similar(documents: DataFrame, size: int = 5, similarity: float = 0.8, r
     """
     sketches = keep(sketch(documents, size), "sketches")
     copies = keep(
-        sketches.groupBy("check_a", "check_b").agg(F.min("doc_id").cast("long").alias("id"), F.first("sketch").alias("sketch")), "texts"
+        sketches.groupBy("check_a", "check_b").agg(F.min("doc_id").cast("long").alias("id"), F.first("length").alias("length"), F.first("sketch").alias("sketch")), "texts"
     )
     groups = connect(choose_paths(copies.select("id", "sketch"), similarity, recall, small))
+    groups = groups.join(copies.select("id", "length"), "id")
     compared = keep(compare_exactly(documents, groups, size, similarity, tile), "comparisons")
     links = compared.groupBy("id").agg(F.sum("links").alias("n_links")).where("n_links > 0")
     across = connect(compared.where("not whole").select("id", F.col("root").alias("other")))
     classes = keep(
         links.join(compared.where("whole").select("id", "root").unionAll(across), "id", "left"), "classes"
     )
-    members = sketches.select("doc_id", "check_a", "check_b").join(copies.drop("sketch"), ["check_a", "check_b"]).select("doc_id", "id")
+    members = sketches.select("doc_id", "check_a", "check_b").join(copies.select("id", "check_a", "check_b"), ["check_a", "check_b"]).select("doc_id", "id")
     alone = documents.select("doc_id").join(members.select(F.col("doc_id").alias("known")).distinct(), F.col("doc_id") == F.col("known"), "left_anti")
     found = members.join(classes, "id", "left").select(
         "doc_id", F.coalesce("root", "id").alias("class_id"), F.col("id").alias("copy_of"), F.coalesce("n_links", F.lit(0)).alias("n_links")
