@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shrinkscope.operators import dimensions, enrich, kpis, listings, scorecard, stock, trends
+from shrinkscope.operators import dimensions, enrich, kpis, listings, scorecard, sketches, stock, trends
 from shrinkscope.operators import uploads as uploads_ops
 from shrinkscope.session import checkpoint_dir, materialize
 from shrinkscope.sources import export
@@ -56,6 +56,11 @@ def approx_iqr_fences(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.approx_iqr_fences(enrich.add_variances(enrich.read_values(lines)))
 
 
+def approx_trailing_fences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate outlier fences over the year up to each month, from one sketch per count date."""
+    return sketches.trailing_fences(materialize(sketches.variance_sketches(read_lines(spark, base_dir))))
+
+
 def summary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.summary_metrics(enriched_lines(spark, base_dir))
 
