@@ -19,6 +19,7 @@ adding twice; lines are appended under their batch id for the same reason.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -432,29 +433,30 @@ class _CurrentRefresh:
     bucket; every batch looks them up again.
     """
 
-    def __init__(self, files: DataFrame, state_root: str, current_dir: str, buckets: int):
-        self.files = files.select("file_id", "file_name", "uploaded_at")
+    def __init__(self, read_files: Callable[[], DataFrame], state_root: str, current_dir: str, buckets: int):
+        self.read_files = read_files
         self.lines_root = os.path.join(state_root, "lines")
         self.current_dir = current_dir
         self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        files = self.read_files().select("file_id", "file_name", "uploaded_at")
         named = batch.dropDuplicates(LINE_KEY).join(
-            self.files.select("file_id", _name_bucket(self.buckets)), "file_id", "left"
+            files.select("file_id", _name_bucket(self.buckets)), "file_id", "left"
         )
         named.write.mode("overwrite").partitionBy("name_bucket").parquet(
             _batch_dir(self.lines_root, batch_id)
         )
         landed = spark.read.option("basePath", self.lines_root).parquet(self.lines_root).drop("batch_id")
         waiting = landed.where("name_bucket is null").drop("name_bucket").join(
-            self.files.select("file_id", _name_bucket(self.buckets)), "file_id"
+            files.select("file_id", _name_bucket(self.buckets)), "file_id"
         )
         buckets = named.select("name_bucket").union(waiting.select("name_bucket")).distinct().collect()
         touched = [r[0] for r in buckets if r[0] is not None]
         affected = landed.where(F.col("name_bucket").isin(touched)).unionByName(waiting)
-        current = current_counts(affected.drop("name_bucket"), self.files).join(
-            self.files.select("file_id", _name_bucket(self.buckets)), "file_id"
+        current = current_counts(affected.drop("name_bucket"), files).join(
+            files.select("file_id", _name_bucket(self.buckets)), "file_id"
         )
         (
             current.write.mode("overwrite")
@@ -466,7 +468,7 @@ class _CurrentRefresh:
 
 def maintain_current_counts(
     stream: DataFrame,
-    files: DataFrame,
+    files: DataFrame | Callable[[], DataFrame],
     state_root: str,
     current_dir: str,
     checkpoint: str,
@@ -482,8 +484,12 @@ def maintain_current_counts(
     overwrite), so the work per batch follows the batch, not the whole
     stock-take.  The distinct touched buckets (at most ``buckets`` small
     numbers) are read back to pick the partitions.
+
+    ``files`` is the upload manifest.  A table read from files keeps the list of
+    files it had when it was read, so for a manifest that grows give a function
+    that reads it; every batch calls it once.
     """
-    refresh = _CurrentRefresh(files, state_root, current_dir, buckets)
+    refresh = _CurrentRefresh(files if callable(files) else lambda: files, state_root, current_dir, buckets)
     return _start(stream.writeStream.foreachBatch(refresh), checkpoint, "current_counts")
 
 

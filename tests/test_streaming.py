@@ -85,6 +85,25 @@ def test_lines_wait_for_their_upload_to_be_listed(spark):
     assert sorted((r.file_id, r.line_no) for r in got.collect()) == [(1, 1), (1, 2), (2, 1), (3, 1)]
 
 
+def test_a_running_query_reads_the_growing_manifest(spark):
+    """All three arrivals are batches of one query; the first upload is listed during the last one."""
+    files = [(1, "a.csv", T0), (2, "b.csv", T0), (3, "c.csv", T0)]
+    listed = iter([files[1:], files[1:], files])
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(run, "landing")
+    for rows in ARRIVALS:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    query = jobs.maintain_current_counts(
+        jobs.line_stream(spark, landing, spark.createDataFrame([], SCHEMA).schema, 1),
+        lambda: spark.createDataFrame(next(listed), "file_id bigint, file_name string, uploaded_at timestamp"),
+        os.path.join(run, "state"), os.path.join(run, "current"), os.path.join(run, "ck"),
+    )
+    query.processAllAvailable()
+    query.stop()
+    got = jobs.read_current_counts(spark, os.path.join(run, "current"))
+    assert sorted((r.file_id, r.line_no) for r in got.collect()) == [(1, 1), (1, 2), (2, 1), (3, 1)]
+
+
 def test_lateness_does_not_depend_on_the_time_zone(spark):
     line = spark.sql("select '2026-06-01' as count_date, 'W1' as location, timestamp'2026-06-14 20:00:00Z' as loaded_at")
     before = spark.conf.get("spark.sql.session.timeZone")
