@@ -190,6 +190,24 @@ def header_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def records(member: Member) -> Iterator[Member]:
+    """The records of one gzip member; some archives pack several into one.
+
+    Each has its member's offset.  Only the last one can be cut off.
+    """
+    data, at = member.data, 0
+    while True:
+        head = data.find(b"\r\n\r\n", at)
+        length = header_fields(data[at:head]).get("content-length", "") if head >= 0 else ""
+        end = head + 4 + int(length) if length.isdigit() else len(data)
+        following = data.find(b"WARC/", end, end + 16)  # two line ends stand between records
+        if following < 0:
+            yield Member(member.offset, data[at:], member.truncated)
+            return
+        yield Member(member.offset, data[at:following], False)
+        at = following
+
+
 def parse(path: str, member: Member, with_payload: bool) -> tuple:
     head, _, rest = member.data.partition(b"\r\n\r\n")
     fields = header_fields(head)
@@ -241,7 +259,7 @@ def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = 32 <
                 store, name = filesystem(path)
                 with store.open_input_file(name) as file:
                     for member in members(file, size, start, min(size, start + split_bytes)):
-                        rows.append(parse(path, member, with_payload))
+                        rows.extend(parse(path, record, with_payload) for record in records(member))
                         held += len(member.data) if with_payload else 500
                         if held >= 8 << 20:
                             yield batch()
