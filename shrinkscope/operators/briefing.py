@@ -30,7 +30,9 @@ from shrinkscope.operators.selections import (
     selection_product_shortages,
     selection_top_lines,
     selection_totals,
+    shop_names,
     short_cells_from_products,
+    short_shops,
     top_k,
 )
 from shrinkscope.session import materialize
@@ -137,22 +139,23 @@ def stats_payloads(
         F.when(F.size("accuracy_trend") >= F.lit(min_periods), F.col("accuracy_trend")),
     )
 
-    shortages = selection_product_shortages(short_cells_from_products(products), selections, states)
-    offenders = shortages.select(
+    short = short_cells_from_products(products)
+    shops = short_shops(short)
+    offenders = selection_product_shortages(short, selections, shops, min_periods).select(
         "sel_id",
         "product_name",
-        F.size("days").cast("long").alias("periods_short"),
-        F.coalesce(F.col("shrink").cast("double"), F.lit(0.0)).alias("total_shrinkage_value"),
-        F.coalesce(F.col("short_units"), F.lit(0)).cast("double").alias("total_units_lost"),
-        F.array_join("shops", ", ").alias("locations"),
-    ).where(F.col("periods_short") >= F.lit(min_periods))
+        "periods_short",
+        F.col("shrink").alias("total_shrinkage_value"),
+        F.col("short_units").alias("total_units_lost"),
+        "_shops",
+    )
     offender_entry = F.struct(
         "product_name", "periods_short", "total_shrinkage_value", "total_units_lost", "locations"
     )
     costliest = top_k(
         offenders, ["sel_id"], [F.col("total_shrinkage_value"), F.col("product_name")], recurring_n,
         salt_from=["product_name"],
-    )
+    ).withColumn("locations", shop_names(shops))
     recurring_list = _sorted_list(costliest, F.col("_rank"), offender_entry, "recurring_shortage_products")
 
     order = [F.abs(F.col("value_variance")).desc_nulls_last()] + [

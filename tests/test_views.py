@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shrinkscope.plans import view_sql, views
@@ -29,3 +31,18 @@ def test_view_job_matches_sql(spark, small_dir, odd_dir, which, name):
     result = duck(base).execute(CASES[name])
     assert df.columns == [d[0] for d in result.description]
     assert_same_rows(df.collect(), result.fetchall())
+
+
+def _saved(spark, rows):
+    schema = "view_id long, categories array<string>, locations array<string>, count_dates array<string>, only_flagged boolean"
+    return spark.createDataFrame(rows, schema)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["view_recurring_offenders"])
+def test_no_view_shuffles_its_products(spark, small_dir, name):
+    above, found, _ = _plan(getattr(views, name)(spark, small_dir)).partition("MapInArrow")
+    assert found and not re.search(r"hashpartitioning\([^)]*product_name", above)
