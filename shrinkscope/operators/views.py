@@ -37,7 +37,6 @@ from shrinkscope.operators.selections import (
     LIST_COLUMNS,
     LISTED,
     SELECTION_SCHEMA,
-    SHORT_MEASURES,
     cells,
     cells_from_products,
     own_scales,
@@ -183,23 +182,36 @@ def selection_trends(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
         F.count(F.lit(1)).alias("periods"),
     )
-    losses = selection_totals(
-        short_table, selections, keep=["day"], extra=["product_name"], states=states,
-        measures=SHORT_MEASURES,
-    ).where(
-        F.col("product_name").isNotNull() & (F.col("short_n") > 0)
-    )
-    loss = F.coalesce(F.col("shrink").cast("double"), F.lit(0.0))
-    per_product = (
-        losses.join(span, "sel_id")
-        .where(F.col("periods") >= F.lit(min_periods))
-        .groupBy("sel_id", "product_name")
-        .agg(
-            F.max(loss < F.lit(0.0)).alias("_negative"),
-            F.sum(F.when(F.col("day") == F.col("first_day"), loss).otherwise(F.lit(0.0))).alias("first_value"),
-            F.sum(F.when(F.col("day") == F.col("last_day"), loss).otherwise(F.lit(0.0))).alias("latest_value"),
-        )
-        .where(F.col("_negative"))
+    chosen = selections.join(span.where(F.col("periods") >= F.lit(min_periods)), "sel_id")
+    table = chosen.select(*SELECTION_SCHEMA, "first_day", "last_day").toArrow()
+    members, ends = Members(table), pc.unique(pa.chunked_array([*table["first_day"].chunks, *table["last_day"].chunks], pa.string()))
+    first_day, last_day = (pc.index_in(table[c], value_set=ends).to_numpy() for c in ("first_day", "last_day"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["product_name"]):
+            product, day = codes(rows["product_name"]), codes(rows["_day"])
+            end = pc.index_in(rows["_day"], value_set=ends).fill_null(-1).to_numpy()
+            losses = Exact(rows["shrink"], own_scales(rows["scale"].to_numpy(), "shrink"))
+            for selection, row in members.pairs(rows):
+                first = starts(selection, product[row], day[row])
+                loss, chosen, at = losses.sums(row, first), selection[first], row[first]
+                group = starts(chosen, product[at])
+                kept = np.flatnonzero(np.logical_or.reduceat(loss < 0, group))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        members.ids.take(pa.array(chosen[group[kept]])),
+                        rows["product_name"].combine_chunks().take(pa.array(at[group[kept]])),
+                        *(
+                            pa.array(np.add.reduceat(np.where(end[at] == days[chosen], loss, 0.0), group)[kept])
+                            for days in (first_day, last_day)
+                        ),
+                    ],
+                    ["sel_id", "product_name", "first_value", "latest_value"],
+                )
+
+    kind = selections.schema["sel_id"].dataType.simpleString()
+    per_product = together(short_table, ["product_name"], "_day").mapInArrow(
+        compare, f"sel_id {kind}, product_name string, first_value double, latest_value double"
     )
     change = F.col("latest_value") - F.col("first_value")
     return per_product.select(

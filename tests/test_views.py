@@ -44,7 +44,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["view_recurring_offenders", "view_stockout_risk"])
+@pytest.mark.parametrize("name", ["view_recurring_offenders", "view_trend_counts", "view_stockout_risk"])
 def test_no_view_shuffles_its_products(spark, small_dir, name):
     above, found, _ = _plan(getattr(views, name)(spark, small_dir)).partition("MapInArrow")
     assert found and not re.search(r"hashpartitioning\([^)]*product_name", above)
