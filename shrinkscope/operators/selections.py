@@ -433,26 +433,30 @@ def selection_top_lines(
 ) -> DataFrame:
     """Per selection, its first ``k`` lines in ``order`` with ``columns`` and ``_rank``.
 
-    Each cell keeps its own top ``k``; every rolled cell keeps the top
-    ``k`` of those; a selection takes the top ``k`` of the rolled cells it
-    covers.  No stage ever holds more than ``k`` rows per cell and group.
+    Each cell keeps its own top ``k``.  The cells of a shop lie in one task, which
+    goes through their lines in ``order`` and hands each selection its first ``k``;
+    a selection of many shops takes the top ``k`` of these.
     Dimensions that ``states`` calls always open don't divide cells.
     """
     lines = with_dims(enriched)
     divided = [d for d in DIMS if _state(states, d) != OPEN]
     cell_top = top_k(lines, divided, order, k).select(*DIMS, *columns)
-    width = len(DIMS)
-    gids = []
-    for kept in _needed_subsets(selections, [], [], states):
-        gids.append(sum(1 << (width - 1 - i) for i, d in enumerate(DIMS) if d not in kept))
-    expanded = cell_top.withColumn(
-        "gid", F.explode(F.array(*[F.lit(g).cast("long") for g in sorted(gids)]))
-    )
-    for i, d in enumerate(DIMS):
-        bit = 1 << (width - 1 - i)
-        expanded = expanded.withColumn(
-            d, F.when((F.col("gid").bitwiseAND(F.lit(bit))) != 0, F.lit(None)).otherwise(F.col(d))
-        )
-    rolled_top = top_k(expanded, ["gid", *DIMS], order, k).drop("_rank")
-    matched = _match(rolled_top, _combos(selections, [], []), [], [], columns)
-    return top_k(matched, ["sel_id"], order, k)
+    members = Members(selections.select(*SELECTION_SCHEMA).toArrow())
+
+    def hand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.full(len(members.ids), k)
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            for selection, row in members.pairs(rows, wanted > 0):
+                first = starts(selection)
+                found = np.diff(np.append(first, len(row)))
+                kept = np.flatnonzero(np.arange(len(row)) - np.repeat(first, found) < wanted[selection])
+                wanted[selection[first]] -= np.minimum(found, wanted[selection[first]])
+                ids = members.ids.take(pa.array(selection[kept]))
+                taken = rows.select(list(columns)).take(pa.array(row[kept]))
+                yield from taken.add_column(0, "sel_id", ids).combine_chunks().to_batches()
+
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shops = cell_top.repartition(tasks, "dim_location").sortWithinPartitions(*order)
+    schema = StructType([selections.schema["sel_id"], *(cell_top.schema[c] for c in columns)])
+    return top_k(shops.mapInArrow(hand_out, schema), ["sel_id"], order, k)

@@ -62,3 +62,8 @@ def test_lines_are_read_once_for_all_views(spark):
     shown = operators.view_lines(lines, saved)
     assert sorted((r.view_id, r.line_no) for r in shown.collect()) == [(1, 1), (1, 2), (2, 1), (3, 2)]
     assert len(re.findall(r"Scan ExistingRDD\[file_id", _plan(operators.view_lines(lines, saved)))) == 1
+
+
+def test_top_lines_are_not_copied_for_every_kind_of_view(spark, small_dir):
+    plan = _plan(views.view_top_discrepancies(spark, small_dir))
+    assert "MapInArrow" in plan and "gid" not in plan
