@@ -146,35 +146,44 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(self.evidence(batch) @ self.fit, -30, 30)))
 
 
-def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
-    w = np.zeros(x.shape[1])
+def logistic(evidence: DataFrame, n: int, ridge: float = 1e-2) -> np.ndarray:
+    """Weights of a logistic regression of ``toxic`` on ``x`` (``n`` numbers), by Newton's method.
+
+    Each step adds up slopes and curvatures where the rows lie.
+    """
+    w = np.zeros(n)
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge * np.eye(len(w)), x.T @ (y - p) - ridge * w)
-        w += step
+
+        def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((n, n + 1))
+            for batch in batches:
+                x, y = batch.column(0).flatten().to_numpy().reshape(-1, n), batch.column(1).to_numpy()
+                p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+                total += np.column_stack([(x.T * (p * (1 - p))) @ x, x.T @ (y - p)])
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["total"])
+
+        parts = evidence.mapInArrow(slopes, "total array<double>").collect()
+        total = np.sum(sorted(r.total for r in parts), axis=0).reshape(n, n + 1)
+        step = np.linalg.solve(total[:, :n] + ridge * np.eye(n), total[:, n] - ridge * w)
+        w = w + step
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
-def train(documents: DataFrame, labels: DataFrame, most_each: int = 5_000, least_documents: int = 3) -> Classifier:
-    """Learn from the documents labelled toxic (1) or not (0) in ``labels`` (doc_id, toxic).
+def train(documents: DataFrame, labels: DataFrame, least_documents: int = 3) -> Classifier:
+    """Learn from all documents labelled toxic (1) or not (0) in ``labels`` (doc_id, toxic).
 
-    Of each label at most ``most_each`` documents are used, chosen by a hash of
-    their id.  A word or word beginning becomes a mark if it stands in at least
+    A word or word beginning becomes a mark if it stands in at least
     ``least_documents`` toxic documents and in a ten times larger share of them
     than of the others.  With one label alone every text scores one half.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = [
-        labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_each) for k in (0, 1)
-    ]
-    sample = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(
-        F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id"
-    ).select("text", "toxic")
-    sample = sample.persist()
-    model = letter_model(sample)
+    # Labels grow with the documents, so they are not sent to every task.
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    labelled = texts.join(labels.hint("shuffle_hash"), "doc_id").select("text", "toxic")
+    labelled = labelled.persist()
+    model = letter_model(labelled)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model)
@@ -190,10 +199,10 @@ def train(documents: DataFrame, labels: DataFrame, most_each: int = 5_000, least
                 table = table.group_by("feature").aggregate([("toxic", "sum"), ("toxic", "count")])
                 yield from table.select(["feature", "toxic_sum", "toxic_count"]).combine_chunks().to_batches()
 
-    n = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    n = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     bad, good = n.get(1, 0), n.get(0, 0)
     found = (
-        sample.mapInArrow(count, "feature string, toxic_sum long, toxic_count long")
+        labelled.mapInArrow(count, "feature string, toxic_sum long, toxic_count long")
         .groupBy("feature").agg(F.sum("toxic_sum").alias("bad"), F.sum(F.expr("toxic_count - toxic_sum")).alias("good"))
         .where((F.col("bad") >= least_documents) & (F.col("bad") * (good + 1) >= 10 * (F.col("good") + 0.5) * (bad + 1)))
     )
@@ -202,15 +211,14 @@ def train(documents: DataFrame, labels: DataFrame, most_each: int = 5_000, least
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches, "text"):
-            x = classifier.evidence(batch)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, x.T), batch.column(1)], ["a", "b", "c", "d", "toxic"])
+            x = pa.array([*classifier.evidence(batch)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([x, batch.column(1).cast(pa.float64())], ["x", "toxic"])
 
     if bad and good:
-        kind = sample.schema["toxic"].dataType.simpleString()
-        table = sample.mapInArrow(weigh, f"a double, b double, c double, d double, toxic {kind}").toArrow()
-        x = np.stack([table[c].to_numpy() for c in "abcd"], 1)
-        classifier.fit = logistic(x, table["toxic"].to_numpy().astype(float))
-    sample.unpersist()
+        evidence = labelled.mapInArrow(weigh, "x array<double>, toxic double").persist()
+        classifier.fit = logistic(evidence, len(classifier.fit))
+        evidence.unpersist()
+    labelled.unpersist()
     return classifier
 
 

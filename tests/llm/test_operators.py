@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shrinkscope.llm import (
@@ -360,3 +361,13 @@ def test_similar_texts_meet_with_the_stated_recall_however_large_their_buckets(s
     links = near_duplicates.choose_paths(texts, 0.8, 0.995, small).distinct().collect()
     met = {r.id // 2 for r in links if r.id // 2 == r.other // 2}
     assert len(met) >= (0.993 if small == 1 else 0.999) * len(one)
+
+
+def test_toxic_marks_are_learned_from_all_labels(spark):
+    # Made-up texts: a made-up insult stands only in the toxic ones that come last by a hash of their number.
+    rows = spark.range(10_400).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    text = F.when((F.col("toxic") == 1) & (place > 5_000), "you grumfuzz").otherwise("you there")
+    rows = rows.withColumn("text", text).localCheckpoint()
+    classifier = toxicity.train(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    assert "grumfuzz " in classifier.marks.to_pylist()
