@@ -5,20 +5,10 @@ from __future__ import annotations
 import posixpath
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
 
-from shrinkscope.session import shared_folder
+from shrinkscope.session import keep, shared_folder
 
-
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet to the shared folder and return the written table.
-
-    Later steps then read files instead of computing ``df`` again, also
-    after an executor is lost.
-    """
-    path = shared_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["filesystem", "keep", "publish", "shared_folder"]
 
 
 def filesystem(path: str) -> tuple[fs.FileSystem, str]:

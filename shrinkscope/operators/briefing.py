@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from shrinkscope.functions.measures import round_half_even
 from shrinkscope.operators.listings import LINE_TIES
 from shrinkscope.operators.selections import (
+    CELL_MEASURES,
     LISTED,
     OPEN,
-    cells_from_products,
-    product_cells,
+    cells,
     selection_product_shortages,
     selection_top_lines,
     selection_totals,
     shop_names,
-    short_cells_from_products,
+    short_lines,
     short_shops,
     top_k,
 )
@@ -103,18 +103,17 @@ def stats_payloads(
     ``states`` describes how the selections use each dimension (see
     :func:`shrinkscope.operators.selections.selection_totals`).
     """
-    products = materialize(product_cells(enriched))
-    cell_table = materialize(cells_from_products(products))
+    cell_table = materialize(cells(enriched))
     if states is None:  # selections of a given family follow from small tables; others are looked at by every report
         selections = materialize(selections)
     ids = selections.select("sel_id")
 
-    def totals(keep=(), extra=()):
-        return selection_totals(cell_table, selections, keep, extra, states)
+    def totals(keep=(), measures=CELL_MEASURES):
+        return selection_totals(cell_table, selections, keep, states=states, measures=measures)
 
     heads = _headline(ids.join(totals(), "sel_id", "left"))
 
-    by_cat = totals(keep=["category"]).where(
+    by_cat = totals(["category"], ["net"]).where(
         F.col("category").isNotNull()
     )
     net = F.coalesce(F.col("net").cast("double"), F.lit(0.0))
@@ -123,7 +122,7 @@ def stats_payloads(
         F.struct(F.col("category"), net.alias("value_variance")), "value_variance_by_category",
     )
 
-    by_loc = totals(keep=["location"]).where(
+    by_loc = totals(["location"], ["shrink", "short_n"]).where(
         F.col("location").isNotNull() & (F.col("short_n") > 0)
     )
     loss = F.coalesce(F.col("shrink").cast("double"), F.lit(0.0))
@@ -132,16 +131,15 @@ def stats_payloads(
         F.struct(F.col("location"), loss.alias("shrinkage_value")), "shrinkage_by_location",
     )
 
-    by_day = totals(keep=["day"]).where(F.col("day").isNotNull())
+    by_day = totals(["day"], ["records", "exact_n", "net", "abs_net"]).where(F.col("day").isNotNull())
     day_entry = F.struct(F.to_date("day").alias("count_date"), *trend_columns())
     trend_list = _sorted_list(by_day, F.col("day"), day_entry, "accuracy_trend").withColumn(
         "accuracy_trend",
         F.when(F.size("accuracy_trend") >= F.lit(min_periods), F.col("accuracy_trend")),
     )
 
-    short = short_cells_from_products(products)
-    shops = short_shops(short)
-    offenders = selection_product_shortages(short, selections, shops, min_periods).select(
+    shops = short_shops(cell_table, "dim_location")
+    offenders = selection_product_shortages(short_lines(enriched), selections, shops, min_periods).select(
         "sel_id",
         "product_name",
         "periods_short",

@@ -16,7 +16,8 @@ pairing lines with selections:
 3. each selection is exploded into a handful of combinations of its list
    values (one row per listed value, one "any" row per null list) and
    equi-joined with the rolled cells on the grouping id and the dimension
-   values.  The join work grows with selections times their list lengths.
+   values.  Lists of dimensions that a report is broken down by are looked
+   into instead.  The join work grows with selections times their list lengths.
 
 Selections are a DataFrame with columns ``sel_id`` (any type),
 ``categories``, ``locations``, ``days`` (arrays of strings or null),
@@ -37,7 +38,7 @@ from pyspark.sql.types import StructType
 
 from shrinkscope.functions.measures import at_scale, from_scale, scale_of
 from shrinkscope.operators.kpis import count_where, is_exact, is_over, is_short, qty, value
-from shrinkscope.operators.members import Exact, Members, bits, codes, starts, together, whole_groups
+from shrinkscope.operators.members import Exact, Members, bits, codes, starts, whole_groups
 
 # Dimensions a selection filters on, in grouping order.  They are copies of
 # line columns under their own names, so rolled-up (nulled) dimensions never
@@ -200,6 +201,20 @@ def short_cells_from_products(product_table: DataFrame) -> DataFrame:
     )
 
 
+def short_lines(enriched: DataFrame) -> DataFrame:
+    """Short lines of known products as rows of ``short_cells_from_products``, each line for itself."""
+    return _scaled_values(with_dims(enriched).where(F.col("product_name").isNotNull() & is_short())).select(
+        *DIMS,
+        "product_name",
+        "scale",
+        F.col("_value").alias("shrink"),
+        F.col("_units").alias("short_units"),
+        F.lit(1).cast("long").alias("short_n"),
+        F.col("dim_day").alias("_day"),
+        F.col("dim_location").alias("_shop"),
+    )
+
+
 def _subsets(items: Sequence[str]):
     for r in range(len(items) + 1):
         yield from combinations(items, r)
@@ -266,17 +281,22 @@ def _rollup(
 
 
 def _combos(selections: DataFrame, keep: Sequence[str], extra: Sequence[str]) -> DataFrame:
-    """One row per combination of a selection's list values, with its grouping id."""
+    """One row per combination of a selection's list values, with its grouping id.
+
+    Lists of ``keep`` dimensions stay whole, in ``_listed_`` columns.
+    """
     rollable = [d for d in DIMS if d not in keep]
     order = [*keep, *extra, *rollable]
     width = len(order)
     df = selections
     for dim, list_col in LIST_COLUMNS.items():
+        df = df.withColumn(f"_open_{dim}", F.col(list_col).isNull())
+        if dim in keep:
+            df = df.withColumn(f"_listed_{dim}", F.col(list_col))
+            continue
         cleaned = F.array_distinct(F.array_compact(F.col(list_col)))
         values = F.coalesce(cleaned, F.array(F.lit(None).cast("string")))
-        df = df.withColumn(f"_open_{dim}", F.col(list_col).isNull()).withColumn(
-            dim, F.explode(values)
-        )
+        df = df.withColumn(dim, F.explode(values))
     df = df.withColumn("_open_dim_is_anomaly", ~F.coalesce(F.col("only_flagged"), F.lit(False)))
     df = df.withColumn("dim_is_anomaly", F.when(~F.col("_open_dim_is_anomaly"), F.lit(True)))
     df = df.withColumn("_open_dim_complete", ~F.coalesce(F.col("complete_only"), F.lit(False)))
@@ -285,40 +305,26 @@ def _combos(selections: DataFrame, keep: Sequence[str], extra: Sequence[str]) ->
     for dim in rollable:
         bit = 1 << (width - 1 - order.index(dim))
         gid = gid + F.when(F.col(f"_open_{dim}"), F.lit(bit)).otherwise(F.lit(0))
-    return df.withColumn("gid", gid).select(
-        "sel_id", "gid", *DIMS, *[f"_open_{d}" for d in keep]
-    )
+    return df.withColumn("gid", gid).select("sel_id", "gid", *rollable, *[f"_listed_{d}" for d in keep])
 
 
 def _match(rolled: DataFrame, combos: DataFrame, keep: Sequence[str], extra: Sequence[str],
            columns: Sequence[str]) -> DataFrame:
     """Rolled cells each selection combination covers, tagged with ``sel_id``."""
-    rollable = [d for d in DIMS if d not in keep]
-    parts = []
-    for free in _subsets(list(keep)):
-        pattern = F.lit(True)
-        for d in keep:
-            pattern = pattern & (F.col(f"_open_{d}") if d in free else ~F.col(f"_open_{d}"))
-        c = combos.where(pattern).alias("c")
-        r = rolled.alias("r")
-        cond = F.col("c.gid") == F.col("r.gid")
-        for d in rollable:
+    c, r = combos.alias("c"), rolled.alias("r")
+    cond = F.col("c.gid") == F.col("r.gid")
+    for d in DIMS:
+        if d in keep:
+            listed = F.col(f"c._listed_{d}")
+            cond = cond & (listed.isNull() | F.array_contains(listed, F.col(f"r.{d}")))
+        else:
             cond = cond & F.col(f"c.{d}").eqNullSafe(F.col(f"r.{d}"))
-        for d in keep:
-            if d not in free:
-                cond = cond & (F.col(f"c.{d}") == F.col(f"r.{d}"))
-        parts.append(
-            c.join(r, cond).select(
-                F.col("c.sel_id").alias("sel_id"),
-                *[F.col(f"r.{d}").alias(_plain(d)) for d in keep],
-                *[F.col(f"r.{k}").alias(k) for k in extra],
-                *[F.col(f"r.{m}").alias(m) for m in columns],
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return c.join(r, cond).select(
+        F.col("c.sel_id").alias("sel_id"),
+        *[F.col(f"r.{d}").alias(_plain(d)) for d in keep],
+        *[F.col(f"r.{k}").alias(k) for k in extra],
+        *[F.col(f"r.{m}").alias(m) for m in columns],
+    )
 
 
 def selection_totals(
@@ -343,9 +349,22 @@ def selection_totals(
     return _totals(matched, ["sel_id", *[_plain(k) for k in keep], *extra], measures)
 
 
-def short_shops(short_table: DataFrame) -> list[str]:
-    """Names of all shops with short lines, in order."""
-    return sorted(r[0] for r in short_table.select("_shop").where("_shop is not null").distinct().collect())
+def short_shops(table: DataFrame, column: str = "_shop") -> list[str]:
+    """Names of all shops in a table of short lines or of cells with short lines, in order."""
+    return sorted(r[0] for r in table.where(F.col(column).isNotNull() & (F.col("short_n") > 0)).select(column).distinct().collect())
+
+
+def _product_cells_together(short_table: DataFrame) -> DataFrame:
+    """Short lines or cells summed up to cells, those of a product in one task and by day.
+
+    Lines are dealt by product before they are summed, so that they are shuffled once.
+    """
+    cell = ["product_name", "_day", "_shop", *DIMS, "scale"]
+    tasks = int(short_table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = short_table.select(*DIMS, "product_name", "scale", "shrink", "short_units").repartition(tasks, "product_name")
+    summed = dealt.groupBy("product_name", *DIMS, "scale").agg(F.sum("shrink").alias("shrink"), F.sum("short_units").alias("short_units"))
+    own = summed.withColumns({"_day": F.col("dim_day"), "_shop": F.col("dim_location")})
+    return own.select(*cell, "shrink", "short_units").sortWithinPartitions("product_name", "_day")
 
 
 def selection_product_shortages(
@@ -389,7 +408,7 @@ def selection_product_shortages(
                 )
 
     kind = selections.schema["sel_id"].dataType.simpleString()
-    return together(short_table, ["product_name"], "_day").mapInArrow(
+    return _product_cells_together(short_table).mapInArrow(
         add_up,
         f"sel_id {kind}, product_name string, shrink double, short_units double, periods_short long, _shops array<long>",
     )
@@ -423,6 +442,24 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
     ).where(F.col("_rank") <= F.lit(k))
 
 
+# The line column that tells a dimension's values apart.
+_LINE_COLUMNS = {"dim_category": "category", "dim_location": "location", "dim_day": "count_date", "dim_is_anomaly": "is_anomaly"}
+
+
+def _first_lines(enriched: DataFrame, divided: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` lines in ``order`` of each cell, cells being told apart by ``divided``.
+
+    Each task first drops what is not among the first ``k`` of its own lines of a
+    cell, so a large cell is not gathered whole.
+    """
+    if not divided:
+        return enriched.orderBy(*order).limit(k)
+    keys = [F.col(c) for d, c in _LINE_COLUMNS.items() if d in divided]
+    if "dim_complete" in divided:
+        keys += [F.col(c).isNull() for d, c in _LINE_COLUMNS.items() if d in LIST_COLUMNS and d not in divided]
+    return enriched.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("_place") <= k).drop("_place")
+
+
 def selection_top_lines(
     enriched: DataFrame,
     selections: DataFrame,
@@ -438,9 +475,8 @@ def selection_top_lines(
     a selection of many shops takes the top ``k`` of these.
     Dimensions that ``states`` calls always open don't divide cells.
     """
-    lines = with_dims(enriched)
     divided = [d for d in DIMS if _state(states, d) != OPEN]
-    cell_top = top_k(lines, divided, order, k).select(*DIMS, *columns)
+    cell_top = with_dims(_first_lines(enriched, divided, order, k)).select(*DIMS, *columns)
     members = Members(selections.select(*SELECTION_SCHEMA).toArrow())
 
     def hand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -456,7 +492,7 @@ def selection_top_lines(
                 taken = rows.select(list(columns)).take(pa.array(row[kept]))
                 yield from taken.add_column(0, "sel_id", ids).combine_chunks().to_batches()
 
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shops = cell_top.repartition(tasks, "dim_location").sortWithinPartitions(*order)
     schema = StructType([selections.schema["sel_id"], *(cell_top.schema[c] for c in columns)])
     return top_k(shops.mapInArrow(hand_out, schema), ["sel_id"], order, k)

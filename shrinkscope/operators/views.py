@@ -45,6 +45,7 @@ from shrinkscope.operators.selections import (
     selection_totals,
     shop_names,
     short_cells_from_products,
+    short_lines,
     short_shops,
     with_dims,
 )
@@ -301,7 +302,7 @@ def view_loss_breakdown(
 
 def view_recurring_offenders(enriched: DataFrame, views: DataFrame, min_periods: int = 2) -> DataFrame:
     """Per view, the products short on at least ``min_periods`` of the count dates it shows."""
-    short = materialize(short_cells_from_products(product_cells(enriched)))
+    short = short_lines(enriched)
     shops = short_shops(short)
     found = selection_product_shortages(short, view_selections(views), shops, min_periods)
     return found.select(
