@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shrinkscope.operators import selections
-from shrinkscope.operators.briefing import location_selections
+from shrinkscope.operators.briefing import location_selections, question_selections
 from shrinkscope.operators.enrich import enrich_lines
 from shrinkscope.operators.listings import LINE_TIES, line_order
 from shrinkscope.plans import reports
@@ -67,3 +67,23 @@ def test_first_lines_of_a_cell_are_gathered_once(spark):
 def test_lines_read_in_several_passes_are_parsed_once(spark, small_dir):
     plan = reports.enriched_lines_shared(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" not in plan and "regexp" not in plan
+
+def test_question_scopes_total_as_their_lines(spark):
+    lines = made_up_lines(spark)
+    views = spark.createDataFrame(
+        [(7, ["Category 1"], None, [DAYS[0]], False)],
+        "view_id long, categories array<string>, locations array<string>, count_dates array<string>, only_flagged boolean",
+    )
+    asked = dt.datetime(2025, 4, 1)
+    questions = spark.createDataFrame(  # questions made up for this test
+        [(1, 7, " shop 0 ", "Why?", asked), (2, None, None, "How much?", asked), (3, 8, None, "Where?", asked)],
+        "question_id long, view_id long, location string, question string, asked_at timestamp",
+    )
+    totals = selections.selection_totals(
+        selections.cells(lines), question_selections(lines, views, questions), keep=["location"], measures=["records"]
+    )
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("Expand") == 1
+    rows, found = lines.collect(), {(r.sel_id, r.location): r.records for r in totals.collect()}
+    in_view = [r for r in rows if r.category == "Category 1" and r.count_date.isoformat() == DAYS[0] and r.location == "Shop 0"]
+    expected = {(2, f"Shop {i}"): sum(r.location == f"Shop {i}" for r in rows) for i in range(3)}
+    assert found == expected | ({(1, "Shop 0"): len(in_view)} if in_view else {})
