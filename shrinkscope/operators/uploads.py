@@ -56,9 +56,15 @@ def reader_routing(files: DataFrame) -> DataFrame:
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per upload line: copies of a redelivered line (identical rows) collapse.
 
-    Nothing else is merged: lines of different uploads stay separate.
+    Nothing else is merged: lines of different uploads stay separate.  Few uploads
+    hold a line twice.  They are found by their line numbers alone, so only their
+    lines are shuffled whole; all others stay where they lie.
     """
-    return lines.dropDuplicates(list(LINE_KEY))
+    seen = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    repeated = F.broadcast(seen.select(F.col("file_id").alias("_repeated")).distinct())
+    of_repeated = F.col("file_id").eqNullSafe(F.col("_repeated"))
+    once = lines.join(repeated, of_repeated, "left_anti")
+    return once.unionByName(lines.join(repeated, of_repeated, "left_semi").dropDuplicates(list(LINE_KEY)))
 
 
 def upload_versions(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -84,9 +90,13 @@ def upload_versions(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def current_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The current stock-take: only each file name's latest upload, each line once."""
+    """The current stock-take: only each file name's latest upload, each line once.
+
+    The ids of these uploads go to every task, so that lines are not shuffled to
+    meet them; an upload has hundreds of lines.
+    """
     current = upload_versions(lines, files).where(F.col("is_current")).select("file_id")
-    return dedupe_lines(lines.join(current, "file_id", "left_semi"))
+    return dedupe_lines(lines.join(F.broadcast(current), "file_id", "left_semi"))
 
 
 def correction_deltas(lines: DataFrame, files: DataFrame) -> DataFrame:

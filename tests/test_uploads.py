@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shrinkscope.operators import enrich, kpis, stock
+from shrinkscope.operators.uploads import dedupe_lines
 from shrinkscope.plans import upload_sql, uploads
 from shrinkscope.sources import csv_uploads
 from shrinkscope.sources.tables import REQUIRED_COLUMNS
@@ -142,3 +143,13 @@ def test_an_empty_first_field_leaves_the_others_in_place(spark):
     blobs = spark.createDataFrame([(1, "a.csv", None, body)], "file_id long, file_name string, uploaded_at timestamp, body string")
     lines = csv_uploads.ingest_uploads(blobs).orderBy("line_no").collect()
     assert [tuple(r)[2:] for r in lines] == [(None, "Beef", None, "Shop", "1", "2", "3", None, None), (None,) * 9]
+
+
+def test_only_lines_of_repeated_uploads_are_shuffled_whole(spark):
+    # Made-up lines: upload 2 came twice, upload 3 has two lines without a number.
+    rows = [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, 1, "c"), (2, 2, "d"), (2, 2, "d"), (3, None, "e"), (3, None, "e"), (4, 1, "a")]
+    lines = spark.createDataFrame(rows, "file_id long, line_no int, notes string")
+    kept = dedupe_lines(lines)
+    assert sorted(kept.collect(), key=str) == sorted(set(lines.collect()), key=str)
+    plan = kept._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "LeftAnti" in plan.toString()
