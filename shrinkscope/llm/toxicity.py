@@ -174,6 +174,8 @@ def logistic(evidence: DataFrame, n: int, ridge: float = 1e-2) -> np.ndarray:
 def train(documents: DataFrame, labels: DataFrame, least_documents: int = 3) -> Classifier:
     """Learn from all documents labelled toxic (1) or not (0) in ``labels`` (doc_id, toxic).
 
+    How letters follow each other is learned from all ``documents``, labelled or not.
+
     A word or word beginning becomes a mark if it stands in at least
     ``least_documents`` toxic documents and in a ten times larger share of them
     than of the others.  With one label alone every text scores one half.
@@ -183,7 +185,7 @@ def train(documents: DataFrame, labels: DataFrame, least_documents: int = 3) ->
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     labelled = texts.join(labels.hint("shuffle_hash"), "doc_id").select("text", "toxic")
     labelled = labelled.persist()
-    model = letter_model(labelled)
+    model = letter_model(texts)  # spelling needs no labels, so every document teaches it
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model)

@@ -371,3 +371,14 @@ def test_toxic_marks_are_learned_from_all_labels(spark):
     rows = rows.withColumn("text", text).localCheckpoint()
     classifier = toxicity.train(rows.drop("toxic"), rows.select("doc_id", "toxic"))
     assert "grumfuzz " in classifier.marks.to_pylist()
+
+
+def test_spelling_is_learned_from_documents_without_labels_too(spark):
+    # Made-up texts: only those without a label hold q followed by z.
+    rows = [(i, "a plain word" if i < 20 else "qz qzqz qz") for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = table.where("doc_id < 20").selectExpr("doc_id", "doc_id % 2 as toxic")
+    q, z = (toxicity.ALPHABET.index(c) for c in "qz")
+    model = toxicity.train(table, labels).model
+    assert model[-1, q, z] == max(model[-1, q])
+    assert np.allclose(model, toxicity.letter_model(table))
