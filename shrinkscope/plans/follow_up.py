@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkscope.operators import follow_up, uploads
-from shrinkscope.operators.enrich import add_variances, enrich, read_values
-from shrinkscope.session import materialize
+from shrinkscope.operators.enrich import add_variances, flag_kept_lines, read_values
+from shrinkscope.session import keep
 from shrinkscope.sources.tables import read_table
 
 _COLUMNS = ("file_id", "line_no", "product_name", "location", "count_date", "expected_qty", "counted_qty", "unit_cost")
@@ -20,9 +20,9 @@ def _current_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _judged_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same lines with outlier flags, for jobs that read them several times."""
+    """The same lines with outlier flags, for jobs that read them several times; text is read once."""
     current = uploads.current_counts(read_table(spark, base_dir, "count_lines"), read_table(spark, base_dir, "count_files"))
-    return materialize(enrich(current).select(*_COLUMNS, *_MEASURES, "is_anomaly"))
+    return flag_kept_lines(keep(read_values(current).select(*_COLUMNS), "current_lines"))
 
 
 def month_end_valuation(spark: SparkSession, base_dir: str) -> DataFrame:

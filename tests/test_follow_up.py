@@ -102,3 +102,8 @@ def test_empty_stock_take(spark):
     judged = enrich(lines)
     for report in (follow_up.month_end_valuation, follow_up.misplaced_stock, follow_up.recount_list, follow_up.anomalies_when_counted):
         assert report(judged).collect() == []
+
+
+def test_lines_read_several_times_are_kept_in_files(spark, small_dir):
+    kept = jobs._judged_lines(spark, small_dir)
+    assert kept.inputFiles() and kept.where("is_anomaly").count() > 0
