@@ -66,7 +66,7 @@ def refresh(spark: SparkSession, store: str, landed: DataFrame, files: DataFrame
     columns = ["file_id", "file_name", "uploaded_at"]
     uploads = files.select(columns).unionAll(run.committed("uploads", UPLOADS)).unionAll(new_uploads).dropDuplicates(["file_id"])
     lines = landed.select(*LINE_COLUMNS, "loaded_at").unionAll(run.committed("landed", LANDED)).unionAll(new_lines)
-    counted = dedupe_lines(lines.join(latest_uploads(lines, uploads), "file_id", "left_semi"))
+    counted = dedupe_lines(lines.join(F.broadcast(latest_uploads(lines, uploads)), "file_id", "left_semi"))
     scores = run.write("scores", location_scorecard(enrich(run.write("current", counted))))
     run.commit()
     return scores
