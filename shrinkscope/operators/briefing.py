@@ -17,7 +17,7 @@ requests are returned as text for whichever service writes the briefing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shrinkscope.functions.measures import round_half_even
@@ -27,13 +27,13 @@ from shrinkscope.operators.selections import (
     LISTED,
     OPEN,
     cells,
+    first_ranked,
     selection_product_shortages,
     selection_top_lines,
     selection_totals,
     shop_names,
     short_lines,
     short_shops,
-    top_k,
 )
 from shrinkscope.session import materialize
 from shrinkscope.operators.views import VIEW_STATES, kpi_columns, trend_columns, view_selections
@@ -139,7 +139,7 @@ def stats_payloads(
     )
 
     shops = short_shops(cell_table, "dim_location")
-    offenders = selection_product_shortages(short_lines(enriched), selections, shops, min_periods).select(
+    offenders = selection_product_shortages(short_lines(enriched), selections, shops, min_periods, recurring_n).select(
         "sel_id",
         "product_name",
         "periods_short",
@@ -150,9 +150,8 @@ def stats_payloads(
     offender_entry = F.struct(
         "product_name", "periods_short", "total_shrinkage_value", "total_units_lost", "locations"
     )
-    costliest = top_k(
-        offenders, ["sel_id"], [F.col("total_shrinkage_value"), F.col("product_name")], recurring_n,
-        salt_from=["product_name"],
+    costliest = first_ranked(
+        offenders, ["sel_id"], [F.col("total_shrinkage_value"), F.col("product_name")], recurring_n
     ).withColumn("locations", shop_names(shops))
     recurring_list = _sorted_list(costliest, F.col("_rank"), offender_entry, "recurring_shortage_products")
 
@@ -254,6 +253,16 @@ def question_selections(enriched: DataFrame, views: DataFrame, questions: DataFr
     )
 
 
+def with_shared_scopes(selections: DataFrame) -> DataFrame:
+    """Add ``scope_id``: the smallest ``sel_id`` among selections that keep the same lines by equal lists.
+
+    Many questions are about the whole chain or the same shop; their figures are computed once.
+    """
+    lists = [F.array_sort(F.array_distinct(c)) for c in ("categories", "locations", "days")]
+    same = Window.partitionBy(*lists, "only_flagged", "complete_only")
+    return selections.withColumn("scope_id", F.min("sel_id").over(same))
+
+
 def payload_json(payloads: DataFrame) -> Column:
     """The seven payload fields as one JSON document (nulls written, dates yyyy-MM-dd)."""
     return F.to_json(F.struct(*PAYLOAD_FIELDS), {"ignoreNullFields": "false"})

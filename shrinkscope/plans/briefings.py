@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shrinkscope.operators import briefing
 from shrinkscope.operators.views import view_selections
 from shrinkscope.plans.reports import enriched_lines_shared as enriched_lines
+from shrinkscope.session import materialize
 from shrinkscope.sources.tables import read_table
 
 
@@ -58,14 +59,14 @@ def question_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = enriched_lines(spark, base_dir)
     views = read_table(spark, base_dir, "view_requests", spread=False)
     questions = read_table(spark, base_dir, "questions", spread=False)
-    scopes = briefing.question_selections(lines, views, questions)
-    payloads = briefing.stats_payloads(lines, scopes)
+    scopes = materialize(briefing.with_shared_scopes(briefing.question_selections(lines, views, questions)))
+    payloads = briefing.stats_payloads(lines, scopes.where("sel_id = scope_id").drop("scope_id"))
     asked = questions.select(
         F.col("question_id").alias("sel_id"),
         F.regexp_replace("question", r"^\s+|\s+$", "").alias("_question"),
-    )
-    with_json = payloads.select("sel_id", briefing.payload_json(payloads).alias("payload_json"))
-    return with_json.join(asked, "sel_id").select(
+    ).join(scopes.select("sel_id", "scope_id"), "sel_id")
+    with_json = payloads.select(F.col("sel_id").alias("scope_id"), briefing.payload_json(payloads).alias("payload_json"))
+    return with_json.join(asked, "scope_id").select(
         F.col("sel_id").alias("question_id"),
         "payload_json",
         briefing.question_prompt(F.col("_question"), F.col("payload_json")).alias("prompt"),

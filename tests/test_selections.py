@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shrinkscope.operators import selections
-from shrinkscope.operators.briefing import location_selections, question_selections
+from shrinkscope.operators import members, selections
+from shrinkscope.operators.briefing import location_selections, question_selections, with_shared_scopes
 from shrinkscope.operators.enrich import enrich_lines
 from shrinkscope.operators.listings import LINE_TIES, line_order
 from shrinkscope.plans import reports
@@ -87,3 +88,20 @@ def test_question_scopes_total_as_their_lines(spark):
     in_view = [r for r in rows if r.category == "Category 1" and r.count_date.isoformat() == DAYS[0] and r.location == "Shop 0"]
     expected = {(2, f"Shop {i}"): sum(r.location == f"Shop {i}" for r in rows) for i in range(3)}
     assert found == expected | ({(1, "Shop 0"): len(in_view)} if in_view else {})
+
+
+def test_questions_about_the_same_lines_share_a_scope(spark):
+    # Selections made up for the test; the third names the second's shops in another order.
+    rows = [(3, None, None), (5, None, ["W1", "W2"]), (4, None, ["W2", "W1", "W1"]), (1, None, None), (2, [], None)]
+    made = spark.createDataFrame(rows, "sel_id long, categories array<string>, locations array<string>").selectExpr(
+        "*", "cast(null as array<string>) as days", "false as only_flagged", "false as complete_only"
+    )
+    assert {r.sel_id: r.scope_id for r in with_shared_scopes(made).collect()} == {1: 1, 3: 1, 5: 4, 4: 4, 2: 2}
+
+
+def test_first_of_each_keeps_the_first_rows_of_all_batches(monkeypatch):
+    monkeypatch.setattr(members, "BLOCK", 64)  # so that rows are dropped several times on the way
+    values = [(i % 3, float(i * 7 % 50)) for i in range(50)]
+    batches = [pa.RecordBatch.from_pylist([{"key": k, "x": x} for k, x in values[i : i + 5]]) for i in range(0, 50, 5)]
+    got = pa.Table.from_batches(members.first_of_each(batches, "key", ["x"], 2)).to_pylist()
+    assert [(r["key"], r["x"]) for r in got] == [(k, x) for k in range(3) for x in sorted(x for j, x in values if j == k)[:2]]
