@@ -53,15 +53,34 @@ def reader_routing(files: DataFrame) -> DataFrame:
     )
 
 
+# Line numbers that share one number whose bits tell which of them an upload has.
+BLOCK_LINES = 60
+
+
+def line_bit() -> tuple[Column, Column]:
+    """The block that a line's number is in, and its bit there."""
+    bit = F.expr(f"shiftleft(1L, pmod(line_no, {BLOCK_LINES}))")
+    return F.floor(F.col("line_no") / F.lit(BLOCK_LINES)).alias("block"), bit
+
+
+def line_blocks(lines: DataFrame) -> DataFrame:
+    """Which line numbers each upload has, as bits of ``seen`` for each block of numbers, and how many rows they take.
+
+    An upload's rows mostly lie together, so each task makes few blocks of many lines.
+    """
+    block, bit = line_bit()
+    return lines.groupBy("file_id", block).agg(F.bit_or(bit).alias("seen"), F.count(F.lit(1)).alias("rows"))
+
+
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per upload line: copies of a redelivered line (identical rows) collapse.
 
     Nothing else is merged: lines of different uploads stay separate.  Few uploads
-    hold a line twice.  They are found by their line numbers alone, so only their
-    lines are shuffled whole; all others stay where they lie.
+    hold a line twice.  They are found by their line numbers alone, packed as bits, so
+    only their lines are shuffled whole; all others stay where they lie.
     """
-    seen = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
-    repeated = F.broadcast(seen.select(F.col("file_id").alias("_repeated")).distinct())
+    twice = line_blocks(lines).where("rows > coalesce(bit_count(seen), 0)")
+    repeated = F.broadcast(twice.select(F.col("file_id").alias("_repeated")).distinct())
     of_repeated = F.col("file_id").eqNullSafe(F.col("_repeated"))
     once = lines.join(repeated, of_repeated, "left_anti")
     return once.unionByName(lines.join(repeated, of_repeated, "left_semi").dropDuplicates(list(LINE_KEY)))
