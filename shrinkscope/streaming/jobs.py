@@ -34,7 +34,7 @@ from shrinkscope.functions.parsing import parse_count_date
 from shrinkscope.operators.quantiles import exact_group_quantile
 from shrinkscope.operators.stock import DEFAULT_CRITICAL_PCT, ITEM_KEYS, low_stock_alerts
 from shrinkscope.operators.trends import DEFAULT_MIN_PERIODS
-from shrinkscope.operators.uploads import current_counts
+from shrinkscope.operators.uploads import current_counts, line_bit, line_blocks
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -86,22 +86,85 @@ def _read_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(root).drop("batch_id")
 
 
+class _Parts:
+    """A table under ``root`` that grows by one part per batch.
+
+    Every ``MERGE_AFTER`` parts are merged with all before them by ``keys``, so that a
+    batch reads few folders however many batches there were.  What a batch finds
+    depends on earlier batches alone, so a replayed batch finds the same and
+    replaces its own part.
+    """
+
+    MERGE_AFTER = 32
+
+    def __init__(self, root: str, keys: list[str], *merged: str):
+        self.parts, self.merges = os.path.join(root, "parts"), os.path.join(root, "merged")
+        self.keys, self.merged = keys, merged
+
+    def append(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write the batch's part; return it as written, and the rows of all batches before it."""
+        spark = rows.sparkSession
+        _append_batch(rows, self.parts, batch_id)
+        own = spark.read.parquet(_batch_dir(self.parts, batch_id))
+        merges = [v for v in _committed_versions(spark, self.merges) if v < batch_id]
+        last = merges[-1] if merges else -1
+        since = [v for v in _committed_versions(spark, self.parts) if last < v < batch_id]
+        paths = [_batch_dir(self.merges, last)] * bool(merges) + [_batch_dir(self.parts, v) for v in since]
+        earlier = spark.read.schema(own.schema).parquet(*paths) if paths else own.where("false")
+        if len(since) >= self.MERGE_AFTER:
+            both = earlier.unionByName(own).groupBy(*self.keys).agg(*[F.expr(m) for m in self.merged])
+            _append_batch(both.select(own.columns), self.merges, batch_id)
+        return own, earlier
+
+
 # Landing -----------------------------------------------------------------
 
 
+class _Landing:
+    """Append a batch's lines that have not landed yet.
+
+    Which lines an upload has is kept as bits (see :func:`line_blocks`).  Most uploads
+    arrive once: their lines are written where they lie, and only those of
+    uploads that bring a line again are looked up one by one.
+    """
+
+    def __init__(self, lines_root: str, seen_root: str):
+        self.lines_root = lines_root
+        self.seen = _Parts(seen_root, ["file_id", "block"], "bit_or(seen) as seen", "sum(rows) as rows")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.land(batch, batch_id)
+
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Land the batch; return the ids of all uploads that have landed lines."""
+        own, earlier = self.seen.append(batch_id, line_blocks(batch))
+        before = earlier.select("file_id", "block", F.col("seen").alias("before"))
+        again = own.where("rows > bit_count(seen)").select("file_id").union(
+            own.join(before, ["file_id", "block"]).where("seen & before <> 0").select("file_id")
+        )
+        again = F.broadcast(again.distinct())
+        of_again = batch.join(again, "file_id", "left_semi").dropDuplicates(LINE_KEY)
+        block, bit = line_bit()
+        landed = before.join(again, "file_id", "left_semi").groupBy("file_id", "block").agg(F.bit_or("before").alias("before"))
+        new = of_again.withColumns({"block": block, "bit": bit}).join(landed, ["file_id", "block"], "left").where(
+            "before is null or before & bit = 0"
+        )
+        lines = batch.join(again, "file_id", "left_anti").unionByName(new.select(batch.columns))
+        _append_batch(lines, self.lines_root, batch_id)
+        return own.select("file_id").union(earlier.select("file_id")).distinct()
+
+
 def land_lines(stream: DataFrame, landed_dir: str, checkpoint: str) -> StreamingQuery:
     """Land each upload line once: repeats, in one batch or across batches, add nothing.
 
-    The seen line keys are the query's state; the file sink commits each
-    batch's files in its log, so a replayed batch writes nothing twice.
+    Each batch is written under its own id, so a replayed batch writes nothing twice.
     """
-    deduped = stream.dropDuplicates(LINE_KEY)
-    writer = deduped.writeStream.format("parquet").outputMode("append").option("path", landed_dir)
-    return _start(writer, checkpoint, "land_lines")
+    landing = _Landing(os.path.join(landed_dir, "lines"), os.path.join(landed_dir, "seen"))
+    return _start(stream.writeStream.foreachBatch(landing), checkpoint, "land_lines")
 
 
 def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return spark.read.parquet(landed_dir)
+    return _read_batches(spark, os.path.join(landed_dir, "lines"))
 
 
 # Running aggregates --------------------------------------------------------
