@@ -34,7 +34,7 @@ from shrinkscope.functions.parsing import parse_count_date
 from shrinkscope.operators.quantiles import exact_group_quantile
 from shrinkscope.operators.stock import DEFAULT_CRITICAL_PCT, ITEM_KEYS, low_stock_alerts
 from shrinkscope.operators.trends import DEFAULT_MIN_PERIODS
-from shrinkscope.operators.uploads import current_counts, line_bit, line_blocks
+from shrinkscope.operators.uploads import line_bit, line_blocks, upload_versions
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -481,52 +481,22 @@ def read_low_stock_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     return spark.read.parquet(alerts_dir).orderBy("pct_of_typical", "product_name", "location")
 
 
-# Hash buckets of file names: a batch rebuilds only the buckets it touched.
-FILE_NAME_BUCKETS = 64
-
-
-def _name_bucket(buckets: int):
-    return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int").alias("name_bucket")
-
-
 class _CurrentRefresh:
-    """Land the batch's lines by file-name bucket; rebuild the current lines of touched buckets.
+    """Land the batch's new lines; list the uploads that are current now.
 
-    Lines that arrive before their upload is in the manifest wait without a
-    bucket; every batch looks them up again.
+    Lines that arrive before their upload is in the manifest wait: every batch looks
+    all uploads up again.
     """
 
-    def __init__(self, read_files: Callable[[], DataFrame], state_root: str, current_dir: str, buckets: int):
+    def __init__(self, read_files: Callable[[], DataFrame], state_root: str, current_dir: str):
         self.read_files = read_files
-        self.lines_root = os.path.join(state_root, "lines")
-        self.current_dir = current_dir
-        self.buckets = buckets
+        self.landing = _Landing(os.path.join(current_dir, "lines"), os.path.join(state_root, "seen"))
+        self.uploads_root = os.path.join(current_dir, "uploads")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files = self.read_files().select("file_id", "file_name", "uploaded_at")
-        named = batch.dropDuplicates(LINE_KEY).join(
-            files.select("file_id", _name_bucket(self.buckets)), "file_id", "left"
-        )
-        named.write.mode("overwrite").partitionBy("name_bucket").parquet(
-            _batch_dir(self.lines_root, batch_id)
-        )
-        landed = spark.read.option("basePath", self.lines_root).parquet(self.lines_root).drop("batch_id")
-        waiting = landed.where("name_bucket is null").drop("name_bucket").join(
-            files.select("file_id", _name_bucket(self.buckets)), "file_id"
-        )
-        buckets = named.select("name_bucket").union(waiting.select("name_bucket")).distinct().collect()
-        touched = [r[0] for r in buckets if r[0] is not None]
-        affected = landed.where(F.col("name_bucket").isin(touched)).unionByName(waiting)
-        current = current_counts(affected.drop("name_bucket"), files).join(
-            files.select("file_id", _name_bucket(self.buckets)), "file_id"
-        )
-        (
-            current.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("name_bucket")
-            .parquet(self.current_dir)
-        )
+        landed = self.landing.land(batch, batch_id)
+        current = upload_versions(landed, self.read_files()).where("is_current")
+        _append_batch(current.select("file_id"), self.uploads_root, batch_id)
 
 
 def maintain_current_counts(
@@ -535,26 +505,27 @@ def maintain_current_counts(
     state_root: str,
     current_dir: str,
     checkpoint: str,
-    buckets: int = FILE_NAME_BUCKETS,
 ) -> StreamingQuery:
     """Apply arriving uploads to the current stock-take, by file name.
 
     A corrected upload replaces every line of its predecessor; lines of an
     older version that arrive after a newer one never become current;
-    repeated lines count once.  Landed lines and the current table are
-    partitioned by a hash bucket of the file name, and each batch rebuilds
-    only the buckets of the file names it brought (dynamic partition
-    overwrite), so the work per batch follows the batch, not the whole
-    stock-take.  The distinct touched buckets (at most ``buckets`` small
-    numbers) are read back to pick the partitions.
+    repeated lines count once.  Each batch writes its new lines and a new list of
+    the current uploads.  A superseded upload is deleted by leaving that list, so no
+    line is ever written again, and the work per batch follows the batch and the
+    number of uploads, not the whole stock-take.
 
     ``files`` is the upload manifest.  A table read from files keeps the list of
     files it had when it was read, so for a manifest that grows give a function
     that reads it; every batch calls it once.
     """
-    refresh = _CurrentRefresh(files if callable(files) else lambda: files, state_root, current_dir, buckets)
+    refresh = _CurrentRefresh(files if callable(files) else lambda: files, state_root, current_dir)
     return _start(stream.writeStream.foreachBatch(refresh), checkpoint, "current_counts")
 
 
 def read_current_counts(spark: SparkSession, current_dir: str) -> DataFrame:
-    return spark.read.parquet(current_dir).drop("name_bucket")
+    """The lines of the uploads in the newest list."""
+    uploads_root = os.path.join(current_dir, "uploads")
+    current = spark.read.parquet(_batch_dir(uploads_root, _committed_versions(spark, uploads_root)[-1]))
+    lines = _read_batches(spark, os.path.join(current_dir, "lines"))
+    return lines.join(F.broadcast(current), "file_id", "left_semi")
