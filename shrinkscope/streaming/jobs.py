@@ -410,11 +410,11 @@ ALERT_LINE_COLUMNS = (
 
 
 class _AlertRefresh:
-    """Land the batch by count date; update item-level counts and the latest date; rebuild alerts."""
+    """Update item-level counts and the latest date; keep the lines of that date; rebuild alerts."""
 
     def __init__(self, state_root: str, alerts_dir: str, critical_pct: float):
         self.lines_root = os.path.join(state_root, "lines")
-        self.counts_root = os.path.join(state_root, "levels")
+        self.levels = _Parts(os.path.join(state_root, "levels"), [*ITEM_KEYS, "expected_qty"], "sum(n) as n")
         self.latest_root = os.path.join(state_root, "latest")
         self.alerts_dir = alerts_dir
         self.critical_pct = critical_pct
@@ -422,16 +422,13 @@ class _AlertRefresh:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         typed = _values(batch)
-        typed.select(*ALERT_LINE_COLUMNS).write.mode("overwrite").partitionBy("count_date").parquet(
-            _batch_dir(self.lines_root, batch_id)
-        )
         keys = [*ITEM_KEYS, "expected_qty"]
         delta = (
             typed.where(F.col("product_name").isNotNull() & F.col("location").isNotNull())
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        levels = _next_version(spark, self.counts_root, batch_id, delta, keys)
+        own, earlier = self.levels.append(batch_id, delta)
         latest_delta = typed.agg(F.max("count_date").alias("latest")).select(
             "latest", F.lit(1).alias("n")
         )
@@ -440,11 +437,11 @@ class _AlertRefresh:
         if day is None:
             spark.createDataFrame([], _ALERT_SCHEMA).write.mode("overwrite").parquet(self.alerts_dir)
             return
-        on_latest = (
-            spark.read.option("basePath", self.lines_root).parquet(self.lines_root)
-            .where(F.col("count_date") == F.lit(day))
-            .drop("batch_id")
-        )
+        is_latest = F.col("count_date") == F.lit(day)
+        _append_batch(typed.where(is_latest).select(*ALERT_LINE_COLUMNS), self.lines_root, batch_id)
+        on_latest = _read_batches(spark, self.lines_root).where(is_latest)
+        items = F.broadcast(on_latest.select(*ITEM_KEYS).distinct())
+        levels = own.unionByName(earlier).join(items, list(ITEM_KEYS), "left_semi")
         typical = exact_group_quantile(levels, ITEM_KEYS, "expected_qty", 0.5, "typical_qty", weight="n")
         low_stock_alerts(on_latest, typical, self.critical_pct).write.mode("overwrite").parquet(
             self.alerts_dir
@@ -466,12 +463,12 @@ def maintain_low_stock_alerts(
 ) -> StreamingQuery:
     """Keep the low-stock alert list current, withdrawing alerts that stop qualifying.
 
-    Each batch lands its lines partitioned by count date, folds its items'
-    expected quantities into per-item counts (one version per batch, so the
-    exact medians cost the distinct levels, not all lines) and tracks the
-    latest date.  The alert list is rebuilt from the latest date's lines
-    only (partition pruning) and replaces the previous list, so a newer date
-    or a moved median withdraws alerts.
+    Each batch adds its items' expected quantities as counts, tracks the
+    latest date and keeps its lines of that date; lines of earlier dates can
+    raise no alert any more.  The alert list is rebuilt from the latest date's
+    lines and the exact medians of their items alone, and replaces the previous
+    list, so a newer date or a moved median withdraws alerts.  These items, at most
+    one for each product and shop, go to every task.
     """
     refresh = _AlertRefresh(state_root, alerts_dir, critical_pct)
     return _start(stream.writeStream.foreachBatch(refresh), checkpoint, "low_stock_alerts")

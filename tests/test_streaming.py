@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
-from shrinkscope.operators import dimensions, enrich
+from shrinkscope.operators import dimensions, enrich, stock
 from shrinkscope.streaming import jobs
 from tests.conftest import assert_same_rows
 
@@ -113,3 +113,16 @@ def test_lateness_does_not_depend_on_the_time_zone(spark):
             assert not line.select(jobs.late_condition(14)).first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_alerts_keep_only_lines_of_the_latest_date(spark):
+    run = _run(spark, lambda s, r: jobs.maintain_low_stock_alerts(
+        s, os.path.join(r, "state"), os.path.join(r, "alerts"), os.path.join(r, "ck"), 95.0))
+    got = jobs.read_low_stock_alerts(spark, os.path.join(run, "alerts"))
+    want = stock.stockout_risk(enrich.enrich_lines(_all_lines(spark)), 95.0)
+    assert_same_rows(got.collect(), want.collect())
+    newer = [(4, 1, "E", "p", "X", "W1", "100", "1", "1", "2026-06-02", None, T0), (4, 2, "E", "q", "X", "W1", "9", "1", "1", "2026-05-01", None, T0)]
+    refresh = jobs._AlertRefresh(os.path.join(run, "state"), os.path.join(run, "alerts"), 95.0)
+    refresh(spark.createDataFrame(newer, SCHEMA), 3)
+    assert [r.pct_of_typical for r in jobs.read_low_stock_alerts(spark, os.path.join(run, "alerts")).collect()] == [1.0]
+    assert spark.read.parquet(os.path.join(run, "state", "lines", "batch_id=3")).count() == 1
