@@ -56,3 +56,8 @@ def test_lines_are_cut_as_a_csv_reader_does():
     assert not is_open and [next(csv.reader(io.StringIO(line))) for line in lines] == list(csv.reader(io.StringIO(text)))
     assert split_text('a\nb,"c\nd') == (["a", 'b,"c\nd'], True)
     assert split_text("") == ([""], False)
+
+
+def test_lines_are_cut_once_and_not_dealt_by_sheet(spark, sheets):
+    plan = read_csv_history(spark, sheets[0])._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
