@@ -456,14 +456,32 @@ def first_ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k:
 _LINE_COLUMNS = {"dim_category": "category", "dim_location": "location", "dim_day": "count_date", "dim_is_anomaly": "is_anomaly"}
 
 
+def _largest_lines(enriched: DataFrame, key: str, k: int) -> DataFrame:
+    """Lines that can be among the ``k`` with the largest absolute value variance of their ``key``.
+
+    Lines are first counted by the size of their variance, so few are left to be sorted.
+    """
+    size = F.when(F.isnan(value()), F.lit((1 << 63) - 1)).otherwise(F.floor(F.log1p(F.abs(value())) * F.lit(64.0)))
+    sized = enriched.withColumn("_size", F.coalesce(size, F.lit(-1)))
+    larger = Window.partitionBy(key).orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = sized.groupBy(key, "_size").count().withColumn("_larger", F.coalesce(F.sum("count").over(larger), F.lit(0)))
+    least = counts.where(F.col("_larger") < k).groupBy(F.col(key).alias("_key")).agg(F.min("_size").alias("_least"))
+    wanted = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_size") >= F.col("_least"))
+    return sized.join(F.broadcast(least), wanted).select(*enriched.columns)
+
+
 def _first_lines(enriched: DataFrame, divided: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` lines in ``order`` of each cell, cells being told apart by ``divided``.
 
-    Each task first drops what is not among the first ``k`` of its own lines of a
-    cell, so a large cell is not gathered whole.
+    ``order`` begins with the largest absolute value variance.  Each task first drops what
+    is not among the first ``k`` of its own lines of a cell, so a large cell is not
+    gathered whole.  Whole shops are few and large: of these, only lines with a large
+    enough variance are sorted.
     """
     if not divided:
         return enriched.orderBy(*order).limit(k)
+    if list(divided) == ["dim_location"]:
+        enriched = _largest_lines(enriched, "location", k)
     keys = [F.col(c) for d, c in _LINE_COLUMNS.items() if d in divided]
     if "dim_complete" in divided:
         keys += [F.col(c).isNull() for d, c in _LINE_COLUMNS.items() if d in LIST_COLUMNS and d not in divided]

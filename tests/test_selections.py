@@ -65,6 +65,15 @@ def test_first_lines_of_a_cell_are_gathered_once(spark):
     assert "_salt" not in selections._first_lines(lines, ["dim_location"], line_order(), 4)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_only_lines_with_a_large_variance_are_sorted(spark):
+    # Variances made up for the test; shop C has fewer known ones than are asked for, and one that is no number.
+    rows = [("A", float(v)) for v in range(-50, 40)] + [(None, 1.0), ("C", None), ("C", float("nan")), ("C", 0.0)]
+    lines = spark.createDataFrame(rows, "location string, value_variance double")
+    kept = [tuple(r) for r in selections._largest_lines(lines, "location", 3).collect()]
+    assert {("A", -50.0), ("A", -49.0), ("A", -48.0), (None, 1.0)} <= set(kept)
+    assert len([r for r in kept if r[0] == "A"]) < 10 and len([r for r in kept if r[0] == "C"]) == 3
+
+
 def test_lines_read_in_several_passes_are_parsed_once(spark, small_dir):
     plan = reports.enriched_lines_shared(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" not in plan and "regexp" not in plan
