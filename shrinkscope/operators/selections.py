@@ -354,13 +354,19 @@ def short_shops(table: DataFrame, column: str = "_shop") -> list[str]:
     return sorted(r[0] for r in table.where(F.col(column).isNotNull() & (F.col("short_n") > 0)).select(column).distinct().collect())
 
 
+# Short lines that one task adds up; it may hold a cell for each of them.
+SHORT_LINES_PER_TASK = 500_000
+
+
 def _product_cells_together(short_table: DataFrame) -> DataFrame:
     """Short lines or cells summed up to cells, those of a product in one task and by day.
 
-    Lines are dealt by product before they are summed, so that they are shuffled once.
+    Lines are dealt by product before they are summed, so that they are shuffled once,
+    over more tasks the more there are.
     """
     cell = ["product_name", "_day", "_shop", *DIMS, "scale"]
     tasks = int(short_table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, -(-short_table.count() // SHORT_LINES_PER_TASK))
     dealt = short_table.select(*DIMS, "product_name", "scale", "shrink", "short_units").repartition(tasks, "product_name")
     summed = dealt.groupBy("product_name", *DIMS, "scale").agg(F.sum("shrink").alias("shrink"), F.sum("short_units").alias("short_units"))
     own = summed.withColumns({"_day": F.col("dim_day"), "_shop": F.col("dim_location")})

@@ -74,6 +74,12 @@ def test_only_lines_with_a_large_variance_are_sorted(spark):
     assert len([r for r in kept if r[0] == "A"]) < 10 and len([r for r in kept if r[0] == "C"]) == 3
 
 
+def test_short_lines_are_dealt_over_more_tasks_the_more_there_are(spark, monkeypatch):
+    short = selections.short_lines(made_up_lines(spark))
+    monkeypatch.setattr(selections, "SHORT_LINES_PER_TASK", 5)
+    assert selections._product_cells_together(short).rdd.getNumPartitions() == -(-short.count() // 5)
+
+
 def test_lines_read_in_several_passes_are_parsed_once(spark, small_dir):
     plan = reports.enriched_lines_shared(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" not in plan and "regexp" not in plan
